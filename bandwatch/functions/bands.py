@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The band that a symbol is given until someone tunes it, in percentage points.
+STOCK_BAND = (-0.10, 0.10)
+
 
 def breach_condition(value: Column, low: Column | None = None, high: Column | None = None) -> Column:
     """``below`` or ``above`` for a value outside its band, else null. Bounds default to ``min_t`` and ``max_t``.

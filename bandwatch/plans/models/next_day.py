@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bandwatch.functions.bands import breach_condition
+from bandwatch.functions.bands import STOCK_BAND, breach_condition
 from bandwatch.operators.daily import days_before_latest, symbol_series
 from bandwatch.schemas import CHANGE
 from bandwatch.sources.tables import read_table
@@ -21,14 +21,12 @@ HELD_OUT_DAYS = 14
 # Added to the size of a move before its logarithm is taken: the step in which changes are stored.
 MOVE_FLOOR = 0.01
 
-
-class NoTrainingDataError(ValueError):
-    """The history has no case before the held-out days."""
+# Features look back over a symbol's last 3, last 10 and all earlier changes.
+_LOOK_BACK_STARTS = (-3, -10, Window.unboundedPreceding)
 
 
 def _look_backs() -> list[WindowSpec]:
-    """A symbol's last 3, last 10 and all earlier changes."""
-    return [symbol_series().rowsBetween(start, -1) for start in (-3, -10, Window.unboundedPreceding)]
+    return [symbol_series().rowsBetween(start, -1) for start in _LOOK_BACK_STARTS]
 
 
 def _cases(snapshots: DataFrame, held_out_days: int) -> DataFrame:
@@ -42,11 +40,15 @@ def _usual_move(look_back: WindowSpec) -> Column:
     return F.avg(F.abs(F.col("pct").cast("double"))).over(look_back) + MOVE_FLOOR
 
 
-def _vectors(cases: DataFrame, held_out: bool) -> DataFrame:
-    chosen = cases.where(F.col("is_held_out") == held_out)
-    if not held_out and chosen.isEmpty():
-        raise NoTrainingDataError("the history has no case to learn from before the held-out days")
-    return chosen.withColumn("features", array_to_vector(F.col("features")))
+def _training(cases: DataFrame, outcome: str, prior: list[float], width: int) -> DataFrame:
+    """The earlier cases, and one featureless case per ``prior`` outcome, which decide when there is nothing to learn."""
+    observed = cases.where(~F.col("is_held_out")).select(F.col(outcome).cast("double"), "features")
+    assumed = cases.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior)), F.lit([0.0] * width))
+    return observed.union(assumed).withColumn("features", array_to_vector(F.col("features")))
+
+
+def _held_out(cases: DataFrame) -> DataFrame:
+    return cases.where("is_held_out").withColumn("features", array_to_vector(F.col("features")))
 
 
 def breach_cases(snapshots: DataFrame, bands: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -69,13 +71,15 @@ def breach_cases(snapshots: DataFrame, bands: DataFrame, held_out_days: int = HE
 
 
 def fit_breach_model(cases: DataFrame, model_path: str) -> None:
-    training = _vectors(cases, held_out=False).withColumn("label", F.col("breached").cast("double"))
-    LogisticRegression(family="binomial", regParam=0.001, maxIter=25, tol=1e-4).fit(training).write().save(model_path)
+    """Fit and save a logistic regression. With no history to learn from it gives even odds."""
+    training = _training(cases, "breached", prior=[0.0, 1.0], width=2 * len(_LOOK_BACK_STARTS))
+    regression = LogisticRegression(labelCol="breached", family="binomial", regParam=0.001, maxIter=25, tol=1e-4)
+    regression.fit(training).write().save(model_path)
 
 
 def score_breaches(cases: DataFrame, model_path: str) -> DataFrame:
     """The saved model's ``probability`` of a breach for each held-out case."""
-    scored = LogisticRegressionModel.load(model_path).transform(_vectors(cases, held_out=True))
+    scored = LogisticRegressionModel.load(model_path).transform(_held_out(cases))
     return scored.select("symbol", "inserted_at", "breached", vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -87,10 +91,14 @@ def move_cases(snapshots: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Data
 
 
 def fit_band_model(cases: DataFrame, model_path: str, coverage: float = 0.9) -> None:
-    """Regress the size of the next move, then find the multiples of that size that hold ``coverage`` of the changes."""
-    pct = F.col("pct").cast("double")
-    training = _vectors(cases, held_out=False).withColumn("label", F.log(F.abs(pct) + MOVE_FLOOR))
-    size_model = LinearRegression(regParam=0.001, solver="normal").fit(training)
+    """Regress the size of the next move, then find the multiples of that size that hold ``coverage`` of the changes.
+
+    With no history to learn from, the model gives the stock band.
+    """
+    pct = F.col("pct")
+    training = _training(cases, "pct", prior=list(STOCK_BAND), width=len(_LOOK_BACK_STARTS) + 1)
+    regression = LinearRegression(regParam=0.001, solver="normal")
+    size_model = regression.fit(training.withColumn("label", F.log(F.abs(pct) + MOVE_FLOOR)))
     size_model.write().save(f"{model_path}/size")
     tail = (1 - coverage) / 2
     multiples = F.percentile_approx(pct / F.exp("prediction"), [tail, 1 - tail])
@@ -100,7 +108,7 @@ def fit_band_model(cases: DataFrame, model_path: str, coverage: float = 0.9) ->
 def forecast_bands(cases: DataFrame, model_path: str) -> DataFrame:
     """The saved model's band for each held-out case."""
     low, high = cases.sparkSession.read.schema("multiples array<double>").parquet(f"{model_path}/multiples").head()[0]
-    scored = LinearRegressionModel.load(f"{model_path}/size").transform(_vectors(cases, held_out=True))
+    scored = LinearRegressionModel.load(f"{model_path}/size").transform(_held_out(cases))
     size = F.exp("prediction")
     return scored.select("symbol", "inserted_at", "pct", (low * size).alias("min_t"), (high * size).alias("max_t"))
 
