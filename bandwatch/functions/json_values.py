@@ -6,34 +6,61 @@ with its type, in one regular-expression pass: the string ``"abc"`` becomes ``"|
 ``"1.5|"``. ``parse`` and ``parse_array`` give such tagged values, and the other functions take them apart.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bandwatch.functions.binding import let
+from bandwatch.schemas import Schema, ddl
+
 _TAG = "|"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(?<!\\)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def parse(text: Column) -> Column:
     """The value that ``text`` holds; null unless all of it is well-formed JSON."""
-    pair = _followed_by(text, '"end"', "string")
-    return F.transform(F.array(pair), lambda items: F.when(F.get(items, 1) == "end", F.get(items, 0)))[0]
+    return _whole_value(text, "string", '"end"', F.lit("end"))
 
 
 def parse_array(text: Column) -> Column:
     """The elements of the array that ``text`` holds; null unless all of it is one well-formed JSON array."""
-    pair = _followed_by(text, '["end"]', "array<string>")
-    end = F.array(F.lit("end"))
-    return F.transform(F.array(pair), lambda items: F.when(F.get(items, 1) == end, F.get(items, 0)))[0]
+    return _whole_value(text, "array<string>", '["end"]', F.lit(["end"]))
 
 
-def _followed_by(text: Column, end: str, sql_type: str) -> Column:
+def _whole_value(text: Column, sql_type: str, end_text: str, end: Column) -> Column:
     """Parse ``[text, end]``. The untagged end mark comes second only if ``text`` is exactly one value."""
     tagged = F.regexp_replace(text, f"{_STRING}|{_NUMBER}", f'"$2{_TAG}$1"')
-    return F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{end}]")), f"array<{sql_type}>", _STRICT)
+    pair = F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{end_text}]")), f"array<{sql_type}>", _STRICT)
+    return let(pair, lambda items: F.when(F.get(items, 1) == end, F.get(items, 0)))
+
+
+def parse_records(text: Column, schema: Schema) -> Column:
+    """As ``parse_array``, with each element as a struct of the typed fields in ``schema``.
+
+    Tagging costs twice as much as parsing. It is skipped for the usual text, in which no field is of the wrong kind
+    and ``from_json`` meets no error, so that there is nothing for it to forgive.
+    """
+    texts = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type == "string")
+    numbers = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type != "string")
+    has_wrong_kind = text.rlike(rf'"(?:(?:{texts})"\s*+:\s*+[^"n]|(?:{numbers})"\s*+:\s*+"|_pair"|_end")')
+    may_hide_a_name = text.contains(r"\u00") & text.rlike(r"\\u00[2-7]")
+
+    def if_clean(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & F.get(F.get(parsed["_pair"], 1), 0)["_end"]
+        return F.when(is_whole, F.get(parsed["_pair"], 0))
+
+    def typed(record: Column) -> Column:
+        converted = [scalar(record[name], sql_type).alias(name) for name, sql_type in schema.items()]
+        return F.struct(*converted, F.lit(False).alias("_end"))
+
+    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(',[{"_end":true}]]}'))
+    direct = F.from_json(wrapped, f"_pair array<array<struct<{ddl(schema)}, _end boolean>>>, corrupt string", _STRICT)
+    careful = F.transform(parse_array(text), lambda element: let(fields(element, schema), typed))
+    return F.coalesce(F.when(~has_wrong_kind & ~may_hide_a_name, let(direct, if_clean)), careful)
 
 
 def fields(value: Column, names: Iterable[str]) -> Column:
@@ -53,9 +80,9 @@ def members(value: Column) -> Column:
             entries, lambda entry, i: F.struct(entry["key"].alias("key"), i.alias("i"), entry["value"].alias("value"))
         )
         all_distinct = F.size(F.array_distinct(F.map_keys(written))) == F.size(written)
-        return F.when(all_distinct, as_written).otherwise(F.transform(F.array(F.sort_array(numbered)), _last_of_runs)[0])
+        return F.when(all_distinct, as_written).otherwise(let(F.sort_array(numbered), _last_of_runs))
 
-    return F.transform(F.array(F.from_json(_if_starts(value, "{"), "map<string,string>")), distinct_members)[0]
+    return let(F.from_json(_if_starts(value, "{"), "map<string,string>"), distinct_members)
 
 
 def _last_of_runs(entries: Column) -> Column:

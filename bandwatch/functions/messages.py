@@ -1,5 +1,7 @@
 """Keys and wording of alerts, made from the columns ``id, symbol, pct, min_t, max_t, condition``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ def subject() -> Column:
     return fill(SUBJECT, F.col("symbol"), F.col("condition"))
 
 
+@cache
 def body() -> Column:
     bounds = [F.coalesce(plain_decimal(F.col(bound)), F.lit("None")) for bound in ("min_t", "max_t")]
     return fill(BODY, escape_html(F.col("symbol")), F.col("pct"), F.col("condition"), *bounds)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bandwatch.functions.binding import let
+
 
 def narrow(value: Column, sql_type: str) -> Column:
     """Round a decimal to a stored type, halves away from zero; null if it does not fit."""
@@ -31,7 +33,7 @@ def plain_decimal(value: Column) -> Column:
     size = F.abs(value)
     tries = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
     shortest = F.coalesce(*[F.when(written.try_cast("double") == size, written) for written in tries])
-    unsigned = F.transform(F.array(shortest), _without_exponent)[0]
+    unsigned = let(shortest, _without_exponent)
     return F.when(text.contains("E"), F.concat(F.when(value < 0, "-").otherwise(""), unsigned)).otherwise(text)
 
 

@@ -1,6 +1,7 @@
 """Checking quote records against what the snapshot table can hold, and giving them its shape."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ class InvalidRecordError(ValueError):
     """A strict load met a record that the snapshot table would refuse."""
 
 
+@cache
 def faulty_columns() -> Column:
     """The names of a record's faulty columns, in alphabetical order and joined by commas; empty if it is valid.
 
@@ -54,6 +56,11 @@ def snapshot_id() -> Column:
 
 def to_snapshots(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid records as snapshot rows, followed by the columns in ``keep``."""
+    return records.select(*_snapshot_columns(), *keep)
+
+
+@cache
+def _snapshot_columns() -> tuple[Column | str, ...]:
     derived = {
         "id": snapshot_id(),
         **{column: F.col(field) for field, column in _TEXTS.items()},
@@ -61,13 +68,9 @@ def to_snapshots(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "last_updated": parse_quote_time("last_updated"),
         "inserted_at": F.col("run_date"),
     }
-    return records.withColumns(derived).select(*SNAPSHOTS, *keep)
+    return tuple(derived[name].alias(name) if name in derived else name for name in SNAPSHOTS)
 
 
-def daily_winners(records: DataFrame, arrival: Sequence[str], columns: Sequence[str] = tuple(SNAPSHOTS)) -> DataFrame:
-    """One snapshot row per symbol and day, made from the valid record that is last in the ``arrival`` columns.
-
-    The result has ``columns``, which must include ``symbol`` and ``inserted_at``, and then the arrival columns.
-    """
-    snapshots = to_snapshots(records, arrival).select(*columns, *arrival)
-    return latest_per_key(snapshots, ["symbol", "inserted_at"], arrival)
+def daily_winners(records: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """One snapshot row per symbol and day, from the valid record that is last in the ``arrival`` columns, and those."""
+    return to_snapshots(latest_per_key(records, ["symbol", "run_date"], arrival), arrival)

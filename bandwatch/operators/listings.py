@@ -1,6 +1,8 @@
 """Decoding answers of the market API into typed records."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_values
@@ -9,6 +11,7 @@ from bandwatch.operators.skew import spread
 from bandwatch.schemas import LISTING_RECORDS, QUOTE_FIELDS
 
 CURRENCY = "usd"
+OK = 200
 
 # Records arrive in the order of these columns.
 ARRIVAL = ["response_id", "pos"]
@@ -23,19 +26,24 @@ def in_currency(responses: DataFrame, currency: str = CURRENCY) -> DataFrame:
     return responses.where(F.col("vs_currency") == currency)
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Add ``elements``, the JSON values of a good response, and ``error_text``, which says why another one failed.
+def check_responses(responses: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Add a good response's ``elements``, with their ``id`` and ``fields``, or a failed one's ``error_text``.
 
     A response is good if its status is exactly 200 and its whole body is a well-formed JSON array.
     """
     status = F.col("status_code")
     error_text = (
         F.when(status.isNull(), NO_RESPONSE)
-        .when(status != 200, fill(BAD_STATUS, status))
+        .when(status != OK, fill(BAD_STATUS, status))
         .when(F.col("elements").isNull(), BAD_BODY)
     )
-    elements = F.when(status == 200, json_values.parse_array(F.col("body")))
-    return spread(responses, "response_id").withColumn("elements", elements).withColumn("error_text", error_text)
+    return spread(responses).withColumn("elements", _elements(fields)).withColumn("error_text", error_text)
+
+
+@cache
+def _elements(fields: tuple[str, ...]) -> Column:
+    schema = {"id": "string", **{name: QUOTE_FIELDS[name] for name in fields}}
+    return F.when(F.col("status_code") == OK, json_values.parse_records(F.col("body"), schema))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -44,26 +52,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     A record has the columns of ``LISTING_RECORDS``; a field that is absent or not of its column's type is null.
     A failed response has ``pos`` 0, its ``error_text`` and its ``body``.
     """
-    exploded = check_responses(responses).select(
-        "response_id",
-        "run_date",
-        "status_code",
-        "error_text",
-        F.when(F.col("error_text").isNotNull(), F.col("body")).alias("body"),
-        "elements",
-    )
-    exploded = exploded.select("*", F.posexplode_outer("elements").alias("index", "element"))
-    record = F.col("record")
+    has_failed = F.col("error_text").isNotNull()
     return (
-        exploded.where(F.col("index").isNotNull() | F.col("error_text").isNotNull())
-        .withColumn("record", json_values.fields(F.col("element"), ["id", *QUOTE_FIELDS]))
-        .withColumns(
-            {
-                "pos": F.coalesce(F.col("index") + 1, F.lit(0)),
-                "asset_id": json_values.scalar(record["id"], "string"),
-                **{name: json_values.scalar(record[name], sql_type) for name, sql_type in QUOTE_FIELDS.items()},
-            }
-        )
+        check_responses(responses, tuple(QUOTE_FIELDS))
+        .withColumn("body", F.when(has_failed, F.col("body")))
+        .select("*", F.posexplode_outer("elements").alias("index", "record"))
+        .where(F.col("index").isNotNull() | has_failed)
+        .select("*", "record.*", F.coalesce(F.col("index") + 1, F.lit(0)).alias("pos"))
+        .withColumnRenamed("id", "asset_id")
         .select(*LISTING_RECORDS, "status_code", "error_text", "body")
     )
 

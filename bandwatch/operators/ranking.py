@@ -1,4 +1,8 @@
-"""Picking the newest or the greatest rows of each group. Each task prunes its own rows before anything is shuffled."""
+"""Picking the newest or the greatest rows of each group.
+
+Spark plans a row number with a small limit as a group limit on both sides of the shuffle. Each task sends on at most
+``n`` rows per group, so a hot group is never gathered in one place.
+"""
 
 from collections.abc import Sequence
 
@@ -16,10 +20,8 @@ def by_market_cap() -> list[Column]:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that is greatest in the ``order`` columns."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    """For each key, the whole row that is greatest in the ``order`` columns, null being the least value."""
+    return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in order], 1, "_recency").drop("_recency")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:

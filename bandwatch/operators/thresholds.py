@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_values
+from bandwatch.functions.binding import let
 from bandwatch.operators.ranking import latest_per_key
 from bandwatch.operators.skew import spread
 from bandwatch.workspace import materialize
@@ -37,12 +38,12 @@ def _rule(member: Column) -> Column:
             member["repeated"].alias("repeated"),
         )
 
-    return F.transform(F.array(json_values.fields(member["value"], ["min", "max"])), with_bounds)[0]
+    return let(json_values.fields(member["value"], ["min", "max"]), with_bounds)
 
 
 def parse_configs(configs: DataFrame) -> DataFrame:
     """All saved documents, parsed once and stored for the several readings that follow."""
-    return materialize(parse_documents(spread(configs, "config_id")))
+    return materialize(parse_documents(spread(configs)))
 
 
 def usable(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions import json_values
 from bandwatch.operators.daily import join_daily
-from bandwatch.operators.listings import check_responses, in_currency
+from bandwatch.operators.listings import OK, check_responses, in_currency
+from bandwatch.operators.skew import spread
 from bandwatch.schemas import QUOTE_FIELDS
 from bandwatch.sources.tables import read_table
 from bandwatch.workspace import materialize
@@ -16,11 +17,10 @@ def walk_completeness(responses: DataFrame) -> DataFrame:
 
     Of a page's good answers the last counts. An asset slides onto two pages when ranks change during the walk.
     """
-    asset_ids = F.transform("elements", lambda item: json_values.scalar(json_values.fields(item, ["id"])["id"], "string"))
     is_good = F.col("asset_ids").isNotNull()
     pages = materialize(
         check_responses(responses)
-        .withColumn("asset_ids", asset_ids)
+        .withColumn("asset_ids", F.col("elements.id"))
         .groupBy("fetch_id", "page_no")
         .agg(
             F.min("run_date").alias("run_date"),
@@ -49,7 +49,8 @@ def walk_completeness(responses: DataFrame) -> DataFrame:
 
 def profile_fields(responses: DataFrame) -> DataFrame:
     """Per run date and top-level field: in how many records it is filled, null or absent, and whether it is loaded."""
-    records = check_responses(in_currency(responses)).select("run_date", F.posexplode_outer("elements"))
+    answered = spread(in_currency(responses).where(F.col("status_code") == OK))
+    records = answered.select("run_date", F.posexplode_outer(json_values.parse_array(F.col("body"))))
     written = F.transform(
         json_values.members(F.col("col")),
         lambda member: F.struct(member["key"].alias("field_name"), member["value"].isNotNull().alias("is_filled")),

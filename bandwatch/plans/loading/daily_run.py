@@ -1,8 +1,10 @@
 """The whole daily job: landed listings to largest assets to snapshot table to alerts."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandwatch.functions import messages
 from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_snapshots, snapshot_breaches, to_messages
@@ -19,13 +21,17 @@ from bandwatch.workspace import new_folder, scratch_scope
 
 @dataclass(frozen=True)
 class DailyRun:
-    """Where the daily job reads and writes. ``rules`` is a ``.parquet`` rule table or JSON threshold files."""
+    """Where the daily job reads and writes.
+
+    ``rules`` is a ``.parquet`` rule table or JSON threshold files. With ``since``, earlier landed days are not read.
+    """
 
     responses: str
     rules: str
     table: str
     outbox: str
     quarantine: str
+    since: date | None = None
     top_n: int = PAGE_SIZE
     to_email: str = DEFAULT_RECIPIENT
     from_email: str = DEFAULT_SENDER
@@ -38,8 +44,11 @@ def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
     """
     table = stores.snapshots(spark, run.table)
     bands = read_bands(spark, run.rules)
+    responses = read_responses(spark, run.responses)
+    if run.since:
+        responses = responses.where(F.col("run_date") >= run.since)
     with scratch_scope():
-        records = loadable_records(read_responses(spark, run.responses), stores.listing_quarantine(spark, run.quarantine))
+        records = loadable_records(responses, stores.listing_quarantine(spark, run.quarantine))
         table.upsert(largest_per_day(daily_winners(records, ARRIVAL), run.top_n))
 
     stored = table.read()

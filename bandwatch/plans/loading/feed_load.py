@@ -49,3 +49,18 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rows and columns of the history a load of the feed would change."""
     return preview_load(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "market_history"))
+
+
+def feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot rows that the feed alone gives: keyed, rounded and in UTC, one per symbol and day."""
+    return daily_winners(valid_records(read_table(spark, data_dir, "market_feed")), ["seq"]).drop("seq")
+
+
+def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after an update-only load, which corrects stored rows from the feed and tracks no new ones."""
+    return merge.update_matched(read_table(spark, data_dir, "market_history"), feed_snapshots(spark, data_dir))
+
+
+def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after an insert-only load, which adds missing rows from the feed and restates no published one."""
+    return merge.insert_new(read_table(spark, data_dir, "market_history"), feed_snapshots(spark, data_dir))

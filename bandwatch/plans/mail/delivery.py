@@ -33,9 +33,14 @@ def delivery_log(spark: SparkSession, path: str) -> DayTable:
 
 
 def deliver(
-    outbox: DayTable, log: DayTable, sender: Sender, past_attempts: DataFrame | None = None, connections: int | None = None
+    outbox: DayTable,
+    log: DayTable,
+    sender: Sender,
+    past_attempts: DataFrame | None = None,
+    resend: bool = False,
+    connections: int | None = None,
 ) -> DataFrame:
-    """Send every outbox message that has not been accepted yet, according to ``log`` and to ``past_attempts``.
+    """Send every outbox message that neither ``log`` nor ``past_attempts`` shows as accepted, or all if ``resend``.
 
     Returns each message with its ``status``: ``sent`` or ``failed`` in this run, or else ``already_sent``.
     """
@@ -44,7 +49,7 @@ def deliver(
     accepted = log.read().where(is_accepted()).select(*MESSAGE_KEY)
     if past_attempts is not None:
         accepted = accepted.unionByName(past_attempts.where(is_accepted()).select(*MESSAGE_KEY))
-    pending = messages.join(accepted.distinct(), MESSAGE_KEY, "left_anti")
+    pending = messages if resend else messages.join(accepted.distinct(), MESSAGE_KEY, "left_anti")
 
     now = datetime.now(UTC).replace(tzinfo=None)
     run_at = F.lit(now.isoformat()).cast("timestamp_ntz")

@@ -1,11 +1,12 @@
-"""Daily rankings of the stored market."""
+"""Daily rankings of the market."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.operators.conform import daily_winners, valid_records
 from bandwatch.operators.daily import all_days
 from bandwatch.operators.ordered import number_rows
-from bandwatch.operators.ranking import PAGE_SIZE, by_market_cap, largest_per_day, top_per_group
+from bandwatch.operators.ranking import PAGE_SIZE, by_market_cap, largest_per_day, listing_page, top_per_group
 from bandwatch.schemas import CHANGE
 from bandwatch.sources.tables import read_table
 from bandwatch.workspace import materialize
@@ -26,6 +27,12 @@ def rank_in_pages(snapshots: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def current_listing(feed: DataFrame, page_no: int = 1, per_page: int = PAGE_SIZE) -> DataFrame:
+    """One page of the market as of the feed's newest run date, from each symbol's last valid quote of that day."""
+    newest = feed.where(F.col("run_date") == feed.agg(F.max("run_date")).scalar())
+    return listing_page(daily_winners(valid_records(newest), ["seq"]).drop("seq"), page_no, per_page)
+
+
 def top_movers(snapshots: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Each day's ``n`` greatest gainers and losers; of equal moves, the larger asset comes first."""
     pct = F.col("pct")
@@ -65,6 +72,11 @@ def market_cap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_in_pages(read_table(spark, data_dir, "market_history"))
 
 
+def current_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of today's listing: the ten largest assets on the feed's newest run date."""
+    return current_listing(read_table(spark, data_dir, "market_feed"))
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten greatest gainers and ten greatest losers."""
     return top_movers(read_table(spark, data_dir, "market_history"))

@@ -1,4 +1,4 @@
-"""Rule tables, audits and change logs from the saved versions of recipients' threshold documents."""
+"""Rule tables, audits and change logs from threshold documents, and the way back from a table to documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from bandwatch.operators.ordered import nearest, scan_groups
 from bandwatch.operators.skew import spread
 from bandwatch.operators.thresholds import VERSION, current_documents, parse_configs, parse_documents, rules_of, usable
 from bandwatch.sources.tables import read_table
+from bandwatch.sources.threshold_files import read_threshold_files, write_threshold_files
 from bandwatch.workspace import new_folder, write_table
 
 
@@ -35,7 +36,7 @@ def audit_documents(configs: DataFrame) -> DataFrame:
     }
     findings = F.map_from_arrays(F.lit(list(symbols_by_finding)), F.array(*symbols_by_finding.values()))
     return (
-        parse_documents(spread(configs, "config_id"))
+        parse_documents(spread(configs))
         .select("config_id", "to_email", F.explode(findings).alias("finding", "symbols"))
         .select("config_id", "finding", F.explode("symbols").alias("symbol"), "to_email")
     )
@@ -80,3 +81,10 @@ def threshold_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of every recipient's rules."""
     return diff_versions(read_table(spark, data_dir, "alert_configs"))
+
+
+def threshold_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the rule table as threshold files for editing by hand, and show the bands that a check reads from them."""
+    folder = new_folder(spark, "threshold-files")
+    write_threshold_files(read_table(spark, data_dir, "alert_bands"), folder)
+    return read_threshold_files(spark, folder)

@@ -1,5 +1,8 @@
 """A Spark session with settings that suit the library. Any other session gives the same results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -17,3 +20,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("bandwatch").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of ``settings`` that the session has not chosen for itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

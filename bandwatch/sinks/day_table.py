@@ -7,16 +7,20 @@ running upsert before others.
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
 from bandwatch.schemas import Schema, ddl
+from bandwatch.session import preferring
 from bandwatch.workspace import Folder, ScratchFolder, materialize, scratch_scope
 
 _CREATING, _CREATED = "_CREATING", "_CREATED"
 _STAGING, _READY, _RECOVERED = "_staging", "_READY", "_RECOVERED"
 
+# Opening a file per day costs more than writing a few rows to it, so even small writes are shared among the cores.
+_PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class DayTable:
     """The table at ``path``, partitioned by the non-null date column ``day`` and unique on ``keys``.
@@ -64,17 +68,18 @@ class DayTable:
         self.spark.catalog.recoverPartitions(name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the caller knows to be new."""
+        """Add rows whose keys are known to be new, from the tasks that compute them, so that none is computed twice."""
         self.create_if_absent()
-        self._writer(rows).mode("append").parquet(self.path)
+        rows.select(*self.schema).write.partitionBy(self.day).mode("append").parquet(self.path)
 
     @scratch_scope()
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which are unique on the keys, that the table does not hold yet."""
+        self.create_if_absent()
         if self.days():
             rows = materialize(rows.select(*self.schema))
             rows = merge.new_rows(self.read(self._days_of(rows)), rows, self.keys)
-        self.append(rows)
+        self._write(rows, "append")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that they fall on."""
@@ -129,8 +134,10 @@ class DayTable:
         return {row[0] for row in rows.select(self.day).distinct().collect()}
 
     def _overwrite_days(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        return rows.select(*self.schema).hint("rebalance", self.day).write.partitionBy(self.day)
+        writer = rows.select(*self.schema).hint("rebalance", self.day).write.partitionBy(self.day)
+        with preferring(rows.sparkSession, _PARALLEL_WRITERS):
+            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -1,8 +1,11 @@
 """Handing outbox messages to a mail sender on the executors."""
 
+import smtplib
+import ssl
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from datetime import date
+from email.message import EmailMessage
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 from bandwatch.functions.messages import is_accepted
 from bandwatch.sinks.stores import MESSAGE_KEY
 
+SMTP_ACCEPTED = 250
+
 
 @dataclass(frozen=True)
 class Message:
@@ -27,6 +32,23 @@ class Message:
 Sender = Callable[[Message], int]
 
 
+def smtp_sender(host: str, port: int = 587, login: tuple[str, str] | None = None, timeout: float = 30.0) -> Sender:
+    """Send through an SMTP relay, over TLS. ``login`` is a user and password."""
+
+    def send(message: Message) -> int:
+        mail = EmailMessage()
+        mail["From"], mail["To"], mail["Subject"] = message.from_email, message.to_email, message.subject
+        mail.set_content(message.html_content, subtype="html")
+        with smtplib.SMTP(host, port, timeout=timeout) as relay:
+            relay.starttls(context=ssl.create_default_context())
+            if login:
+                relay.login(*login)
+            relay.send_message(mail)
+        return SMTP_ACCEPTED
+
+    return send
+
+
 def send_messages(messages: DataFrame, sender: Sender, connections: int | None = None) -> DataFrame:
     """Send each message, carrying on past failures, and give its ``status``, ``status_code`` and ``error_text``.
 

@@ -79,8 +79,7 @@ def daily_ranking_job(feed: DataFrame, ranking: DayTable, state_path: str, top_n
     standings = DayTable(feed.sparkSession, state_path, _STANDINGS, "inserted_at", ["symbol", "inserted_at"])
 
     def rank(quotes: DataFrame, _increment: int) -> None:
-        latest = daily_winners(valid_records(quotes), ["seq"], ["symbol", "inserted_at", "market_cap"])
-        touched = standings.upsert(latest, version=["seq"])
+        touched = standings.upsert(daily_winners(valid_records(quotes), ["seq"]), version=["seq"])
         ranking.replace_days(largest_per_day(standings.read(touched), top_n).withColumnRenamed("inserted_at", "run_date"))
 
     return feed.writeStream.foreachBatch(rank)

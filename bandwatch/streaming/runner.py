@@ -6,26 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bandwatch.operators.skew import spread
+from bandwatch.session import preferring
+
 # No record is ever too late for these jobs, so their state has no watermark and belongs on disk, not in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume ``job`` from ``checkpoint``, process everything that has landed, and stop.
-
-    State settings that the session leaves open are set for this job alone.
-    """
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    """Resume ``job`` from ``checkpoint``, process everything that has landed, and stop."""
+    with preferring(spark, STATE_SETTINGS):
         query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 
@@ -42,5 +37,5 @@ def replay(
     cuts = (rows.agg(F.percentile_approx(order, shares, 100)).head()[0] or []) if shares else []
     increment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
     for number in range(len(cuts) + 1):
-        rows.where(increment == number).write.mode("append").parquet(landing)
+        spread(rows.where(increment == number)).write.mode("append").parquet(landing)
         drain(spark, job(spark.readStream.schema(rows.schema).parquet(landing)), f"{folder}/checkpoint")
