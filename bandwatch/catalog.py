@@ -34,7 +34,8 @@ def sql_for(name: str) -> str | None:
     """The DuckDB SQL in ``<name>.sql``, if there is such a file. In it, ``{{other}}`` stands for ``other.sql``."""
     if name not in _sql_files():
         return None
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{sql_for(use[1])})", _sql_files()[name].read_text(encoding="utf-8"))
+    text = _sql_files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{sql_for(use[1])})", text)
 
 
 @cache

@@ -94,7 +94,8 @@ def _last_of_runs(entries: Column) -> Column:
 
 
 def _member(entry: Column, repeated: Column) -> Column:
-    return F.struct(scalar(entry["key"], "string").alias("key"), entry["value"].alias("value"), repeated.alias("repeated"))
+    key = scalar(entry["key"], "string")
+    return F.struct(key.alias("key"), entry["value"].alias("value"), repeated.alias("repeated"))
 
 
 def elements(value: Column) -> Column:

@@ -25,21 +25,21 @@ def fill(template: str, *values: Column) -> Column:
 
 
 def alert_key() -> Column:
-    return fill("{}_{}", F.col("id"), F.col("condition"))
+    return fill("{}_{}", F.col("id"), F.col("condition")).alias("alert_key")
 
 
 def subject() -> Column:
-    return fill(SUBJECT, F.col("symbol"), F.col("condition"))
+    return fill(SUBJECT, F.col("symbol"), F.col("condition")).alias("subject")
 
 
 @cache
 def body() -> Column:
     bounds = [F.coalesce(plain_decimal(F.col(bound)), F.lit("None")) for bound in ("min_t", "max_t")]
-    return fill(BODY, escape_html(F.col("symbol")), F.col("pct"), F.col("condition"), *bounds)
+    return fill(BODY, escape_html(F.col("symbol")), F.col("pct"), F.col("condition"), *bounds).alias("body")
 
 
 def log_line() -> Column:
-    return fill(LOG_LINE, F.col("symbol"), F.col("condition"), F.col("pct"))
+    return fill(LOG_LINE, F.col("symbol"), F.col("condition"), F.col("pct")).alias("log_line")
 
 
 def is_accepted() -> Column:

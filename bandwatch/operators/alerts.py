@@ -74,10 +74,10 @@ def require_bands(snapshots: DataFrame, bands: DataFrame) -> None:
 def to_messages(breaches: DataFrame, to_email: str | Column, from_email: str, keep: Sequence[str] = ()) -> DataFrame:
     """One outbox row per breach, addressed to a fixed recipient or to the one in a column."""
     return breaches.select(
-        messages.alert_key().alias("alert_key"),
+        messages.alert_key(),
         F.lit(to_email).alias("to_email"),
         F.lit(from_email).alias("from_email"),
-        messages.subject().alias("subject"),
+        messages.subject(),
         messages.body().alias("html_content"),
         F.col("inserted_at").alias("alert_date"),
         *keep,

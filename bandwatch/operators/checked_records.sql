@@ -9,7 +9,8 @@ SELECT *, concat_ws(',',
     CASE WHEN strlen(name) > 50 THEN 'name' END,
     CASE WHEN price_change_24h IS NOT NULL AND try_cast(price_change_24h AS DECIMAL(18, 2)) IS NULL
          THEN 'price_change_24h' END,
-    CASE WHEN price_change_percentage_24h IS NOT NULL AND try_cast(price_change_percentage_24h AS DECIMAL(18, 2)) IS NULL
+    CASE WHEN price_change_percentage_24h IS NOT NULL
+              AND try_cast(price_change_percentage_24h AS DECIMAL(18, 2)) IS NULL
          THEN 'price_change_percentage_24h' END,
     CASE WHEN symbol IS NULL OR strlen(symbol) > 10 THEN 'symbol' END,
     CASE WHEN total_volume IS NOT NULL AND try_cast(total_volume AS BIGINT) IS NULL THEN 'total_volume' END
@@ -21,7 +22,8 @@ FROM (
                    AND last_updated NOT LIKE '0000%'
               THEN try_cast(regexp_replace(last_updated, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                    - to_minutes(CASE last_updated[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END
-                                * coalesce(try_cast(last_updated[-5:-4] AS INT) * 60 + try_cast(last_updated[-2:] AS INT), 0))
+                                * coalesce(try_cast(last_updated[-5:-4] AS INT) * 60
+                                           + try_cast(last_updated[-2:] AS INT), 0))
          END AS quoted_at
   FROM records
 )

@@ -23,7 +23,9 @@ def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     return upsert(stored, batch.join(stored.select(*keys), list(keys), "left_semi"), keys)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",), version: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",), version: Sequence[str] = ()
+) -> DataFrame:
     """Replace matched rows in every column, nulls included, add new ones and keep the rest.
 
     With ``version`` columns the greater version stays, on whichever side it is; a null version is the least.

@@ -16,7 +16,9 @@ MAX_GROUP_ROWS = 250_000
 MAX_HOT_KEYS = 1000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``lookup``, which has few rows for any one key.
 
     A side whose estimated size is under the session's broadcast threshold is broadcast by Spark. Beyond that, the rows

@@ -39,7 +39,8 @@ def _follow_pointers(times: DataFrame, key: str, gap: int) -> DataFrame:
 
     kept = materialize(times.groupBy(key).agg(F.min(at).alias("at")))
     while not jumps.isEmpty():
-        kept = materialize(kept.unionByName(jumps.join(kept, [key, "at"], "left_semi").select(key, F.col("to").alias("at"))))
+        reached = jumps.join(kept, [key, "at"], "left_semi").select(key, F.col("to").alias("at"))
+        kept = materialize(kept.unionByName(reached))
         onward = jumps.select(key, at.alias("to"), F.col("to").alias("beyond"))
         doubled = join_lookup(jumps, onward, [key, "to"], spread_by="at")
         jumps = materialize(doubled.select(key, at, F.col("beyond").alias("to")))

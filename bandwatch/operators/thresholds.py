@@ -1,5 +1,7 @@
 """Turning JSON threshold documents into rules."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     object. The last rule of a repeated symbol counts, and a bound that is not a JSON number is null. The ``symbols``
     list makes no rules and filters none.
     """
+    parts, rules, listed = _document_columns()
+    return documents.withColumn("_parts", parts).withColumns({"rules": rules, "listed": listed}).drop("body", "_parts")
+
+
+@cache
+def _document_columns() -> tuple[Column, Column, Column]:
     parts = json_values.fields(json_values.parse(F.col("body")), ["thresholds", "symbols"])
+    rules = F.transform(json_values.members(F.col("_parts.thresholds")), _rule)
     listed = F.transform(json_values.elements(F.col("_parts.symbols")), lambda item: json_values.scalar(item, "string"))
-    return documents.withColumn("_parts", parts).select(
-        *[name for name in documents.columns if name != "body"],
-        F.transform(json_values.members(F.col("_parts.thresholds")), _rule).alias("rules"),
-        F.coalesce(F.array_compact(listed), F.array()).alias("listed"),
-    )
+    return parts, rules, F.coalesce(F.array_compact(listed), F.array())
 
 
 def _rule(member: Column) -> Column:

@@ -19,7 +19,14 @@ _ENTERS, _EXPIRES, _LOOKS = 0, 1, 2
 
 
 def as_of(
-    rows: DataFrame, key: str, time: str, tiebreak: str, lag: timedelta, tolerance: timedelta, columns: Sequence[str], name: str
+    rows: DataFrame,
+    key: str,
+    time: str,
+    tiebreak: str,
+    lag: timedelta,
+    tolerance: timedelta,
+    columns: Sequence[str],
+    name: str,
 ) -> DataFrame:
     """Pair each row with its key's latest row from ``lag + tolerance`` to ``lag`` earlier, both ends included.
 
@@ -42,7 +49,8 @@ def trailing_extremes(rows: DataFrame, key: str, time: str, tiebreak: str, span:
     entered in the block before and expires later in this one.
     """
     role, at, length = F.col("_role"), F.col("_at"), micros(span)
-    line = rows.withColumn("_at", epoch_micros(F.col(time))).withColumn("_role", F.explode(F.lit([_ENTERS, _EXPIRES, _LOOKS])))
+    timed = rows.withColumn("_at", epoch_micros(F.col(time)))
+    line = timed.withColumn("_role", F.explode(F.lit([_ENTERS, _EXPIRES, _LOOKS])))
     line = line.select(
         key,
         tiebreak,
@@ -55,10 +63,18 @@ def trailing_extremes(rows: DataFrame, key: str, time: str, tiebreak: str, span:
     def measures(side: str, counted_role: int) -> dict:
         counts = role == counted_role
         counted = F.when(counts, F.col("_value"))
-        return {f"{side}_rows": total(counts.cast("int")), f"{side}_high": highest(counted), f"{side}_low": lowest(counted)}
+        return {
+            f"{side}_rows": total(counts.cast("int")),
+            f"{side}_high": highest(counted),
+            f"{side}_low": lowest(counted),
+        }
 
     scanned = scan_groups(
-        line, [key, "_block"], ["_at", "_role", tiebreak], earlier=measures("new", _ENTERS), later=measures("old", _EXPIRES)
+        line,
+        keys=[key, "_block"],
+        order=["_at", "_role", tiebreak],
+        earlier=measures("new", _ENTERS),
+        later=measures("old", _EXPIRES),
     )
     return scanned.where(role == _LOOKS).select(
         "_row.*",

@@ -13,7 +13,7 @@ from bandwatch.operators.conform import daily_winners, valid_records
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_tables
 from bandwatch.workspace import new_folder
 
 
@@ -47,9 +47,8 @@ def check_history(
         alerts.require_bands(snapshots, bands)
     breaches = alerts.snapshot_breaches(snapshots, bands)
     outbox.append_new(alerts.to_messages(breaches, to_email, from_email))
-    worded = breaches.select("id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition").withColumns(
-        {"subject": messages.subject(), "body": messages.body(), "log_line": messages.log_line()}
-    )
+    wording = [messages.subject(), messages.body(), messages.log_line()]
+    worded = breaches.select("id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition", *wording)
     return BandCheck(worded, alerts.without_band(snapshots, bands))
 
 
@@ -57,7 +56,7 @@ def largest_asset_breaches(feed: DataFrame, bands: DataFrame, top_n: int = PAGE_
     """Those of each day's largest assets whose last valid quote lies outside its band. Nothing is written."""
     winners = daily_winners(valid_records(feed), ["seq"])
     return alerts.snapshot_breaches(largest_per_day(winners, top_n), bands).select(
-        "id", "symbol", "inserted_at", "cap_rank", "pct", "min_t", "max_t", "condition", messages.subject().alias("subject")
+        "id", "symbol", "inserted_at", "cap_rank", "pct", "min_t", "max_t", "condition", messages.subject()
     )
 
 
@@ -81,15 +80,15 @@ def unruled_symbols(snapshots: DataFrame, bands: DataFrame, strict: bool = False
 
 def history_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One worded alert per stored row that lies outside its band."""
-    history, bands = read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands")
+    history, bands = read_tables(spark, data_dir, "market_history", "alert_bands")
     return check_history(history, bands, stores.outbox(spark, new_folder(spark, "outbox"))).alerts
 
 
 def top_ten_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among each day's ten largest assets in the feed, those that moved outside their band."""
-    return largest_asset_breaches(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "alert_bands"))
+    return largest_asset_breaches(*read_tables(spark, data_dir, "market_feed", "alert_bands"))
 
 
 def symbols_without_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored symbols that can never alert, because no rule names them."""
-    return unruled_symbols(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return unruled_symbols(*read_tables(spark, data_dir, "market_history", "alert_bands"))

@@ -11,7 +11,7 @@ from bandwatch.operators.conform import valid_records
 from bandwatch.operators.quotes import distinct_records
 from bandwatch.operators.skew import MAX_GROUP_ROWS, join_lookup
 from bandwatch.operators.spacing import spaced_times
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_tables
 from bandwatch.workspace import materialize
 
 COOLDOWN = timedelta(hours=6)
@@ -55,7 +55,7 @@ def throttle_breaches(
 
     # A wait lies within two neighbouring periods of its own length, and no period meets more than two waits.
     period = F.col("at") - F.pmod("at", F.lit(wait))
-    waits = raised.select("symbol", F.col("at").alias("raised_at"), F.explode(F.array(period, period + wait)).alias("period"))
+    waits = raised.withColumn("period", F.explode(F.array(period, period + wait))).withColumnRenamed("at", "raised_at")
     since_raised = F.col("at") - F.col("raised_at")
     return (
         join_lookup(moments.withColumn("period", period), waits, ["symbol", "period"], spread_by="at")
@@ -68,21 +68,22 @@ def throttle_breaches(
 
 def noisiest_symbols(feed: DataFrame, bands: DataFrame, one_in: int = 500) -> DataFrame:
     """Symbols that cause at least one in ``one_in`` of all breaching quotes. The counts are exact."""
-    counts = distinct_records(quote_breaches(feed, bands), "symbol").groupBy("symbol").agg(F.count("*").alias("breaches"))
+    breaches = distinct_records(quote_breaches(feed, bands), "symbol")
+    counts = breaches.groupBy("symbol").agg(F.count("*").alias("breaches"))
     with_total = counts.withColumn("total_breaches", counts.agg(F.sum("breaches")).scalar())
     return with_total.where(F.col("breaches") * one_in >= F.col("total_breaches"))
 
 
 def overwritten_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches that the daily check misses because a later quote of the same day replaced them."""
-    return missed_by_snapshots(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "alert_bands"))
+    return missed_by_snapshots(*read_tables(spark, data_dir, "market_feed", "alert_bands"))
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote-level alerts, throttled to one per symbol in six hours."""
-    return throttle_breaches(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "alert_bands"))
+    return throttle_breaches(*read_tables(spark, data_dir, "market_feed", "alert_bands"))
 
 
 def frequent_breach_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few symbols behind a large share of all breaching quotes, whose bands need widening first."""
-    return noisiest_symbols(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "alert_bands"))
+    return noisiest_symbols(*read_tables(spark, data_dir, "market_feed", "alert_bands"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandwatch.operators.alerts import check_snapshots, snapshot_breaches
 from bandwatch.operators.daily import all_days, symbol_series
 from bandwatch.operators.ordered import medians
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_tables
 from bandwatch.workspace import materialize
 
 STATUSES = ("no_rule", "no_value", "below", "above", "inside")
@@ -83,14 +83,14 @@ def returns_by_condition(snapshots: DataFrame, bands: DataFrame, horizons: Seque
 
 def band_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stored rows by their outcome in the band check, including those that could not be checked."""
-    return count_statuses(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return count_statuses(*read_tables(spark, data_dir, "market_history", "alert_bands"))
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-after-day alerts folded into episodes, so that one lasting move is one incident."""
-    return fold_episodes(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return fold_episodes(*read_tables(spark, data_dir, "market_history", "alert_bands"))
 
 
 def post_alert_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns one and seven days after breaches, beside those after quiet days."""
-    return returns_by_condition(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return returns_by_condition(*read_tables(spark, data_dir, "market_history", "alert_bands"))

@@ -10,11 +10,16 @@ from bandwatch.operators.ranking import latest_per_key
 from bandwatch.operators.thresholds import VERSION, current_documents, parse_configs, rules_of, usable
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
-from bandwatch.sources.tables import read_table
-from bandwatch.workspace import materialize, new_folder, write_table
+from bandwatch.sources.tables import read_tables
+from bandwatch.workspace import materialize, new_folder
 
 DIGEST_TOP_MOVES = 5
 
+# The wording of a digest.
+DIGEST_SUBJECT = "Alerts for {}: {} below, {} above"
+DIGEST_BODY = "<p>24h price changes outside your bands on {}:</p><ul>{}</ul>"
+DIGEST_ITEM = "<li>{}: {}%, {} its band</li>"
+
 
 def current_breaches(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every stored breach under each recipient's newest usable document."""
@@ -22,23 +27,24 @@ def current_breaches(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def alert_recipients(
-    configs: DataFrame, snapshots: DataFrame, outbox: DayTable, unusable_path: str, from_email: str = DEFAULT_SENDER
+    configs: DataFrame, snapshots: DataFrame, outbox: DayTable, quarantine: DayTable, from_email: str = DEFAULT_SENDER
 ) -> DataFrame:
-    """Queue one message per recipient and breach. Unusable documents are set aside, as saved, at ``unusable_path``."""
+    """Queue one message per recipient and breach. Unusable documents are set aside in ``quarantine``."""
     documents = parse_configs(configs)
-    write_table(configs.join(documents.where(F.col("rules").isNull()), "config_id", "left_semi"), unusable_path)
+    unusable = configs.join(documents.where(F.col("rules").isNull()), "config_id", "left_semi")
+    quarantine.append_new(unusable.withColumn("saved_month", F.trunc(F.col("saved_at").cast("date"), "month")))
     breaches = current_breaches(documents, snapshots)
     outbox.append_new(to_messages(breaches, F.col("to_email"), from_email))
     return breaches.select(
-        "to_email", "id", "config_id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition"
-    ).withColumn("subject", messages.subject())
+        "to_email", "id", "config_id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition", messages.subject()
+    )
 
 
 def daily_digests(breaches: DataFrame) -> DataFrame:
     """One digest per recipient and day, largest moves first. It has no more entries than one document has rules."""
 
     def list_item(move: Column) -> Column:
-        return messages.fill("<li>{}: {}%, {} its band</li>", escape_html(move["symbol"]), move["pct"], move["condition"])
+        return messages.fill(DIGEST_ITEM, escape_html(move["symbol"]), move["pct"], move["condition"])
 
     entry = F.struct((-F.abs("pct")).alias("order"), "symbol", "pct", "condition")
     grouped = breaches.groupBy("to_email", "inserted_at").agg(
@@ -50,12 +56,14 @@ def daily_digests(breaches: DataFrame) -> DataFrame:
     return grouped.withColumns(
         {
             "top_symbols": F.array_join(F.slice("moves.symbol", 1, DIGEST_TOP_MOVES), ","),
-            "body": messages.fill("<p>24h price changes outside your bands on {}:</p><ul>{}</ul>", F.col("inserted_at"), items),
+            "body": messages.fill(DIGEST_BODY, F.col("inserted_at"), items),
         }
     ).drop("moves")
 
 
-def queue_digests(configs: DataFrame, snapshots: DataFrame, outbox: DayTable, from_email: str = DEFAULT_SENDER) -> DataFrame:
+def queue_digests(
+    configs: DataFrame, snapshots: DataFrame, outbox: DayTable, from_email: str = DEFAULT_SENDER
+) -> DataFrame:
     """Queue one digest per recipient and day in place of one message per breach, and return the digests."""
     digests = materialize(daily_digests(current_breaches(parse_configs(configs), snapshots)))
     day = F.col("inserted_at")
@@ -64,7 +72,7 @@ def queue_digests(configs: DataFrame, snapshots: DataFrame, outbox: DayTable, fr
             messages.fill("digest_{}", day).alias("alert_key"),
             "to_email",
             F.lit(from_email).alias("from_email"),
-            messages.fill("Alerts for {}: {} below, {} above", day, F.col("below"), F.col("above")).alias("subject"),
+            messages.fill(DIGEST_SUBJECT, day, F.col("below"), F.col("above")).alias("subject"),
             F.col("body").alias("html_content"),
             day.alias("alert_date"),
         )
@@ -93,16 +101,17 @@ def breaches_as_of(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
 def config_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipient's alerts over the whole history, under their newest usable threshold document."""
     out = new_folder(spark, "recipient-alerts")
-    configs, history = read_table(spark, data_dir, "alert_configs"), read_table(spark, data_dir, "market_history")
-    return alert_recipients(configs, history, stores.outbox(spark, f"{out}/outbox"), f"{out}/unusable")
+    configs, history = read_tables(spark, data_dir, "alert_configs", "market_history")
+    outbox, quarantine = stores.outbox(spark, f"{out}/outbox"), stores.config_quarantine(spark, f"{out}/quarantine")
+    return alert_recipients(configs, history, outbox, quarantine)
 
 
 def recipient_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per recipient and day that names all breaches and the largest moves."""
-    configs, history = read_table(spark, data_dir, "alert_configs"), read_table(spark, data_dir, "market_history")
+    configs, history = read_tables(spark, data_dir, "alert_configs", "market_history")
     return queue_digests(configs, history, stores.outbox(spark, new_folder(spark, "outbox")))
 
 
 def alerts_under_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that each recipient was due at the time, rather than under today's rules."""
-    return breaches_as_of(read_table(spark, data_dir, "alert_configs"), read_table(spark, data_dir, "market_history"))
+    return breaches_as_of(*read_tables(spark, data_dir, "alert_configs", "market_history"))

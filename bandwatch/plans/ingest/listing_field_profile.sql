@@ -1,6 +1,7 @@
 WITH records AS (SELECT * FROM {{listing_elements}} WHERE vs_currency = 'usd'),
 loaded AS (
-  SELECT unnest(['symbol', 'name', 'image', 'current_price', 'market_cap', 'market_cap_rank', 'total_volume', 'high_24h',
+  SELECT unnest(['symbol', 'name', 'image',
+                 'current_price', 'market_cap', 'market_cap_rank', 'total_volume', 'high_24h',
                  'low_24h', 'price_change_24h', 'price_change_percentage_24h', 'last_updated']) AS field_name
 ),
 written AS (

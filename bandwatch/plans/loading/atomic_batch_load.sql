@@ -1,5 +1,6 @@
 WITH polled AS (
-  SELECT batch_id, symbol || '_' || run_date AS id, reasons, bool_and(reasons = '') OVER (PARTITION BY batch_id) AS committed
+  SELECT batch_id, symbol || '_' || run_date AS id, reasons,
+         bool_and(reasons = '') OVER (PARTITION BY batch_id) AS committed
   FROM {{feed_records}}
 ),
 marked AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.functions import messages
-from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_snapshots, snapshot_breaches, to_messages
+from bandwatch.operators import alerts
 from bandwatch.operators.conform import daily_winners
 from bandwatch.operators.listings import ARRIVAL
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
@@ -33,8 +33,8 @@ class DailyRun:
     quarantine: str
     since: date | None = None
     top_n: int = PAGE_SIZE
-    to_email: str = DEFAULT_RECIPIENT
-    from_email: str = DEFAULT_SENDER
+    to_email: str = alerts.DEFAULT_RECIPIENT
+    from_email: str = alerts.DEFAULT_SENDER
 
 
 def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
@@ -52,9 +52,10 @@ def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
         table.upsert(largest_per_day(daily_winners(records, ARRIVAL), run.top_n))
 
     stored = table.read()
-    stores.outbox(spark, run.outbox).append_new(to_messages(snapshot_breaches(stored, bands), run.to_email, run.from_email))
-    return check_snapshots(stored, bands).select(
-        "id", "symbol", "inserted_at", "current_price", "market_cap", "pct", "condition", messages.subject().alias("subject")
+    breaches = alerts.snapshot_breaches(stored, bands)
+    stores.outbox(spark, run.outbox).append_new(alerts.to_messages(breaches, run.to_email, run.from_email))
+    return alerts.check_snapshots(stored, bands).select(
+        "id", "symbol", "inserted_at", "current_price", "market_cap", "pct", "condition", messages.subject()
     )
 
 

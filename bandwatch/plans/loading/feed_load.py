@@ -6,7 +6,7 @@ from bandwatch.operators import merge
 from bandwatch.operators.conform import daily_winners, invalid_records, require_valid, valid_records
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import new_folder
 
 
@@ -48,7 +48,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rows and columns of the history a load of the feed would change."""
-    return preview_load(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "market_history"))
+    return preview_load(*read_tables(spark, data_dir, "market_feed", "market_history"))
 
 
 def feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.messages import alert_key, is_accepted
 from bandwatch.functions.text import ascii_lower
 from bandwatch.operators.alerts import DEFAULT_RECIPIENT, snapshot_breaches
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 
 THROTTLED = 429
 
@@ -20,9 +20,11 @@ def delivery_tallies() -> list[Column]:
     ]
 
 
-def reconcile(snapshots: DataFrame, bands: DataFrame, attempts: DataFrame, to_email: str = DEFAULT_RECIPIENT) -> DataFrame:
+def reconcile(
+    snapshots: DataFrame, bands: DataFrame, attempts: DataFrame, to_email: str = DEFAULT_RECIPIENT
+) -> DataFrame:
     """A verdict for every alert key that is a breach or was mailed to ``to_email``."""
-    due = snapshot_breaches(snapshots, bands).select(alert_key().alias("alert_key"), F.lit(True).alias("is_breach"))
+    due = snapshot_breaches(snapshots, bands).select(alert_key(), F.lit(True).alias("is_breach"))
     mailed = (
         attempts.where(F.col("to_email") == to_email)
         .select("attempt_id", "alert_key", "attempted_at", "status_code")
@@ -46,7 +48,8 @@ def health_by_domain(attempts: DataFrame) -> DataFrame:
     status, address, cell = F.col("status_code"), F.col("to_email"), ["mail_day", "mail_domain"]
     domain = F.when(address.contains("@"), ascii_lower(F.substring_index(address, "@", -1))).otherwise("(none)")
     logged = (
-        attempts.select("attempt_id", "alert_key", address, status, F.col("attempted_at").cast("date").alias("mail_day"))
+        attempts.withColumn("mail_day", F.col("attempted_at").cast("date"))
+        .select("attempt_id", "alert_key", address, status, "mail_day")
         .distinct()
         .withColumn("mail_domain", domain)
     )
@@ -73,7 +76,7 @@ def health_by_domain(attempts: DataFrame) -> DataFrame:
 
 def alert_mail_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main recipient's alerts as never tried, undelivered, delivered, repeated, or mailed without a breach."""
-    return reconcile(*[read_table(spark, data_dir, name) for name in ("market_history", "alert_bands", "mail_attempts")])
+    return reconcile(*read_tables(spark, data_dir, "market_history", "alert_bands", "mail_attempts"))
 
 
 def mail_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

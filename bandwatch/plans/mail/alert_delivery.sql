@@ -5,7 +5,8 @@ WITH messages AS (
 ),
 outcomes AS (
   SELECT *, CASE WHEN EXISTS (SELECT 1 FROM mail_attempts a
-                              WHERE a.alert_key = m.alert_key AND a.to_email = m.to_email AND status_code BETWEEN 200 AND 299)
+                              WHERE a.alert_key = m.alert_key AND a.to_email = m.to_email
+                                AND status_code BETWEEN 200 AND 299)
                  THEN 'already_sent' WHEN isodow(inserted_at) = 7 THEN 'failed' ELSE 'sent' END AS status
   FROM messages m
 )

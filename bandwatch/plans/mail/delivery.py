@@ -13,7 +13,7 @@ from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.mail import Message, Sender, send_messages
 from bandwatch.sinks.stores import MESSAGE_KEY
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import new_folder
 
 DELIVERIES: Schema = {
@@ -53,7 +53,8 @@ def deliver(
 
     now = datetime.now(UTC).replace(tzinfo=None)
     run_at = F.lit(now.isoformat()).cast("timestamp_ntz")
-    log.append(send_messages(pending, sender, connections).withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
+    outcomes = send_messages(pending, sender, connections)
+    log.append(outcomes.withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
 
     attempted = log.read([now.date()]).where(F.col("run_at") == run_at)
     return (
@@ -74,7 +75,7 @@ def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse delivering every stored breach that the mail log does not show as accepted. No mail leaves."""
     out = new_folder(spark, "delivery")
     outbox = stores.outbox(spark, f"{out}/outbox")
-    breaches = snapshot_breaches(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    breaches = snapshot_breaches(*read_tables(spark, data_dir, "market_history", "alert_bands"))
     outbox.append_new(to_messages(breaches, DEFAULT_RECIPIENT, DEFAULT_SENDER))
     log = delivery_log(spark, f"{out}/deliveries")
     return deliver(outbox, log, rehearsal_sender, read_table(spark, data_dir, "mail_attempts"))

@@ -30,7 +30,7 @@ def daily_concentration(snapshots: DataFrame) -> DataFrame:
     )
     largest = largest_per_day(snapshots.where(F.col("market_cap") > 0))
     top_caps = largest.groupBy("inserted_at").agg(exact_sum(cap).cast("double").alias("top_cap"))
-    shares = {"top_ten_share": F.col("top_cap") / total_cap, "concentration": F.col("squared_caps") / F.pow(total_cap, 2)}
+    shares = {"top_ten_share": F.col("top_cap") / total_cap, "concentration": F.col("squared_caps") / total_cap**2}
     return join_daily(days, top_caps, how="left").withColumns(shares).drop("top_cap", "squared_caps")
 
 
@@ -53,7 +53,10 @@ def chained_index(snapshots: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     growth = (
         priced.join(holdings, ["inserted_at", "symbol"])
         .groupBy("inserted_at")
-        .agg(F.count("*").cast("int").alias("members"), (F.sum(F.col("weight") * gain) / F.sum("weight")).alias("growth"))
+        .agg(
+            F.count("*").cast("int").alias("members"),
+            (F.sum(F.col("weight") * gain) / F.sum("weight")).alias("growth"),
+        )
     )
     return (
         join_daily(days.drop("previous_day"), growth, how="left")
@@ -68,7 +71,8 @@ def fit_betas(snapshots: DataFrame, min_days: int = 20) -> DataFrame:
     changed = snapshots.where(F.col(CHANGE).isNotNull())
     # Summed exactly where that fits, so that a flat market is not given a slope by the order of additions.
     weighted = F.coalesce(F.try_sum(F.col(CHANGE) * cap.cast("decimal(19,0)")).cast("double"), F.sum(pct * cap))
-    market = changed.where(cap > 0).groupBy("inserted_at").agg((weighted / exact_sum(cap).cast("double")).alias("market_move"))
+    weighted_mean = weighted / exact_sum(cap).cast("double")
+    market = changed.where(cap > 0).groupBy("inserted_at").agg(weighted_mean.alias("market_move"))
     both_vary = (F.max(CHANGE) > F.min(CHANGE)) & (F.max(move) - F.min(move) > _ROUNDING * F.max(F.abs(move)))
     return (
         join_daily(changed, market)
@@ -91,11 +95,12 @@ def find_comovers(snapshots: DataFrame, min_similarity: float = 0.85, min_days:
     The search hashes rather than tries all pairs. It may miss about one pair in a hundred and reports no false one.
     """
     pct = F.col(CHANGE)
+    dated_change = F.struct(F.unix_date("inserted_at").alias("day"), pct.cast("double").alias("pct"))
     series = (
         snapshots.where(pct.isNotNull())
         .groupBy("symbol")
         .agg(
-            F.collect_list(F.struct(F.unix_date("inserted_at").alias("day"), pct.cast("double").alias("pct"))).alias("days"),
+            F.collect_list(dated_change).alias("days"),
             (F.sum(pct).cast("double") / F.count("*")).alias("mean"),
             ((F.count("*") >= min_days) & (F.max(pct) > F.min(pct))).alias("is_comparable"),
         )

@@ -1,7 +1,8 @@
 -- Every pair that comoving_symbol_pairs searches for, found by trying them all.
 WITH centred AS (
   SELECT symbol, inserted_at, pct - avg(pct) OVER own AS deviation
-  FROM (SELECT *, price_change_percentage_24h::DOUBLE AS pct FROM market_history WHERE price_change_percentage_24h IS NOT NULL)
+  FROM (SELECT *, price_change_percentage_24h::DOUBLE AS pct FROM market_history)
+  WHERE pct IS NOT NULL
   WINDOW own AS (PARTITION BY symbol)
   QUALIFY count(*) OVER own >= 30 AND min(pct) OVER own < max(pct) OVER own
 ),

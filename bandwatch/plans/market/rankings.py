@@ -8,7 +8,7 @@ from bandwatch.operators.daily import all_days
 from bandwatch.operators.ordered import number_rows
 from bandwatch.operators.ranking import PAGE_SIZE, by_market_cap, largest_per_day, listing_page, top_per_group
 from bandwatch.schemas import CHANGE
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import materialize
 
 
@@ -84,4 +84,4 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that enter or leave the ten largest from one stored day to the next."""
-    return membership_changes(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return membership_changes(*read_tables(spark, data_dir, "market_history", "alert_bands"))

@@ -8,7 +8,7 @@ from bandwatch.operators.daily import days_before_latest, symbol_series
 from bandwatch.operators.ranking import latest_per_key
 from bandwatch.schemas import CHANGE
 from bandwatch.sources.tables import read_table
-from bandwatch.workspace import new_folder, write_table
+from bandwatch.workspace import new_folder, replace_table
 
 
 def newest_rows(snapshots: DataFrame) -> DataFrame:
@@ -18,6 +18,11 @@ def newest_rows(snapshots: DataFrame) -> DataFrame:
     return newest.select("symbol", *others, days_before_latest(snapshots).alias("days_behind"))
 
 
+def publish_latest(snapshots: DataFrame, path: str) -> DataFrame:
+    """Store each symbol's newest row as the table at ``path``, in place of its earlier version."""
+    return replace_table(newest_rows(snapshots), path)
+
+
 def fill_gaps(snapshots: DataFrame) -> DataFrame:
     """One row per symbol and calendar day between its first and last, a missing day repeating the row before it."""
     source_day, missing = F.col("inserted_at"), F.col("missing_days")
@@ -42,7 +47,9 @@ def roll_up_candles(snapshots: DataFrame, grains: tuple[str, ...] = ("week", "mo
     """Open, high, low, close and volume per symbol and period. Weeks start on Monday."""
     price = F.col("current_price")
     priced_day = F.when(price.isNotNull(), F.col("inserted_at"))
-    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("inserted_at", grain).alias("period_start")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("inserted_at", grain).alias("period_start")) for grain in grains
+    ]
     return (
         snapshots.select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "grain", "period_start")
@@ -63,7 +70,9 @@ def moving_statistics(snapshots: DataFrame) -> DataFrame:
     def over_days(aggregate: Column, days: int) -> Column:
         return aggregate.over(symbol_series().rangeBetween(1 - days, 0))
 
-    series = snapshots.withColumns({"price": F.col("current_price").cast("double"), "pct": F.col(CHANGE).cast("double")})
+    series = snapshots.withColumns(
+        {"price": F.col("current_price").cast("double"), "pct": F.col(CHANGE).cast("double")}
+    )
     return series.select(
         "symbol",
         "inserted_at",
@@ -95,7 +104,7 @@ def worst_drawdowns(snapshots: DataFrame) -> DataFrame:
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of the market, published as a table."""
-    return write_table(newest_rows(read_table(spark, data_dir, "market_history")), new_folder(spark, "latest"))
+    return publish_latest(read_table(spark, data_dir, "market_history"), new_folder(spark, "latest"))
 
 
 def snapshot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ SKETCH_BITS = 15
 
 def change_quantiles(feed: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
     """Percentiles of each run date's changes, each off by at most one in ``accuracy`` of the quotes in rank."""
-    changes = distinct_records(feed.where(F.col(CHANGE).isNotNull()), "run_date", F.col(CHANGE).cast("double").alias("pct"))
+    changes = distinct_records(feed.dropna(subset=[CHANGE]), "run_date", F.col(CHANGE).cast("double").alias("pct"))
     estimates = F.percentile_approx("pct", [percentile / 100 for percentile in percentiles], accuracy)
     days = changes.groupBy("run_date").agg(F.count("*").alias("quotes"), estimates.alias("estimates"))
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")

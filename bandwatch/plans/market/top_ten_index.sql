@@ -1,4 +1,4 @@
-WITH days AS (SELECT inserted_at, lag(inserted_at) OVER (ORDER BY inserted_at) AS previous_day FROM market_history GROUP BY inserted_at),
+WITH days AS {{stored_days}},
 baskets AS (
   SELECT * FROM market_history
   WHERE market_cap > 0 AND current_price > 0

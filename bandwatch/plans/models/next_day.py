@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.bands import STOCK_BAND, breach_condition
 from bandwatch.operators.daily import days_before_latest, symbol_series
 from bandwatch.schemas import CHANGE
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import materialize, new_folder, write_table
 
 HELD_OUT_DAYS = 14
@@ -41,7 +41,7 @@ def _usual_move(look_back: WindowSpec) -> Column:
 
 
 def _training(cases: DataFrame, outcome: str, prior: list[float], width: int) -> DataFrame:
-    """The earlier cases, and one featureless case per ``prior`` outcome, which decide when there is nothing to learn."""
+    """The earlier cases, and a featureless one per ``prior`` outcome, which decide when there is nothing to learn."""
     observed = cases.where(~F.col("is_held_out")).select(F.col(outcome).cast("double"), "features")
     assumed = cases.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior)), F.lit([0.0] * width))
     return observed.union(assumed).withColumn("features", array_to_vector(F.col("features")))
@@ -80,13 +80,15 @@ def fit_breach_model(cases: DataFrame, model_path: str) -> None:
 def score_breaches(cases: DataFrame, model_path: str) -> DataFrame:
     """The saved model's ``probability`` of a breach for each held-out case."""
     scored = LogisticRegressionModel.load(model_path).transform(_held_out(cases))
-    return scored.select("symbol", "inserted_at", "breached", vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_breach = vector_to_array(F.col("probability"))[1]
+    return scored.select("symbol", "inserted_at", "breached", of_breach.alias("probability"))
 
 
 def move_cases(snapshots: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """Snapshots with features: the logarithm of the symbol's usual move, and whether it has a past at all."""
     usual_moves = [_usual_move(look_back) for look_back in _look_backs()]
-    features = [F.coalesce(F.log(usual), F.lit(0.0)) for usual in usual_moves] + [usual_moves[0].isNull().cast("double")]
+    is_new = usual_moves[0].isNull().cast("double")
+    features = [*[F.coalesce(F.log(usual), F.lit(0.0)) for usual in usual_moves], is_new]
     return _cases(snapshots, held_out_days).withColumn("features", F.array(*features))
 
 
@@ -115,7 +117,7 @@ def forecast_bands(cases: DataFrame, model_path: str) -> DataFrame:
 
 def next_day_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two weeks, the probability, as known a day ahead, that a snapshot breaches its band."""
-    history, bands = read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands")
+    history, bands = read_tables(spark, data_dir, "market_history", "alert_bands")
     cases, model_path = materialize(breach_cases(history, bands)), new_folder(spark, "breach-model")
     fit_breach_model(cases, model_path)
     return score_breaches(cases, model_path)
@@ -123,6 +125,7 @@ def next_day_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_band_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two weeks, a band, as known a day ahead, that should hold nine changes in ten."""
-    cases, model_path = materialize(move_cases(read_table(spark, data_dir, "market_history"))), new_folder(spark, "band-model")
+    cases = materialize(move_cases(read_table(spark, data_dir, "market_history")))
+    model_path = new_folder(spark, "band-model")
     fit_band_model(cases, model_path)
     return forecast_bands(cases, model_path)

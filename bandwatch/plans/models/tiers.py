@@ -46,8 +46,8 @@ def assign_tiers(profiles: DataFrame, tiers: int = 5, max_unexplained: float = 0
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     assigned = _best_split(points, tiers, max_unexplained * symbols * len(scaled), max_starts).transform(points)
-    clusters = assigned.groupBy("prediction").agg(F.avg("log_move").alias("move"), F.avg("log_cap").alias("cap")).collect()
-    by_volatility = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: (cluster.move, cluster.cap))]
+    clusters = assigned.groupBy("prediction").avg("log_move", "log_cap").collect()
+    by_volatility = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: cluster[1:])]
     tier = F.array_position(F.lit(by_volatility), F.col("prediction")).cast("int")
     return assigned.select(*profiles.columns, tier.alias("tier"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators.daily import days_before_latest, stored_days
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 
 
 def find_missed_days(snapshots: DataFrame) -> DataFrame:
@@ -31,4 +31,4 @@ def missed_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that give false comfort, because their symbol is no longer stored or never was."""
-    return find_idle_bands(read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands"))
+    return find_idle_bands(*read_tables(spark, data_dir, "market_history", "alert_bands"))

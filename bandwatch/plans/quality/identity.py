@@ -13,7 +13,8 @@ from bandwatch.workspace import materialize, new_folder, write_table
 
 def find_collisions(feed: DataFrame) -> DataFrame:
     """Symbol-days shared by several assets. ``displaced`` says that the last quote is not the largest asset's."""
-    records = distinct_records(feed.dropna(subset=["symbol", "asset_id"]), "symbol", "run_date", "asset_id", "market_cap")
+    labelled = feed.dropna(subset=["symbol", "asset_id"])
+    records = distinct_records(labelled, "symbol", "run_date", "asset_id", "market_cap")
     assets = records.groupBy("symbol", "run_date", "asset_id").agg(
         F.count("*").alias("records"), F.max("seq").alias("last"), F.max(F.struct("market_cap", "seq")).alias("largest")
     )
@@ -33,8 +34,11 @@ def find_collisions(feed: DataFrame) -> DataFrame:
 def label_versions(feed: DataFrame) -> DataFrame:
     """One row per run of an asset's consecutive records with the same symbol and name, valid until the next run."""
     label = F.struct("symbol", "name")
-    records = distinct_records(feed.dropna(subset=["asset_id", "symbol", "name"]), "asset_id", "symbol", "name", "fetched_at")
-    scanned = scan_groups(records, ["asset_id"], ["seq"], {"label_before": nearest(label)}, {"records_after": row_count()})
+    labelled = feed.dropna(subset=["asset_id", "symbol", "name"])
+    records = distinct_records(labelled, "asset_id", "symbol", "name", "fetched_at")
+    scanned = scan_groups(
+        records, ["asset_id"], ["seq"], earlier={"label_before": nearest(label)}, later={"records_after": row_count()}
+    )
     starts = materialize(scanned.where(~label.eqNullSafe(F.col("label_before"))).drop("label_before"))
 
     next_start = nearest(F.struct("fetched_at", "records_after"))
@@ -65,7 +69,9 @@ def entangled_assets(feed: DataFrame) -> DataFrame:
         .join(roots, "asset_id", "left")
         .select("asset_id", F.coalesce("root", "asset_id").alias("group_id"), "owned_symbols")
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_assets"), F.sum("owned_symbols").alias("group_symbols"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_assets"), F.sum("owned_symbols").alias("group_symbols")
+    )
     sized = join_lookup(members, groups, ["group_id"], spread_by="asset_id")
     return sized.select("asset_id", "group_id", "group_assets", "group_symbols")
 

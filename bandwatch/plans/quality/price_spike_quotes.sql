@@ -1,5 +1,6 @@
 WITH priced AS (
-  SELECT DISTINCT seq, asset_id, run_date, current_price FROM market_feed WHERE asset_id IS NOT NULL AND current_price IS NOT NULL
+  SELECT DISTINCT seq, asset_id, run_date, current_price
+  FROM market_feed WHERE asset_id IS NOT NULL AND current_price IS NOT NULL
 ),
 peers AS (
   SELECT asset_id, run_date, count(*) AS n,

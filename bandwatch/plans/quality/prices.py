@@ -14,7 +14,7 @@ from bandwatch.operators.quotes import distinct_records, priced_quotes
 from bandwatch.operators.skew import join_lookup
 from bandwatch.operators.trailing import as_of, trailing_extremes
 from bandwatch.schemas import CHANGE
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import materialize
 
 DAY = timedelta(hours=24)
@@ -34,7 +34,7 @@ def check_reported_changes(feed: DataFrame, slack: timedelta = timedelta(hours=1
         F.col("current_price").cast("double").alias("price"),
         F.col(CHANGE).cast("double").alias("reported_pct"),
     )
-    based = as_of(quotes, "asset_id", "quoted_at", "seq", lag=DAY, tolerance=slack, columns=["seq", "price"], name="base")
+    based = as_of(quotes, "asset_id", "quoted_at", "seq", DAY, tolerance=slack, columns=["seq", "price"], name="base")
     return based.select(
         "seq",
         "asset_id",
@@ -50,7 +50,7 @@ def check_reported_ranges(feed: DataFrame) -> DataFrame:
     seen = trailing_extremes(quotes, "asset_id", "quoted_at", "seq", span=DAY, value="current_price")
     too_narrow = (F.col("seen_high") > F.col("high_24h")) | (F.col("seen_low") < F.col("low_24h"))
     return seen.select(
-        "seq", "asset_id", "window_records", "seen_high", "seen_low", F.coalesce(too_narrow, F.lit(False)).alias("too_narrow")
+        "seq", "asset_id", "window_records", "seen_high", "seen_low", too_narrow.eqNullSafe(True).alias("too_narrow")
     )
 
 
@@ -120,4 +120,4 @@ def price_spike_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounding_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each symbol loses by being stored with two decimals."""
-    return measure_rounding_loss(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "alert_bands"))
+    return measure_rounding_loss(*read_tables(spark, data_dir, "market_feed", "alert_bands"))

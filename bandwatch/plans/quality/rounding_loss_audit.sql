@@ -1,6 +1,7 @@
 WITH records AS (
   SELECT symbol, CASE WHEN current_price > 0 THEN current_price END AS price,
-         price_change_percentage_24h::VARCHAR::DOUBLE AS raw, round(price_change_percentage_24h, 2)::VARCHAR::DOUBLE AS rounded,
+         price_change_percentage_24h::VARCHAR::DOUBLE AS raw,
+         round(price_change_percentage_24h, 2)::VARCHAR::DOUBLE AS rounded,
          coalesce(raw < min_t OR raw > max_t, false) AS breach_before,
          coalesce(rounded < min_t OR rounded > max_t, false) AS breach_after
   FROM (SELECT DISTINCT * FROM market_feed) LEFT JOIN alert_bands USING (symbol)

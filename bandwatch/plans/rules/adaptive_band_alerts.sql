@@ -11,5 +11,6 @@ variances AS (
   FROM variances JOIN changes USING (symbol, place)
 )
 SELECT symbol, inserted_at, pct, greatest(0.1, 3 * sqrt(v)) AS half_width,
-       CASE WHEN pct::DOUBLE < -half_width THEN 'below' WHEN pct::DOUBLE > half_width THEN 'above' ELSE 'inside' END AS condition
+       CASE WHEN pct::DOUBLE < -half_width THEN 'below'
+            WHEN pct::DOUBLE > half_width THEN 'above' ELSE 'inside' END AS condition
 FROM variances JOIN changes USING (symbol, place)

@@ -1,5 +1,7 @@
 WITH rules AS {{document_rules}},
-earlier AS (SELECT to_email, recency - 1 AS recency, symbol, config_id AS old_id, min_t AS old_min, max_t AS old_max FROM rules),
+earlier AS (
+  SELECT to_email, recency - 1 AS recency, symbol, config_id AS old_id, min_t AS old_min, max_t AS old_max FROM rules
+),
 paired AS (
   SELECT to_email, recency, symbol, old_min, old_max, min_t AS new_min, max_t AS new_max,
          CASE WHEN old_id IS NULL THEN 'added'

@@ -14,7 +14,7 @@ from bandwatch.operators.clipping import sigma_clip
 from bandwatch.operators.quotes import distinct_records
 from bandwatch.operators.skew import MAX_GROUP_ROWS
 from bandwatch.schemas import CHANGE, STORED_NUMBER
-from bandwatch.sources.tables import read_table
+from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.sources.threshold_files import write_threshold_files
 from bandwatch.workspace import materialize, new_folder
 
@@ -121,12 +121,14 @@ def check_adaptive_bands(
     )
     half_width = F.col("half_width")
     condition = F.coalesce(breach_condition(F.col("day.pct"), -half_width, half_width), F.lit("inside"))
-    return series.select("symbol", F.inline(checked_days)).select("symbol", "day.*", half_width, condition.alias("condition"))
+    checked = series.select("symbol", F.inline(checked_days))
+    return checked.select("symbol", "day.*", half_width, condition.alias("condition"))
 
 
 def fit_clipped_bands(feed: DataFrame, sigmas: float = 3.0, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each symbol's normal range of unrounded changes, after outliers have been clipped away."""
-    records = distinct_records(feed.dropna(subset=["symbol", CHANGE]), "symbol", F.col(CHANGE).cast("double").alias("value"))
+    changes = feed.dropna(subset=["symbol", CHANGE])
+    records = distinct_records(changes, "symbol", F.col(CHANGE).cast("double").alias("value"))
     fits = sigma_clip(materialize(records.drop("seq")), "symbol", sigmas, max_group_rows)
     return materialize(fits).where(F.col("kept") + F.col("dropped") >= MIN_OBSERVATIONS)
 
@@ -138,7 +140,7 @@ def band_width_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A band per symbol under which at most a tenth of its days would have alerted."""
-    history, bands = read_table(spark, data_dir, "market_history"), read_table(spark, data_dir, "alert_bands")
+    history, bands = read_tables(spark, data_dir, "market_history", "alert_bands")
     return propose_bands(history, bands, new_folder(spark, "proposed-bands"))
 
 

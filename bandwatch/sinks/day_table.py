@@ -48,7 +48,8 @@ class DayTable:
 
     def days(self) -> set[date]:
         prefix = f"{self.day}="
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)}
+        partitions = [name for name in self._folder.names() if name.startswith(prefix)]
+        return {date.fromisoformat(name.removeprefix(prefix)) for name in partitions}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given days, in which case no other day's files are even listed."""
@@ -63,7 +64,8 @@ class DayTable:
         self.create_if_absent()
         columns, location = ddl(self.schema), self.path.replace("'", r"\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({self.day}) LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+            f"USING parquet PARTITIONED BY ({self.day}) LOCATION '{location}'"
         )
         self.spark.catalog.recoverPartitions(name)
 

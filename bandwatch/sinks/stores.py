@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from bandwatch.schemas import FEED, LISTING_RECORDS, RESPONSES, SNAPSHOTS, Schema
+from bandwatch.schemas import CONFIGS, FEED, LISTING_RECORDS, RESPONSES, SNAPSHOTS, Schema
 from bandwatch.sinks.day_table import DayTable
 
 MESSAGE_KEY = ["alert_key", "to_email"]
@@ -54,3 +54,8 @@ def listing_quarantine(spark: SparkSession, path: str) -> DayTable:
 def feed_quarantine(spark: SparkSession, path: str) -> DayTable:
     """Refused feed records, unchanged and with their reasons."""
     return DayTable(spark, path, {**FEED, "reasons": "string"}, "run_date", ["seq"])
+
+
+def config_quarantine(spark: SparkSession, path: str) -> DayTable:
+    """Unusable threshold documents, as saved. They are few, so they are filed under the first day of their month."""
+    return DayTable(spark, path, {**CONFIGS, "saved_month": "date"}, "saved_month", ["config_id"])

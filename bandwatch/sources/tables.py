@@ -20,3 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]

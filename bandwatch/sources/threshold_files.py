@@ -30,14 +30,14 @@ def read_threshold_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_threshold_files(bands: DataFrame, path: str, rules_per_file: int = 10_000) -> None:
-    """Write ``bands`` as a folder of threshold documents, each a file of about ``rules_per_file`` rules at most."""
+    """Write ``bands`` as a new folder of threshold documents, each a file of up to about ``rules_per_file`` rules."""
     files = max(1, math.ceil(bands.count() / rules_per_file))
     rule = F.struct("symbol", F.struct(F.col("min_t").alias("min"), F.col("max_t").alias("max")))
     shards = bands.groupBy(F.pmod(F.xxhash64("symbol"), F.lit(files))).agg(
         F.sort_array(F.collect_list(rule)).alias("rules")
     )
     documents = shards.select(F.col("rules.symbol").alias("symbols"), F.map_from_entries("rules").alias("thresholds"))
-    documents.write.mode("overwrite").options(maxRecordsPerFile=1, ignoreNullFields=False).json(path)
+    documents.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(path)
 
 
 def read_bands(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,8 @@ from bandwatch.operators.ranking import top_per_group
 MAX_ATTEMPTS = 2
 PAGE_KEY = ["fetch_id", "page_no"]
 
+_ANSWER_COLUMNS = "response_id bigint, fetched_at timestamp_ntz, status_code int, body string"
+
 
 @dataclass(frozen=True)
 class ListingOptions:
@@ -84,7 +86,7 @@ def live_transport(get: PageGetter, connections: int = 8) -> Transport:
                         .append_column("body", pa.array([body], pa.string()))
                     )
 
-        answer = f"{requests.schema.toDDL()}, response_id bigint, fetched_at timestamp_ntz, status_code int, body string"
+        answer = f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"
         answers = requests.repartition(connections, *PAGE_KEY).mapInArrow(request_pages, answer)
         return answers.withColumn("vs_currency", F.lit(options.vs_currency))
 

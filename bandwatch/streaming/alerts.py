@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_quotes, quote_breaches, to_messages
 from bandwatch.operators.conform import snapshot_id, valid_records
-from bandwatch.operators.merge import upsert
 from bandwatch.operators.ordered import nearest, scan_groups
 from bandwatch.operators.quotes import distinct_records
-from bandwatch.operators.skew import join_lookup
-from bandwatch.schemas import CHANGE, STORED_NUMBER, Schema
+from bandwatch.operators.ranking import latest_per_key
+from bandwatch.schemas import CHANGE, QUOTE_FIELDS, STORED_NUMBER, Schema
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.stores import MESSAGE_KEY, OUTBOX
 from bandwatch.sources.tables import read_table
@@ -39,7 +38,11 @@ def quote_outbox(spark: SparkSession, path: str) -> DayTable:
 
 
 def band_alerts_job(
-    feed: DataFrame, bands: DataFrame, outbox: DayTable, to_email: str = DEFAULT_RECIPIENT, from_email: str = DEFAULT_SENDER
+    feed: DataFrame,
+    bands: DataFrame,
+    outbox: DayTable,
+    to_email: str = DEFAULT_RECIPIENT,
+    from_email: str = DEFAULT_SENDER,
 ) -> DataStreamWriter:
     """Queue one alert per symbol, run date and direction, for the first valid quote that breaches.
 
@@ -73,17 +76,17 @@ def band_transitions_job(feed: DataFrame, bands: DataFrame, log: IncrementLog, s
     @scratch_scope()
     def track(quotes: DataFrame, increment: int) -> None:
         known = states.before(increment)
-        checked = check_quotes(quotes, bands.join(known, "symbol", "left"))
+        checked = check_quotes(quotes, bands.join(known, "symbol", "left")).where(F.col("pct").isNotNull())
         is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
         new_state = F.coalesce("condition", F.lit("inside")).alias("new_state")
         fresh = materialize(
-            distinct_records(checked.where(is_new & F.col("pct").isNotNull()), "symbol", "fetched_at", "pct", "last_state", new_state)
+            distinct_records(checked.where(is_new), "symbol", "fetched_at", "pct", "last_state", new_state)
         )
         steps = scan_groups(fresh, ["symbol"], ["seq"], earlier={"state_before": nearest(F.col("new_state"))})
         steps = steps.withColumn("old_state", F.coalesce("state_before", "last_state", F.lit("inside")))
         log.write(increment, steps.where(F.col("old_state") != F.col("new_state")))
         reached = fresh.select("symbol", "seq", "new_state").toDF(*_SYMBOL_STATES)
-        states.save(increment, upsert(known, reached, ["symbol"], version=["last_seq"]))
+        states.save(increment, latest_per_key(known.unionByName(reached), ["symbol"], ["last_seq"]))
 
     return feed.writeStream.foreachBatch(track)
 
@@ -92,7 +95,8 @@ def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by streaming the feed: at most one per symbol, day and direction."""
     out, bands = new_folder(spark, "alert-stream"), read_table(spark, data_dir, "alert_bands")
     outbox = quote_outbox(spark, f"{out}/outbox")
-    replay(read_table(spark, data_dir, "market_feed"), F.col("seq"), out, lambda stream: band_alerts_job(stream, bands, outbox))
+    feed = read_table(spark, data_dir, "market_feed").select("seq", "run_date", *QUOTE_FIELDS)
+    replay(feed, F.col("seq"), out, lambda stream: band_alerts_job(stream, bands, outbox))
     alerts = outbox.read().withColumnRenamed("alert_date", "run_date")
     return alerts.select("alert_key", "symbol", "run_date", "condition", "subject", "seq", "pct")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.functions import messages
-from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_snapshots, snapshot_breaches, to_messages
+from bandwatch.operators import alerts
 from bandwatch.operators.conform import daily_winners
 from bandwatch.operators.listings import ARRIVAL
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
@@ -25,30 +25,30 @@ def daily_run_job(
     outbox: DayTable,
     quarantine: DayTable,
     top_n: int = PAGE_SIZE,
-    to_email: str = DEFAULT_RECIPIENT,
-    from_email: str = DEFAULT_SENDER,
+    to_email: str = alerts.DEFAULT_RECIPIENT,
+    from_email: str = alerts.DEFAULT_SENDER,
 ) -> DataStreamWriter:
     """Store each landed day's largest assets, and queue alerts for just those rows. A day must land as a whole.
 
-    An increment that stops between load and alerts is replayed, and both writes are keyed, so nothing is lost or doubled.
+    An increment that stops between load and alerts is replayed. Both writes are keyed, so nothing is lost or doubled.
     """
 
     @scratch_scope()
     def load_and_alert(landed: DataFrame, _increment: int) -> None:
         largest = materialize(largest_per_day(daily_winners(loadable_records(landed, quarantine), ARRIVAL), top_n))
         table.upsert(largest)
-        outbox.append_new(to_messages(snapshot_breaches(largest, bands), to_email, from_email))
+        outbox.append_new(alerts.to_messages(alerts.snapshot_breaches(largest, bands), to_email, from_email))
 
     return responses.writeStream.foreachBatch(load_and_alert)
 
 
 def versioned_snapshots(spark: SparkSession, path: str) -> DayTable:
-    """The snapshot table, with each row's place of arrival kept beside it. Other readers of the table never see that."""
+    """The snapshot table with each row's place of arrival beside it, which other readers of the table ignore."""
     return DayTable(spark, path, SNAPSHOTS | {name: LISTING_RECORDS[name] for name in ARRIVAL}, "inserted_at", ["id"])
 
 
 def listing_upsert_job(responses: DataFrame, table_path: str, quarantine: DayTable) -> DataStreamWriter:
-    """Upsert all valid records. One replaces a stored row only if it arrived later, so increments may come in any order."""
+    """Upsert all valid records. Only a later arrival replaces a stored row, so increments may come in any order."""
     table = versioned_snapshots(responses.sparkSession, table_path)
 
     @scratch_scope()
@@ -64,16 +64,18 @@ def stream_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     table, outbox = stores.snapshots(spark, f"{out}/snapshots"), stores.outbox(spark, f"{out}/outbox")
     quarantine = stores.listing_quarantine(spark, f"{out}/quarantine")
     responses = read_table(spark, data_dir, "api_responses")
-    replay(responses, F.unix_date("run_date"), out, lambda stream: daily_run_job(stream, bands, table, outbox, quarantine))
-    return check_snapshots(table.read(), bands).select(
-        "symbol", F.col("inserted_at").alias("run_date"), "market_cap", "pct", "condition", messages.subject().alias("subject")
+    by_day = F.unix_date("run_date")
+    replay(responses, by_day, out, lambda stream: daily_run_job(stream, bands, table, outbox, quarantine))
+    return alerts.check_snapshots(table.read(), bands).select(
+        "symbol", F.col("inserted_at").alias("run_date"), "market_cap", "pct", "condition", messages.subject()
     )
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the history after the landed responses have been streamed into it, with a restart midway."""
     out = new_folder(spark, "listing-stream")
-    table, quarantine = stores.snapshots(spark, f"{out}/snapshots"), stores.listing_quarantine(spark, f"{out}/quarantine")
+    table = stores.snapshots(spark, f"{out}/snapshots")
+    quarantine = stores.listing_quarantine(spark, f"{out}/quarantine")
     table.create_if_absent(read_table(spark, data_dir, "market_history"))
     responses = read_table(spark, data_dir, "api_responses")
     replay(responses, F.col("response_id"), out, lambda stream: listing_upsert_job(stream, table.path, quarantine))

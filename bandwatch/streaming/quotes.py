@@ -8,7 +8,7 @@ from bandwatch.functions.times import hour_start
 from bandwatch.operators.conform import daily_winners, valid_records
 from bandwatch.operators.quotes import priced_quotes, timed_quotes
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
-from bandwatch.schemas import RAW_NUMBER, Schema, ddl
+from bandwatch.schemas import QUOTE_FIELDS, RAW_NUMBER, Schema, ddl
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
@@ -36,6 +36,8 @@ CANDLES: Schema = {
 
 RANKING: Schema = {"run_date": "date", "cap_rank": "int", "symbol": "string", "seq": "bigint", "market_cap": "bigint"}
 
+_PRICE_FIELDS = ["seq", "asset_id", "current_price", "last_updated"]
+
 _STANDINGS: Schema = {"symbol": "string", "inserted_at": "date", "market_cap": "bigint", "seq": "bigint"}
 
 
@@ -74,13 +76,14 @@ def ranking_table(spark: SparkSession, path: str) -> DayTable:
 def daily_ranking_job(feed: DataFrame, ranking: DayTable, state_path: str, top_n: int = PAGE_SIZE) -> DataStreamWriter:
     """Keep each day's largest assets current, ranking anew only the days that an increment touches.
 
-    Every symbol's latest capitalisation is kept, not just the leaders', since a leader may fall and let another back in.
+    Every symbol's latest capitalisation is kept, not just the leaders', since a leader may fall and let another in.
     """
     standings = DayTable(feed.sparkSession, state_path, _STANDINGS, "inserted_at", ["symbol", "inserted_at"])
 
     def rank(quotes: DataFrame, _increment: int) -> None:
         touched = standings.upsert(daily_winners(valid_records(quotes), ["seq"]), version=["seq"])
-        ranking.replace_days(largest_per_day(standings.read(touched), top_n).withColumnRenamed("inserted_at", "run_date"))
+        leaders = largest_per_day(standings.read(touched), top_n)
+        ranking.replace_days(leaders.withColumnRenamed("inserted_at", "run_date"))
 
     return feed.writeStream.foreachBatch(rank)
 
@@ -88,7 +91,7 @@ def daily_ranking_job(feed: DataFrame, ranking: DayTable, state_path: str, top_n
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct quotes of the streamed feed, although polls fetch unchanged quotes again and come twice."""
     out = new_folder(spark, "quote-stream")
-    feed = read_table(spark, data_dir, "market_feed").select("seq", "asset_id", "symbol", "current_price", "last_updated")
+    feed = read_table(spark, data_dir, "market_feed").select("symbol", *_PRICE_FIELDS)
     replay(feed, F.col("seq"), out, lambda stream: quote_dedup_job(stream, f"{out}/quotes"))
     return spark.read.schema(ddl(QUOTES)).parquet(f"{out}/quotes")
 
@@ -97,7 +100,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices per asset, from the streamed feed."""
     out = new_folder(spark, "candle-stream")
     table = candle_table(spark, f"{out}/candles")
-    feed = read_table(spark, data_dir, "market_feed").select("seq", "asset_id", "current_price", "last_updated")
+    feed = read_table(spark, data_dir, "market_feed").select(*_PRICE_FIELDS)
     replay(feed, F.col("seq"), out, lambda stream: hourly_candles_job(stream, table))
     return table.read().drop("quote_date")
 
@@ -106,6 +109,6 @@ def stream_daily_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten largest assets once the whole feed has been streamed."""
     out = new_folder(spark, "ranking-stream")
     ranking = ranking_table(spark, f"{out}/ranking")
-    feed = read_table(spark, data_dir, "market_feed")
+    feed = read_table(spark, data_dir, "market_feed").select("seq", "run_date", *QUOTE_FIELDS)
     replay(feed, F.col("seq"), out, lambda stream: daily_ranking_job(stream, ranking, f"{out}/standings"))
     return ranking.read()

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.operators.skew import spread
 from bandwatch.session import preferring
+from bandwatch.workspace import ScratchFolder
 
 # No record is ever too late for these jobs, so their state has no watermark and belongs on disk, not in the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -29,13 +32,21 @@ def replay(
 ) -> None:
     """Feed a stored table to a streaming job in increments of about equal size, along the whole numbers in ``order``.
 
-    Each increment lands as files under ``folder``, and the job is started for it and stopped again, as under a
-    scheduler. Rows that are equal in ``order`` land together.
+    Each increment lands as files, and the job is started for it and stopped again, as under a scheduler. Rows that are
+    equal in ``order`` land together. The job's checkpoint stays under ``folder``; the landed copies do not.
     """
-    spark, landing = rows.sparkSession, f"{folder}/landing"
+    spark = rows.sparkSession
     shares = [step / increments for step in range(1, increments)]
     cuts = (rows.agg(F.percentile_approx(order, shares, 100)).head()[0] or []) if shares else []
     increment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        spread(rows.where(increment == number)).write.mode("append").parquet(landing)
-        drain(spark, job(spark.readStream.schema(rows.schema).parquet(landing)), f"{folder}/checkpoint")
+
+    # State cannot be repartitioned adaptively, so a session without a setting gets one partition per input split.
+    partitions = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    landing = ScratchFolder(spark, folder, "landing")
+    try:
+        with preferring(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            for number in range(len(cuts) + 1):
+                spread(rows.where(increment == number)).write.mode("append").parquet(landing.path)
+                drain(spark, job(spark.readStream.schema(rows.schema).parquet(landing.path)), f"{folder}/checkpoint")
+    finally:
+        landing.remove()

@@ -11,7 +11,7 @@ from bandwatch.schemas import Schema, ddl
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
 from bandwatch.streaming.state import CarriedState, IncrementLog
-from bandwatch.workspace import materialize, new_folder, scratch_scope, write_table
+from bandwatch.workspace import materialize, new_folder, replace_table, scratch_scope
 
 MAX_QUIET = timedelta(hours=24)
 
@@ -46,7 +46,7 @@ def feed_silences_job(feed: DataFrame, path: str, max_quiet: timedelta = MAX_QUI
         # Records without a symbol are kept under a null one, since they move the clock too.
         latest = sightings.save(increment, spans.groupBy("symbol").agg(F.max(last_seen).alias("last_seen_at")))
         clock = latest.agg(F.max(last_seen)).scalar()
-        write_table(latest.where(has_symbol & (clock > last_seen + max_quiet)), f"{path}/open")
+        replace_table(latest.where(has_symbol & (clock > last_seen + max_quiet)), f"{path}/open")
 
     return feed.writeStream.foreachBatch(watch)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.schemas import Schema, ddl
-from bandwatch.workspace import write_table
+from bandwatch.workspace import replace_table
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ class IncrementLog:
         self.spark, self.path, self.schema = spark, path, schema
 
     def write(self, increment: int, rows: DataFrame) -> None:
-        write_table(rows.select(*self.schema), f"{self.path}/increment={increment}")
+        replace_table(rows.select(*self.schema), f"{self.path}/increment={increment}")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
@@ -52,11 +52,12 @@ class CarriedState:
 
     def before(self, increment: int) -> DataFrame:
         if increment == 0:
-            return self.spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()])
+            columns = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in self.schema.items()]
+            return self.spark.range(1).select(*columns).limit(0)
         return self.spark.read.schema(ddl(self.schema)).parquet(self._slot(increment - 1))
 
     def save(self, increment: int, rows: DataFrame) -> DataFrame:
-        return write_table(rows.select(*self.schema), self._slot(increment))
+        return replace_table(rows.select(*self.schema), self._slot(increment))
 
     def _slot(self, increment: int) -> str:
         return f"{self.path}/slot-{increment % 2}"

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark leaves in the folder of an unpartitioned Parquet table, checksums included.
+_TABLE_FILE = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary)(\.crc)?")
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -67,7 +71,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table at ``path``, in place of any earlier version, and read it back."""
+    """Store ``rows`` as a new Parquet table and read it back. It is an error if ``path`` exists."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in place of the table's earlier version, if any. A folder that holds anything else is refused."""
+    if strays := [name for name in Folder(rows.sparkSession, path).names() if not _TABLE_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not a table that can be replaced: it holds {min(strays)}")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -4,9 +4,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from bandwatch.session import build_session
+from bandwatch.session import build_session, preferring
 from tests import odd_market
 
+# Small inputs are planned like large ones: nothing fits a broadcast, and groups are cut across partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -28,24 +31,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    originals = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in originals.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure) -> None:
-    """Plan small inputs like large ones: nothing fits a broadcast, and groups are cut across partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def as_if_large(spark) -> Iterator[None]:
+    with preferring(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

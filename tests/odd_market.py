@@ -5,7 +5,9 @@ around a change of the clocks, so that many gaps equal a window's length exactly
 """
 
 import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from random import Random
 
 from bandwatch.schemas import CHANGE, QUOTE_FIELDS
@@ -33,7 +35,8 @@ ODD_VALUES = {
     CHANGE: [None, None, "300000000000000000"],
     "last_updated": [
         *[None, "", "2024-02-30T00:00:00Z", "2024-03-08T24:00:00Z", "2024-03-08T23:59:60Z", "2024-03-08 10:00:00"],
-        *["2024-03-08T10:00:00.1234567Z", "2024-03-08T10:00:00Z\n", "2024-03-08T10:00:00+24:00", "2024-03-08T10:00:00z"],
+        *["2024-03-08T10:00:00.1234567Z", "2024-03-08T10:00:00Z\n"],
+        *["2024-03-08T10:00:00+24:00", "2024-03-08T10:00:00z"],
         *["2024-03-10T02:30:00", "2024-03-09T10:00:00.000001Z", "1969-12-31T23:59:59.5Z", "2024-03-09T10:00:00-23:59"],
     ],
 }
@@ -41,7 +44,8 @@ ODD_BODIES = [
     *[None, "", "[]", " [ ] ", "null", '{"error": 1}', '[{"symbol": "cut"', '[{"symbol": "x"},]', "[] trailing", "[]]"],
     *["[{'symbol': 'x'}]", '[{"market_cap": NaN}]', '[{"market_cap": 01}]', "[{1: 2}]", '"[]"', "[],[]"],
     '[1, null, "text", [2], {"symbol": 7, "name": {"a": 1}, "current_price": "1.5", "market_cap_rank": 1.5, "id": 3}]',
-    '[{"last_updated": "2024-03-08T10:00:00Z",\n "sym\\u0062ol": "\\u00e9", "market_cap": 1.5E3, "x": {"symbol": "no"}}]',
+    '[{"last_updated": "2024-03-08T10:00:00Z",\n'
+    ' "sym\\u0062ol": "\\u00e9", "market_cap": 1.5E3, "x": {"symbol": "no"}}]',
 ]
 ODD_DOCUMENTS = [
     *[None, "", "[]", '{"thresholds": []}', '{"thresholds": null}', '{"thresholds": {}}', '{"limits": {}}'],
@@ -61,13 +65,13 @@ def write(folder: str, seed: int = 7) -> None:
         market_feed=_with_copies(random, _feed(random)),
         api_responses=_responses(random),
         market_history=history,
-        alert_bands=[(symbol, *BOUNDS[i % len(BOUNDS)]) for i, symbol in enumerate(["hot", "unquoted", *SYMBOLS[3:-1]])],
+        alert_bands=[(symbol, *bounds) for symbol, bounds in zip(["hot", "unquoted", *SYMBOLS[3:-1]], cycle(BOUNDS))],
         alert_configs=_configs(random),
         mail_attempts=_with_copies(random, _attempts(random, history)),
     )
 
 
-def _skewed(random: Random, choices: list):
+def _skewed(random: Random, choices: Sequence):
     return choices[0] if random.random() < 1 / 3 else random.choice(choices)
 
 
@@ -123,7 +127,7 @@ def _responses(random: Random) -> list[dict]:
     rows = []
     for number in range(70 + len(ODD_BODIES)):
         at = START + timedelta(days=random.randrange(4))
-        request = {"fetch_id": _skewed(random, list(range(8))), "page_no": random.randrange(1, 6), "run_date": at.date()}
+        request = {"fetch_id": _skewed(random, range(8)), "page_no": random.randrange(1, 6), "run_date": at.date()}
         if number < len(ODD_BODIES):
             rows.append(response(5 * number + 1, ODD_BODIES[number], **request))
         else:
@@ -141,7 +145,7 @@ def _history(random: Random) -> list[dict]:
             row = snapshot(
                 symbol,
                 on,
-                "1.1" if symbol == "s1" else random.choice(["0", "0.1", "-0.3", "0.3", f"{random.gauss(0, 1 + index):.2f}"]),
+                "1.1" if symbol == "s1" else random.choice([0, 0.1, -0.3, 0.3, round(random.gauss(0, 1 + index), 2)]),
                 name="Some Coin",
                 current_price="3" if symbol == "s2" else random.choice(["0", "0.1", "0.3", "1", "3", "9", "12.34"]),
                 market_cap=random.choice([0, 1000, 1000, 2000, random.randrange(5000)]),

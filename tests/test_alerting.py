@@ -91,13 +91,14 @@ def test_recipients_get_alerts_under_their_newest_usable_document(spark, outbox,
     configs = frame(spark, CONFIGS, configs)
     history = frame(spark, SNAPSHOTS, [snapshot("aaa", pct=2), snapshot("bbb", pct=-3)])
 
-    alert_recipients(configs, history, outbox, str(tmp_path / "unusable"))
+    quarantine = stores.config_quarantine(spark, tmp_path / "unusable")
+    alert_recipients(configs, history, outbox, quarantine)
     assert values(outbox.read(), "to_email", "alert_key") == [
         ("ann@x.invalid", "bbb_2024-04-01_below"),
         ("bob@x.invalid", "aaa_2024-04-01_above"),
         ("bob@x.invalid", "bbb_2024-04-01_below"),
     ]
-    assert values(spark.read.parquet(str(tmp_path / "unusable")), "config_id", "body") == [(3, '{"thresholds": {')]
+    assert values(quarantine.read(), "config_id", "body") == [(3, '{"thresholds": {')]
 
     digests = stores.outbox(spark, tmp_path / "digests")
     assert values(queue_digests(configs, history, digests), "top_symbols") == ["bbb", "bbb,aaa"]
@@ -136,7 +137,8 @@ def test_delivery_carries_on_past_failures_and_retries_only_them(spark, outbox,
     symbols = ["fine", "down", "busy", "past"]
     history = frame(spark, SNAPSHOTS, [snapshot(symbol, pct=5) for symbol in symbols])
     check_history(history, frame(spark, BANDS, [(symbol, -1.0, 1.0) for symbol in symbols]), outbox, to_email="me")
-    past = [(1, "past_2024-04-01_above", "me", MIDNIGHT, 202, None), (2, "fine_2024-04-01_above", "you", MIDNIGHT, 202, None)]
+    mailed = [("past_2024-04-01_above", "me"), ("fine_2024-04-01_above", "you")]
+    past = [(number, key, to_email, MIDNIGHT, 202, None) for number, (key, to_email) in enumerate(mailed)]
     past, log, calls = frame(spark, MAIL_ATTEMPTS, past), delivery_log(spark, tmp_path / "log"), tmp_path / "calls"
 
     def run(answers: dict, **options) -> tuple[list, list]:
@@ -147,7 +149,8 @@ def test_delivery_carries_on_past_failures_and_retries_only_them(spark, outbox,
 
         calls.write_text("")
         result = deliver(outbox, log, sender, past, connections=1, **options)
-        return [row[1:] for row in values(result, "alert_key", "status", "status_code")], sorted(calls.read_text().split())
+        outcomes = [row[1:] for row in values(result, "alert_key", "status", "status_code")]
+        return outcomes, sorted(calls.read_text().split())
 
     outcomes, seen = run({"fine": 202, "busy": 429})
     assert outcomes == [("failed", 429), ("failed", None), ("sent", 202), ("already_sent", None)]

@@ -6,9 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
+from bandwatch.plans.market.series import publish_latest
+from bandwatch.schemas import SNAPSHOTS
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.workspace import materialize, scratch_scope, shared_folder
-from tests.rows import day, frame, values
+from tests.rows import day, frame, snapshot, values
 
 SCHEMA = {"id": "string", "price": "int", "day": "date"}
 STORED = [("a0", 10, day(0)), ("a1", 11, day(1)), ("b1", 20, day(1)), ("d1", 40, day(1))]
@@ -131,6 +133,14 @@ def test_scratch_tables_last_as_long_as_their_scope(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_published_table_replaces_its_earlier_version_but_no_other_folder(spark, tmp_path):
+    path = str(tmp_path / "latest")
+    publish_latest(frame(spark, SNAPSHOTS, [snapshot("old")]), path)
+    assert values(publish_latest(frame(spark, SNAPSHOTS, [snapshot("new")]), path), "symbol") == ["new"]
+    with pytest.raises(FileExistsError, match="holds latest"):
+        publish_latest(frame(spark, SNAPSHOTS, []), str(tmp_path))
+
+
 PRICES = st.dictionaries(st.sampled_from("abcdef"), st.none() | st.integers(0, 3))
 
 

@@ -58,7 +58,8 @@ def test_stored_sketches_answer_any_range_of_days(spark, tmp_path):
 
 
 def test_comoving_pairs_are_true_and_nearly_all_found(spark, data_dir):
-    wanted = {(a, b): rest for a, b, *rest in map(dict.values, run_sql(sql_for("all_comoving_pairs"), data_dir).to_pylist())}
+    all_pairs = run_sql(sql_for("all_comoving_pairs"), data_dir).to_pylist()
+    wanted = {(a, b): rest for a, b, *rest in map(dict.values, all_pairs)}
     found = aggregate.comoving_symbol_pairs(spark, data_dir).collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(wanted) > 0
     assert all(rest == pytest.approx(wanted[a, b], rel=1e-9) for a, b, *rest in found)
@@ -121,7 +122,8 @@ def test_without_training_days_forecasts_fall_back_to_their_prior(spark, tmp_pat
 
 
 def test_tiers_are_tight_and_ordered_by_volatility(spark, market):
-    sql = f"""SELECT symbol, ln(avg(market_cap)) AS log_cap, ln(0.01 + avg(abs({CHANGE}))) AS log_move FROM market_history
+    sql = f"""SELECT symbol, ln(avg(market_cap)) AS log_cap, ln(0.01 + avg(abs({CHANGE}))) AS log_move
+              FROM market_history
               WHERE market_cap > 0 AND {CHANGE} IS NOT NULL GROUP BY symbol HAVING count(*) >= 20 ORDER BY symbol"""
     expected = run_sql(sql, market).to_pandas().set_index("symbol")
     found = tiers.band_tier_clusters(spark, market).orderBy("symbol").toArrow().to_pandas().set_index("symbol")
@@ -162,11 +164,13 @@ def test_planted_glitches_stand_out_among_unseen_quotes(spark, tmp_path):
     glitches = [{"current_price": 10}, {"current_price": 0.1}, {"current_price": 0}, {"current_price": -1}]
     glitches += [{"high_24h": 100}, {"total_volume": 1e4}, {"market_cap": 1000}, {"age": 2000}, {"age": -100}]
     training = [normal_quote(seq) for seq in range(600)] + [normal_quote(600 + n, **g) for n, g in enumerate(glitches)]
-    unseen = [normal_quote(seq) for seq in range(1000, 1300)] + [normal_quote(2000 + n, **g) for n, g in enumerate(glitches)]
+    unseen = [normal_quote(seq) for seq in range(1000, 1300)]
+    unseen += [normal_quote(2000 + n, **glitch) for n, glitch in enumerate(glitches)]
     blank = {"seq": 1999, "batch_id": 1, "run_date": day(0), "fetched_at": MIDNIGHT}
 
     anomalies.fit_normal_quotes(anomalies.quote_signals(frame(spark, FEED, training)), str(tmp_path / "model"))
-    scores = anomalies.score_quotes(anomalies.quote_signals(frame(spark, FEED, [*unseen, blank])), str(tmp_path / "model"))
+    signals = anomalies.quote_signals(frame(spark, FEED, [*unseen, blank]))
+    scores = anomalies.score_quotes(signals, str(tmp_path / "model"))
     flagged = dict(values(scores.where("is_anomaly"), "seq", "reason"))
     assert list(flagged) == [2000 + n for n in range(len(glitches))]
     assert list(flagged.values())[4:] == ["range_width", "volume", "supply", "age", "age"]

@@ -100,7 +100,7 @@ def test_text_helpers_touch_only_what_they_name(spark):
 def records_of(spark, texts) -> dict:
     schema = {"s": "string", "n": RAW_NUMBER, "i": "int"}
     parsed = evaluate(spark, "string", texts, lambda text: json_values.parse_records(text, schema))
-    return {text: rows and [(row.s, row.n, row.i) if row else (None,) * 3 for row in rows] for text, rows in parsed.items()}
+    return {text: rows and [row[:3] if row else (None,) * 3 for row in rows] for text, rows in parsed.items()}
 
 
 def test_only_whole_well_formed_arrays_parse(spark):
@@ -148,7 +148,9 @@ def test_records_agree_with_a_json_parser(spark, arrays, escaped):
         return value if type(value) is kind else None
 
     expected = {
-        json.dumps(array, ensure_ascii=escaped): [(field(e, "s", str), field(e, "n", int), field(e, "i", int)) for e in array]
+        json.dumps(array, ensure_ascii=escaped): [
+            (field(element, "s", str), field(element, "n", int), field(element, "i", int)) for element in array
+        ]
         for array in arrays
     }
     assert records_of(spark, expected) == expected

@@ -136,7 +136,7 @@ def test_components_join_long_chains_and_hubs(spark):
 @pytest.fixture
 def timed_rows() -> list[tuple]:
     random = Random(6)
-    return [(key, n, value or 0, MIDNIGHT + timedelta(hours=random.randrange(90))) for key, n, value in skewed_rows(200)]
+    return [(key, n, v or 0, MIDNIGHT + timedelta(hours=random.randrange(90))) for key, n, v in skewed_rows(200)]
 
 
 def test_as_of_takes_the_latest_row_in_reach(spark, timed_rows):

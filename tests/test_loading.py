@@ -60,7 +60,8 @@ def test_the_last_valid_record_replaces_the_whole_stored_row(spark, tmp_path):
     feed = [quote(2, "aaa", current_price=2), quote(1, "aaa"), invalid, invalid, quote(4, "bbb", current_price=None)]
     feed = frame(spark, FEED, [*feed, quote(5, "AAA")])
 
-    assert values(preview_load(feed, table.read()), "seq", "change_kind") == [(2, "update"), (4, "update"), (5, "insert")]
+    preview = preview_load(feed, table.read())
+    assert values(preview, "seq", "change_kind") == [(2, "update"), (4, "update"), (5, "insert")]
     for _ in range(2):
         load_feed(feed, table, quarantine)
     assert values(table.read(), "symbol", "current_price") == [("AAA", 1), ("aaa", 2), ("bbb", None), ("ccc", 5)]
@@ -126,7 +127,8 @@ def daily(tmp_path) -> DailyRun:
     thresholds = {symbol: {"min": -0.1, "max": 0.1} for symbol in ("big", "mid", "small", "old")}
     (tmp_path / "rules.json").write_text(json.dumps({"symbols": [], "thresholds": thresholds}, indent=4))
     responses = table_path(write_tables(tmp_path, api_responses=landed), "api_responses")
-    return DailyRun(responses, *[str(tmp_path / name) for name in ("rules.json", "table", "outbox", "refused")], top_n=2)
+    locations = [str(tmp_path / name) for name in ("rules.json", "table", "outbox", "refused")]
+    return DailyRun(responses, *locations, top_n=2)
 
 
 def test_a_daily_run_that_stops_before_alerting_can_be_repeated(spark, daily, monkeypatch):
@@ -162,7 +164,8 @@ def user_tables(warehouse: Warehouse) -> list[str]:
 
 def test_the_warehouse_upserts_and_drops_its_staging_table(spark):
     warehouse = Warehouse.in_process(spark)
-    first = [snapshot("a'é", current_price=1, name="x"), snapshot("b ", day(3), last_updated=datetime(2024, 3, 10, 2, 30))]
+    skipped_locally = datetime(2024, 3, 10, 2, 30)
+    first = [snapshot("a'é", current_price=1, name="x"), snapshot("b ", day(3), last_updated=skipped_locally)]
     second = [snapshot("a'é", total_volume=2**63 - 1), snapshot("b", day(3))]
     warehouse.upsert(frame(spark, SNAPSHOTS, first))
     # A retried task stages its rows twice.
