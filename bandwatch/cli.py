@@ -19,6 +19,8 @@ from bandwatch.plans.mail.delivery import deliver, delivery_log
 from bandwatch.session import build_session
 from bandwatch.sinks import stores
 from bandwatch.sinks.mail import smtp_sender
+from bandwatch.sinks.warehouse import DEFAULT_TABLE, Warehouse
+from bandwatch.sources.landing import LAYOUTS
 from bandwatch.sources.transports import ListingOptions, http_getter, live_transport
 from bandwatch.workspace import scratch_scope
 
@@ -34,13 +36,16 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each landed day's largest assets and queue alerts for the stored breaches."""
-    checked = run_daily(spark, DailyRun(**{field.name: getattr(args, field.name) for field in fields(DailyRun)}))
-    checked.groupBy("condition").count().show()
+    options = {field.name: getattr(args, field.name) for field in fields(DailyRun)}
+    if args.table.startswith("jdbc:"):
+        login = {"user": args.db_user, "password": os.environ["DB_PASSWORD"]} if args.db_user else {}
+        options["table"] = Warehouse(spark, args.table, args.db_table, login)
+    run_daily(spark, DailyRun(**options)).groupBy("condition").count().show()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the snapshot table for all assets, or resume a rebuild that was stopped."""
-    table = Backfill(spark, args.responses, args.table, args.quarantine).run(args.days_per_step)
+    table = Backfill(spark, args.responses, args.table, args.quarantine, args.layout).run(args.days_per_step)
     print(f"{table.count()} rows stored")
 
 
@@ -80,12 +85,16 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=int, default=8)
 
     daily = command("daily-run", _daily_run, "--responses", "--rules", "--table", "--outbox", "--quarantine")
-    daily.add_argument("--since", type=date.fromisoformat)
+    daily.add_argument("--layout", choices=LAYOUTS, default="parquet")
+    daily.add_argument("--db-table", default=DEFAULT_TABLE, help="the table's name, if --table is a JDBC URL")
+    daily.add_argument("--db-user", help="the database user, whose password is read from DB_PASSWORD")
+    daily.add_argument("--since", type=date.fromisoformat, help="skip landed days before this one")
     daily.add_argument("--top-n", type=int, default=PAGE_SIZE)
     daily.add_argument("--to-email", default=DEFAULT_RECIPIENT)
     daily.add_argument("--from-email", default=DEFAULT_SENDER)
 
     backfill = command("backfill", _backfill, "--responses", "--table", "--quarantine")
+    backfill.add_argument("--layout", choices=LAYOUTS, default="parquet")
     backfill.add_argument("--days-per-step", type=int, default=30)
 
     mail = command("deliver", _deliver, "--outbox", "--log", "--smtp-host")
@@ -104,8 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(catalog.queries().items()):
-            print(f"{name:30}{query.__doc__}")
+        print("".join(f"{name:30}{query.__doc__}\n" for name, query in sorted(catalog.queries().items())), end="")
         return
     with scratch_scope():
         args.run(SparkSession.getActiveSession() or build_session(), args)

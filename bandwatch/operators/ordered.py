@@ -90,7 +90,9 @@ def scan_groups(
         )
         .where(F.col("_pieces") > 1)
     )
-    within_chunk = chunks.select(
+    # Each chunk goes to the task of its own number; hashing would pile several onto one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within_chunk = chunks.repartitionById(tasks, "_chunk").select(
         *rows.columns,
         F.struct(*keys, "_chunk").alias("_piece"),
         *[

@@ -22,10 +22,10 @@ class Backfill:
     anew, whatever a stopped run left of it.
     """
 
-    def __init__(self, spark: SparkSession, responses_path: str, table_path: str, quarantine_path: str):
-        self.responses = read_responses(spark, responses_path)
-        self.table = stores.snapshots(spark, table_path)
-        self.quarantine = stores.listing_quarantine(spark, quarantine_path)
+    def __init__(self, spark: SparkSession, responses: str, table: str, quarantine: str, layout: str = "parquet"):
+        self.responses = read_responses(spark, responses, layout)
+        self.table = stores.snapshots(spark, table)
+        self.quarantine = stores.listing_quarantine(spark, quarantine)
         self._finished = Folder(spark, f"{self.table.path}/_finished_days")
 
     def pending_days(self) -> list[date]:

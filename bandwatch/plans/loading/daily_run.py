@@ -13,6 +13,7 @@ from bandwatch.operators.listings import ARRIVAL
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
 from bandwatch.plans.ingest.records import loadable_records
 from bandwatch.sinks import stores
+from bandwatch.sinks.warehouse import Warehouse
 from bandwatch.sources.landing import read_responses
 from bandwatch.sources.tables import read_table, table_path
 from bandwatch.sources.threshold_files import read_bands
@@ -23,14 +24,16 @@ from bandwatch.workspace import new_folder, scratch_scope
 class DailyRun:
     """Where the daily job reads and writes.
 
-    ``rules`` is a ``.parquet`` rule table or JSON threshold files. With ``since``, earlier landed days are not read.
+    ``rules`` is a ``.parquet`` rule table or JSON threshold files, and ``table`` a folder or a SQL warehouse.
+    With ``since``, earlier landed days are not read.
     """
 
     responses: str
     rules: str
-    table: str
+    table: str | Warehouse
     outbox: str
     quarantine: str
+    layout: str = "parquet"
     since: date | None = None
     top_n: int = PAGE_SIZE
     to_email: str = alerts.DEFAULT_RECIPIENT
@@ -42,9 +45,9 @@ def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
 
     Every write is keyed, so after a stop anywhere the job can simply be run again. Returns the checked table.
     """
-    table = stores.snapshots(spark, run.table)
+    table = run.table if isinstance(run.table, Warehouse) else stores.snapshots(spark, run.table)
     bands = read_bands(spark, run.rules)
-    responses = read_responses(spark, run.responses)
+    responses = read_responses(spark, run.responses, run.layout)
     if run.since:
         responses = responses.where(F.col("run_date") >= run.since)
     with scratch_scope():

@@ -7,6 +7,8 @@ from bandwatch.sinks.day_table import DayTable
 
 MESSAGE_KEY = ["alert_key", "to_email"]
 
+_RECORD_KEY = ["run_date", "response_id", "pos"]
+
 OUTBOX: Schema = {
     "alert_key": "string",
     "to_email": "string",
@@ -33,7 +35,7 @@ def landing(spark: SparkSession, path: str) -> DayTable:
 
 def listing_records(spark: SparkSession, path: str) -> DayTable:
     """Typed, uncleaned records of landed listings."""
-    return DayTable(spark, path, LISTING_RECORDS, "run_date", ["response_id", "pos"])
+    return DayTable(spark, path, LISTING_RECORDS, "run_date", _RECORD_KEY)
 
 
 def snapshots(spark: SparkSession, path: str) -> DayTable:
@@ -48,7 +50,7 @@ def outbox(spark: SparkSession, path: str) -> DayTable:
 
 def listing_quarantine(spark: SparkSession, path: str) -> DayTable:
     """Failed responses, at ``pos`` 0, and refused listing records."""
-    return DayTable(spark, path, LISTING_QUARANTINE, "run_date", ["response_id", "pos"])
+    return DayTable(spark, path, LISTING_QUARANTINE, "run_date", _RECORD_KEY)
 
 
 def feed_quarantine(spark: SparkSession, path: str) -> DayTable:

@@ -1,15 +1,51 @@
-"""The landing folder: answers of the market API as they came, each with the request that it answers."""
+"""The landing folder: answers of the market API as they came, each with the request that it answers.
 
-from pyspark.sql import DataFrame, SparkSession
+Three layouts are read:
 
+- ``parquet``: rows with the columns of ``RESPONSES``, as ``fetch_listing`` writes them;
+- ``json``: the same rows as JSON lines, the body being one text field;
+- ``bodies``: plain dumps of good answers, at ``run_date=<date>/fetch=<n>/page=<n>/<any name>``.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from bandwatch.operators.listings import CURRENCY, OK
 from bandwatch.schemas import RESPONSES, ddl
 
+LAYOUTS = ("parquet", "json", "bodies")
+
+# Spark moves partition columns to the end once it sees them. A stream that was defined on an empty folder matches
+# columns by position, so the run date must be declared last from the start.
+_STORED = dict(sorted(RESPONSES.items(), key=lambda column: column[0] == "run_date"))
+
+# Dumped bodies arrive by fetch, then page. This many pages fit between the response ids of two fetches.
+_PAGES_PER_FETCH = 10**9
 
-def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """All landed responses. With ``file_format="json"`` they are JSON lines, the body being one text field."""
-    return spark.read.schema(ddl(RESPONSES)).format(file_format).option("mode", "FAILFAST").load(path)
 
+def read_responses(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
+    """All landed responses."""
+    return _load(spark.read, path, layout)
 
-def stream_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+
+def stream_responses(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
     """The same responses as a stream, which picks up files as they land."""
-    return spark.readStream.schema(ddl(RESPONSES)).format(file_format).option("mode", "FAILFAST").load(path)
+    return _load(spark.readStream, path, layout)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
+    if layout != "bodies":
+        return reader.schema(ddl(_STORED)).format(layout).option("mode", "FAILFAST").load(path).select(*RESPONSES)
+    files = reader.schema("value string, run_date date, `fetch` bigint, page int").text(path, wholetext=True)
+    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return files.select(
+        (F.col("fetch") * _PAGES_PER_FETCH + F.col("page")).alias("response_id"),
+        F.col("fetch").alias("fetch_id"),
+        "run_date",
+        F.lit(CURRENCY).alias("vs_currency"),
+        F.col("page").alias("page_no"),
+        F.convert_timezone(None, F.lit("UTC"), written_at).alias("fetched_at"),
+        F.lit(OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )

@@ -1,18 +1,22 @@
 import io
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
+from bandwatch.operators.listings import decode_responses
 from bandwatch.plans.ingest.fetch import fetch_listing, page_requests
 from bandwatch.plans.ingest.records import ingest_listings
 from bandwatch.schemas import RESPONSES
 from bandwatch.sinks import stores
 from bandwatch.sources import transports
-from bandwatch.sources.landing import read_responses
+from bandwatch.sources.landing import read_responses, stream_responses
 from bandwatch.sources.transports import ListingOptions, http_getter, live_transport
+from bandwatch.streaming.runner import drain
 from tests.rows import DAY, frame, listed, response, values
 
 
@@ -96,3 +100,30 @@ def test_responses_may_land_as_json_lines(spark, tmp_path):
     (tmp_path / "landing" / f"run_date={DAY}" / "torn.json").write_text('{"response_id": 3, "bo')
     with pytest.raises(Exception, match="torn.json"):
         read_responses(spark, str(tmp_path / "landing"), "json").select(F.max("response_id")).collect()
+
+
+def test_plain_bodies_take_their_request_from_the_path(spark, tmp_path):
+    for fetch, page in [(10, 1), (9, 2), (9, 10)]:
+        file = tmp_path / f"run_date={DAY}" / f"fetch={fetch}" / f"page={page}" / "body.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps([listed("aaa", market_cap=fetch * 100 + page)], indent=2))
+        os.utime(file, (0, 86400))
+    landed = read_responses(spark, str(tmp_path), "bodies")
+    assert dict(landed.dtypes) == RESPONSES
+    assert set(values(landed, "run_date", "fetched_at")) == {(DAY, datetime(1970, 1, 2))}
+    assert [cap for _, cap in values(decode_responses(landed), "response_id", "market_cap")] == [902, 910, 1001]
+
+
+@pytest.mark.parametrize("layout", ["parquet", "bodies"])
+def test_a_stream_may_be_defined_before_anything_has_landed(spark, tmp_path, layout):
+    folder, seen = tmp_path / "landing", []
+    folder.mkdir()
+    stream = stream_responses(spark, str(folder), layout)
+    if layout == "parquet":
+        stores.landing(spark, folder).append_new(frame(spark, RESPONSES, [response(2, "[]")]))
+    else:
+        (page := folder / f"run_date={DAY}" / "fetch=1" / "page=2").mkdir(parents=True)
+        (page / "body.json").write_text("[]")
+    job = stream.writeStream.foreachBatch(lambda rows, _: seen.extend(values(rows, "run_date", "page_no", "body")))
+    drain(spark, job, str(tmp_path / "checkpoint"))
+    assert seen == [(DAY, 2, "[]")]

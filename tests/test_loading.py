@@ -157,6 +157,13 @@ def test_a_daily_run_creates_its_table_and_can_skip_old_days(spark, daily):
     assert dict(spark.read.parquet(daily.table).dtypes) == SNAPSHOTS
 
 
+def test_a_daily_run_can_keep_its_table_in_a_warehouse(spark, daily):
+    warehouse = Warehouse.in_process(spark)
+    run_daily(spark, replace(daily, table=warehouse))
+    assert values(warehouse.read(), "symbol") == ["big", "mid", "new"]
+    assert values(stores.outbox(spark, daily.outbox).read(), "alert_key") == ["big_2024-04-01_above"]
+
+
 def user_tables(warehouse: Warehouse) -> list[str]:
     tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') user_tables"
     return values(warehouse.spark.read.jdbc(warehouse.url, tables), "tablename")
