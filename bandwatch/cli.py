@@ -22,6 +22,7 @@ from bandwatch.sinks.mail import smtp_sender
 from bandwatch.sinks.warehouse import DEFAULT_TABLE, Warehouse
 from bandwatch.sources.landing import LAYOUTS
 from bandwatch.sources.transports import ListingOptions, http_getter, live_transport
+from bandwatch.streaming.listings import run_incrementally
 from bandwatch.workspace import scratch_scope
 
 
@@ -40,7 +41,10 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.table.startswith("jdbc:"):
         login = {"user": args.db_user, "password": os.environ["DB_PASSWORD"]} if args.db_user else {}
         options["table"] = Warehouse(spark, args.table, args.db_table, login)
-    run_daily(spark, DailyRun(**options)).groupBy("condition").count().show()
+    if args.checkpoint:
+        run_incrementally(spark, DailyRun(**options), args.checkpoint)
+    else:
+        run_daily(spark, DailyRun(**options)).groupBy("condition").count().show()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--db-table", default=DEFAULT_TABLE, help="the table's name, if --table is a JDBC URL")
     daily.add_argument("--db-user", help="the database user, whose password is read from DB_PASSWORD")
     daily.add_argument("--since", type=date.fromisoformat, help="skip landed days before this one")
+    daily.add_argument("--checkpoint", help="read only newly landed responses, and check only their rows")
     daily.add_argument("--top-n", type=int, default=PAGE_SIZE)
     daily.add_argument("--to-email", default=DEFAULT_RECIPIENT)
     daily.add_argument("--from-email", default=DEFAULT_SENDER)

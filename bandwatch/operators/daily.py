@@ -4,6 +4,8 @@ The snapshot table has at most one row per symbol and day, so a symbol's series
 and neither is a table of daily totals.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def days_before_latest(snapshots: DataFrame) -> Column:
     return F.datediff(snapshots.agg(F.max("inserted_at")).scalar(), "inserted_at")
 
 
+def days_in(rows: DataFrame, day: str) -> set[date]:
+    """The distinct values of a date column, with which other tables can be pruned to the same days."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
 def stored_days(snapshots: DataFrame) -> DataFrame:
     """Each ``inserted_at`` that has rows, with the nearest earlier one as ``previous_day``."""
     return snapshots.select("inserted_at").distinct().withColumn("previous_day", F.lag("inserted_at").over(all_days()))

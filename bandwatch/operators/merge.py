@@ -20,7 +20,9 @@ def insert_new(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",
 
 def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Replace the stored rows that ``batch`` has a key for, and add none."""
-    return upsert(stored, batch.join(stored.select(*keys), list(keys), "left_semi"), keys)
+    row = F.struct(*stored.columns)
+    paired = stored.join(batch.select(*keys, row.alias("_new")), list(keys), "left")
+    return paired.select(F.coalesce("_new", row).alias("row")).select("row.*")
 
 
 def upsert(

@@ -67,4 +67,4 @@ def split_large_groups(rows: DataFrame, key: str, spread_by: str, max_rows: int)
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows to all cores ahead of costly per-row work, if they come from too few files to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows

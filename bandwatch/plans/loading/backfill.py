@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators.conform import daily_winners
+from bandwatch.operators.daily import days_in
 from bandwatch.operators.listings import ARRIVAL
 from bandwatch.plans.ingest.records import loadable_records
 from bandwatch.sinks import stores
@@ -30,8 +31,7 @@ class Backfill:
 
     def pending_days(self) -> list[date]:
         finished = self._finished.names()
-        landed = self.responses.select("run_date").distinct().collect()
-        return sorted(row.run_date for row in landed if row.run_date.isoformat() not in finished)
+        return sorted(day for day in days_in(self.responses, "run_date") if day.isoformat() not in finished)
 
     @scratch_scope()
     def publish(self, days: Sequence[date]) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
 from bandwatch.operators.conform import daily_winners, faulty_columns, snapshot_id
+from bandwatch.operators.daily import days_in
 from bandwatch.operators.quotes import distinct_records
 from bandwatch.operators.skew import join_lookup
 from bandwatch.schemas import Schema
@@ -51,9 +52,10 @@ def load_batches(feed: DataFrame, table: DayTable, ledger: DayTable) -> None:
 
     table.recover()
     table.create_if_absent()
+    stored = table.read(days_in(feed, "run_date"))
     touches = committed.select("batch_id", snapshot_id().alias("id")).distinct()
     first_touches = touches.groupBy("id").agg(F.min("batch_id").alias("batch_id"))
-    inserted = merge.new_rows(table.read(), first_touches).groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    inserted = merge.new_rows(stored, first_touches).groupBy("batch_id").agg(F.count("*").alias("inserted"))
     touched = touches.groupBy("batch_id").agg(F.count("*").alias("touched"))
     entries = (
         verdicts.join(touched, "batch_id", "left")

@@ -13,6 +13,7 @@ from bandwatch.operators.listings import ARRIVAL
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
 from bandwatch.plans.ingest.records import loadable_records
 from bandwatch.sinks import stores
+from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.warehouse import Warehouse
 from bandwatch.sources.landing import read_responses
 from bandwatch.sources.tables import read_table, table_path
@@ -39,24 +40,43 @@ class DailyRun:
     to_email: str = alerts.DEFAULT_RECIPIENT
     from_email: str = alerts.DEFAULT_SENDER
 
+    def open_table(self, spark: SparkSession) -> DayTable | Warehouse:
+        return self.table if isinstance(self.table, Warehouse) else stores.snapshots(spark, self.table)
+
+    def pick_largest(self, responses: DataFrame) -> DataFrame:
+        """Each day's largest assets as snapshot rows. Failed responses and invalid records are quarantined."""
+        if self.since:
+            responses = responses.where(F.col("run_date") >= self.since)
+        records = loadable_records(responses, stores.listing_quarantine(responses.sparkSession, self.quarantine))
+        return largest_per_day(daily_winners(records, ARRIVAL), self.top_n)
+
+    def queue_alerts(self, snapshots: DataFrame, bands: DataFrame) -> None:
+        """Add a message to the outbox for each breach that it does not hold yet."""
+        due = alerts.to_messages(alerts.snapshot_breaches(snapshots, bands), self.to_email, self.from_email)
+        stores.outbox(snapshots.sparkSession, self.outbox).append_new(due)
+
+    @classmethod
+    def over(cls, data_dir: str, out: str) -> "DailyRun":
+        """A run that reads the responses and rules of a data folder and writes everything under ``out``."""
+        return cls(
+            responses=table_path(data_dir, "api_responses"),
+            rules=table_path(data_dir, "alert_bands"),
+            table=f"{out}/snapshots",
+            outbox=f"{out}/outbox",
+            quarantine=f"{out}/quarantine",
+        )
+
 
 def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
     """Upsert each landed day's largest assets, then queue an alert for every breach in the table as it is stored.
 
     Every write is keyed, so after a stop anywhere the job can simply be run again. Returns the checked table.
     """
-    table = run.table if isinstance(run.table, Warehouse) else stores.snapshots(spark, run.table)
-    bands = read_bands(spark, run.rules)
-    responses = read_responses(spark, run.responses, run.layout)
-    if run.since:
-        responses = responses.where(F.col("run_date") >= run.since)
+    table, bands = run.open_table(spark), read_bands(spark, run.rules)
     with scratch_scope():
-        records = loadable_records(responses, stores.listing_quarantine(spark, run.quarantine))
-        table.upsert(largest_per_day(daily_winners(records, ARRIVAL), run.top_n))
-
+        table.upsert(run.pick_largest(read_responses(spark, run.responses, run.layout)))
     stored = table.read()
-    breaches = alerts.snapshot_breaches(stored, bands)
-    stores.outbox(spark, run.outbox).append_new(alerts.to_messages(breaches, run.to_email, run.from_email))
+    run.queue_alerts(stored, bands)
     return alerts.check_snapshots(stored, bands).select(
         "id", "symbol", "inserted_at", "current_price", "market_cap", "pct", "condition", messages.subject()
     )
@@ -64,13 +84,6 @@ def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
 
 def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for all landed days on a copy of the history, and show each stored row's alert, if any."""
-    out = new_folder(spark, "daily-run")
-    run = DailyRun(
-        responses=table_path(data_dir, "api_responses"),
-        rules=table_path(data_dir, "alert_bands"),
-        table=f"{out}/snapshots",
-        outbox=f"{out}/outbox",
-        quarantine=f"{out}/quarantine",
-    )
+    run = DailyRun.over(data_dir, new_folder(spark, "daily-run"))
     stores.snapshots(spark, run.table).create_if_absent(read_table(spark, data_dir, "market_history"))
     return run_daily(spark, run)

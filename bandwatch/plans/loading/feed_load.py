@@ -1,9 +1,13 @@
 """Loading the quote feed record by record: what is refused, what would change, and the load itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
 from bandwatch.operators.conform import daily_winners, invalid_records, require_valid, valid_records
+from bandwatch.operators.daily import days_in
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sources.tables import read_table, read_tables
@@ -27,7 +31,19 @@ def load_feed(feed: DataFrame, table: DayTable, quarantine: DayTable, strict: bo
 def preview_load(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What ``load_feed`` would insert, update or leave unchanged. Nothing is written."""
     winners = daily_winners(valid_records(feed), ["seq"])
-    return merge.changes(snapshots, winners).select("id", "seq", "change_kind", "changed_columns")
+    touched = snapshots.where(_on_days_of(feed))
+    return merge.changes(touched, winners).select("id", "seq", "change_kind", "changed_columns")
+
+
+def merge_feed(feed: DataFrame, snapshots: DataFrame, how: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``snapshots`` with the feed merged in by a function of ``operators.merge``. Other days pass without a shuffle."""
+    is_touched = _on_days_of(feed)
+    winners = daily_winners(valid_records(feed), ["seq"]).drop("seq")
+    return snapshots.where(~is_touched).unionByName(how(snapshots.where(is_touched), winners))
+
+
+def _on_days_of(feed: DataFrame) -> Column:
+    return F.col("inserted_at").isin(days_in(feed, "run_date"))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +74,9 @@ def feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after an update-only load, which corrects stored rows from the feed and tracks no new ones."""
-    return merge.update_matched(read_table(spark, data_dir, "market_history"), feed_snapshots(spark, data_dir))
+    return merge_feed(*read_tables(spark, data_dir, "market_feed", "market_history"), how=merge.update_matched)
 
 
 def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after an insert-only load, which adds missing rows from the feed and restates no published one."""
-    return merge.insert_new(read_table(spark, data_dir, "market_history"), feed_snapshots(spark, data_dir))
+    return merge_feed(*read_tables(spark, data_dir, "market_feed", "market_history"), how=merge.insert_new)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
+from bandwatch.operators.daily import days_in
 from bandwatch.schemas import Schema, ddl
 from bandwatch.session import preferring
 from bandwatch.workspace import Folder, ScratchFolder, materialize, scratch_scope
@@ -80,7 +81,7 @@ class DayTable:
         self.create_if_absent()
         if self.days():
             rows = materialize(rows.select(*self.schema))
-            rows = merge.new_rows(self.read(self._days_of(rows)), rows, self.keys)
+            rows = merge.new_rows(self.read(days_in(rows, self.day)), rows, self.keys)
         self._write(rows, "append")
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -101,7 +102,7 @@ class DayTable:
         try:
             batch.select(*self.schema).write.parquet(f"{stage.path}/batch")
             staged = self._staged(stage, "batch")
-            touched = self._days_of(staged)
+            touched = days_in(staged, self.day)
             if merged_days := touched & self.days():
                 updates = staged.where(F.col(self.day).isin(merged_days))
                 merge.upsert(self.read(merged_days), updates, self.keys, version).write.parquet(f"{stage.path}/merged")
@@ -120,7 +121,8 @@ class DayTable:
         for name in sorted(Folder(self.spark, f"{self.path}/{_STAGING}").names()):
             stage = Folder(self.spark, f"{self.path}/{_STAGING}/{name}")
             if stage.has(_READY) and not stage.has(_RECOVERED):
-                self._publish(stage, self._days_of(self._staged(stage, "merged")) if stage.has("merged") else set())
+                merged_days = days_in(self._staged(stage, "merged"), self.day) if stage.has("merged") else set()
+                self._publish(stage, merged_days)
                 stage.mark(_RECOVERED)
 
     def _publish(self, stage: Folder, merged_days: set[date]) -> None:
@@ -132,9 +134,6 @@ class DayTable:
     def _staged(self, stage: Folder, part: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(f"{stage.path}/{part}")
 
-    def _days_of(self, rows: DataFrame) -> set[date]:
-        return {row[0] for row in rows.select(self.day).distinct().collect()}
-
     def _overwrite_days(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 

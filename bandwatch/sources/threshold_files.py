@@ -26,6 +26,9 @@ def read_threshold_files(spark: SparkSession, path: str) -> DataFrame:
     )
     if unusable := documents.where(F.col("rules").isNull()).select("file").head():
         raise UnusableDocumentError(f"{unusable.file} is not a JSON object with a thresholds object")
+    # Spark passes over files of no bytes, which its own writers may leave in a folder.
+    if path.endswith(".json") and documents.isEmpty():
+        raise UnusableDocumentError(f"{path} is empty")
     return latest_per_key(rules_of(documents, "file"), ["symbol"], ["file"]).select(*BANDS)
 
 

@@ -15,7 +15,7 @@ from bandwatch.sinks.stores import MESSAGE_KEY, OUTBOX
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
 from bandwatch.streaming.state import CarriedState, IncrementLog
-from bandwatch.workspace import materialize, new_folder, scratch_scope
+from bandwatch.workspace import new_folder, scratch_scope
 
 # The quote that raised an alert, kept beside its message.
 EVIDENCE: Schema = {"symbol": "string", "condition": "string", "seq": "bigint", "pct": STORED_NUMBER}
@@ -76,16 +76,17 @@ def band_transitions_job(feed: DataFrame, bands: DataFrame, log: IncrementLog, s
     @scratch_scope()
     def track(quotes: DataFrame, increment: int) -> None:
         known = states.before(increment)
-        checked = check_quotes(quotes, bands.join(known, "symbol", "left")).where(F.col("pct").isNotNull())
         is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        new_state = F.coalesce("condition", F.lit("inside")).alias("new_state")
-        fresh = materialize(
-            distinct_records(checked.where(is_new), "symbol", "fetched_at", "pct", "last_state", new_state)
+        fresh = (
+            check_quotes(quotes, bands.join(known, "symbol", "left"))
+            .where(is_new & F.col("pct").isNotNull())
+            .withColumn("new_state", F.coalesce("condition", F.lit("inside")))
         )
-        steps = scan_groups(fresh, ["symbol"], ["seq"], earlier={"state_before": nearest(F.col("new_state"))})
+        records = distinct_records(fresh, "symbol", "fetched_at", "pct", "last_state", "new_state")
+        steps = scan_groups(records, ["symbol"], ["seq"], earlier={"state_before": nearest(F.col("new_state"))})
         steps = steps.withColumn("old_state", F.coalesce("state_before", "last_state", F.lit("inside")))
         log.write(increment, steps.where(F.col("old_state") != F.col("new_state")))
-        reached = fresh.select("symbol", "seq", "new_state").toDF(*_SYMBOL_STATES)
+        reached = steps.select("symbol", "seq", "new_state").toDF(*_SYMBOL_STATES)
         states.save(increment, latest_per_key(known.unionByName(reached), ["symbol"], ["last_seq"]))
 
     return feed.writeStream.foreachBatch(track)

@@ -1,5 +1,7 @@
 """Keeping the snapshot table current as listing responses land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,40 +10,40 @@ from bandwatch.functions import messages
 from bandwatch.operators import alerts
 from bandwatch.operators.conform import daily_winners
 from bandwatch.operators.listings import ARRIVAL
-from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
 from bandwatch.plans.ingest.records import loadable_records
+from bandwatch.plans.loading.daily_run import DailyRun
 from bandwatch.schemas import LISTING_RECORDS, SNAPSHOTS
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
+from bandwatch.sources.landing import read_responses, stream_responses
 from bandwatch.sources.tables import read_table
-from bandwatch.streaming.runner import replay
+from bandwatch.sources.threshold_files import read_bands
+from bandwatch.streaming.runner import drain, replay
 from bandwatch.workspace import materialize, new_folder, scratch_scope
 
 
-def daily_run_job(
-    responses: DataFrame,
-    bands: DataFrame,
-    table: DayTable,
-    outbox: DayTable,
-    quarantine: DayTable,
-    top_n: int = PAGE_SIZE,
-    to_email: str = alerts.DEFAULT_RECIPIENT,
-    from_email: str = alerts.DEFAULT_SENDER,
-) -> DataStreamWriter:
+def daily_run_job(responses: DataFrame, run: DailyRun) -> DataStreamWriter:
     """Store each landed day's largest assets, and queue alerts for just those rows. A day must land as a whole.
 
     An increment that stops between load and alerts is replayed. Both writes are keyed, so nothing is lost or doubled.
     """
+    table, bands = run.open_table(responses.sparkSession), read_bands(responses.sparkSession, run.rules)
 
     @scratch_scope()
     def load_and_alert(landed: DataFrame, _increment: int) -> None:
-        largest = materialize(largest_per_day(daily_winners(loadable_records(landed, quarantine), ARRIVAL), top_n))
+        largest = materialize(run.pick_largest(landed))
         table.upsert(largest)
-        outbox.append_new(alerts.to_messages(alerts.snapshot_breaches(largest, bands), to_email, from_email))
+        run.queue_alerts(largest, bands)
 
     return responses.writeStream.foreachBatch(load_and_alert)
 
 
+@scratch_scope()
+def run_incrementally(spark: SparkSession, run: DailyRun, checkpoint: str) -> None:
+    """Run the daily job on just the responses that have landed since its last run with this ``checkpoint``."""
+    drain(spark, daily_run_job(stream_responses(spark, run.responses, run.layout), run), checkpoint)
+
+
 def versioned_snapshots(spark: SparkSession, path: str) -> DayTable:
     """The snapshot table with each row's place of arrival beside it, which other readers of the table ignore."""
     return DayTable(spark, path, SNAPSHOTS | {name: LISTING_RECORDS[name] for name in ARRIVAL}, "inserted_at", ["id"])
@@ -60,13 +62,10 @@ def listing_upsert_job(responses: DataFrame, table_path: str, quarantine: DayTab
 
 def stream_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job as a stream over the landed responses: each day's ten largest assets and their alerts."""
-    out, bands = new_folder(spark, "daily-stream"), read_table(spark, data_dir, "alert_bands")
-    table, outbox = stores.snapshots(spark, f"{out}/snapshots"), stores.outbox(spark, f"{out}/outbox")
-    quarantine = stores.listing_quarantine(spark, f"{out}/quarantine")
-    responses = read_table(spark, data_dir, "api_responses")
-    by_day = F.unix_date("run_date")
-    replay(responses, by_day, out, lambda stream: daily_run_job(stream, bands, table, outbox, quarantine))
-    return alerts.check_snapshots(table.read(), bands).select(
+    out = new_folder(spark, "daily-stream")
+    run = DailyRun.over(data_dir, out)
+    replay(read_responses(spark, run.responses), F.unix_date("run_date"), out, partial(daily_run_job, run=run))
+    return alerts.check_snapshots(run.open_table(spark).read(), read_bands(spark, run.rules)).select(
         "symbol", F.col("inserted_at").alias("run_date"), "market_cap", "pct", "condition", messages.subject()
     )
 

@@ -123,6 +123,9 @@ def test_an_unusable_threshold_file_is_an_error(spark, tmp_path):
     (tmp_path / "c.json").write_text('{"limits": {}}')
     with pytest.raises(UnusableDocumentError, match="c.json"):
         read_threshold_files(spark, str(tmp_path))
+    (tmp_path / "d.json").touch()
+    with pytest.raises(UnusableDocumentError, match="d.json"):
+        read_threshold_files(spark, str(tmp_path / "d.json"))
 
 
 def test_proposed_bands_can_be_checked_against(spark, outbox, tmp_path):

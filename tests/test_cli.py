@@ -22,9 +22,10 @@ def test_fetch_load_and_deliver_from_the_command_line(spark, tmp_path, monkeypat
     def paths(*options: str) -> list[str]:
         return [f"--{option}={tmp_path / option}" for option in options]
 
-    for _ in range(2):
+    locations = paths("responses", "rules", "table", "outbox", "quarantine")
+    for incremental in (paths("checkpoint"), []):
         cli.main(["fetch", "--url=unused", "--run-date=2024-04-01", f"--landing={tmp_path / 'responses'}"])
-        cli.main(["daily-run", "--to-email=me", *paths("responses", "rules", "table", "outbox", "quarantine")])
+        cli.main(["daily-run", "--to-email=me", *locations, *incremental])
         cli.main(["deliver", "--smtp-host=unused", *paths("outbox", "log")])
     assert sent.read_text() == "me: Alert: aaa above threshold\n"
     assert values(spark.read.parquet(str(tmp_path / "table")), "id") == ["aaa_2024-04-01", "bbb_2024-04-01"]

@@ -132,6 +132,20 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
     assert records_of(spark, expected) == expected
 
 
+def test_very_long_texts_are_read_whole(spark):
+    long_text = '"quoted" \\ \n' * 100_000
+    texts = [json.dumps([{"s": long_text}]), json.dumps([{"s": long_text, "n": "wrong kind"}])]
+    assert list(records_of(spark, texts).values()) == [[(long_text, None, None)]] * 2
+
+
+def test_the_last_of_a_repeated_key_counts_in_a_large_object(spark):
+    text = "{" + ", ".join(f'"k{n % 20_000}": {n}' for n in range(30_000)) + "}"
+    (found,) = evaluate(spark, "string", [text], lambda value: json_values.members(json_values.parse(value))).values()
+    expected = {f"k{n % 20_000}": (f"{n}|", n >= 20_000) for n in range(30_000)}
+    assert len(found) == len(expected)
+    assert {member.key: (member.value, member.repeated) for member in found} == expected
+
+
 JSON_TEXT = st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from('"\\|:1{'), max_size=6)
 JSON_VALUE = st.recursive(
     st.none() | st.booleans() | st.integers(-9, 9) | JSON_TEXT,
