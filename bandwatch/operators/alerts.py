@@ -38,7 +38,7 @@ def snapshot_breaches(snapshots: DataFrame, bands: DataFrame) -> DataFrame:
 def recipient_breaches(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     """Breaches under the rules of many documents, most of which may watch the same symbol."""
     series = snapshots.select("id", "symbol", "inserted_at", CHANGE).where(F.col(CHANGE).isNotNull())
-    return _breaches(join_lookup(rules, series, ["symbol"], spread_by="config_id"))
+    return _breaches(join_lookup(rules, series, ["symbol"]))
 
 
 def _breaches(paired: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def check_quotes(feed: DataFrame, bands: DataFrame, how: str = "inner") -> DataF
 
     Records without a rule stay only with ``how="left"``.
     """
-    joined = join_lookup(feed, bands, ["symbol"], spread_by="seq", how=how)
+    joined = join_lookup(feed, bands, ["symbol"], how=how)
     rounded = joined.withColumn("pct", narrow(F.col(CHANGE), STORED_NUMBER))
     return rounded.withColumn("condition", breach_condition(F.col("pct")))
 

@@ -19,7 +19,7 @@ def sigma_clip(values: DataFrame, key: str, sigmas: float, max_group_rows: int =
 
     A small group is clipped to the end in one task. Larger groups stay spread out and take one aggregation per pass.
     """
-    small, large = split_large_groups(values, key, "value", max_group_rows)
+    small, large = split_large_groups(values, key, max_group_rows)
     fits = _clip_in_task(small, key, sigmas)
     return fits if large is None else fits.unionByName(_clip_by_passes(materialize(large), key, sigmas))
 
@@ -66,6 +66,6 @@ def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
         limits = fits.where(~is_settled).select(key, "total", "low", "high", centre, half_width)
         if limits.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        kept = join_lookup(values, limits, [key], spread_by="value").where(
+        kept = join_lookup(values, limits, [key]).where(
             value.between(F.col("low"), F.col("high")) & (F.abs(value - centre) <= half_width)
         )

@@ -32,13 +32,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's greater neighbours to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = join_lookup(edges, onward, ["root"], spread_by="node", how="left")
+    moved = join_lookup(edges, onward, ["root"], how="left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
-    moved = join_lookup(edges, _least_neighbours(edges), ["node"], spread_by="root")
+    moved = join_lookup(edges, _least_neighbours(edges), ["node"])
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 

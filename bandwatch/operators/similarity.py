@@ -71,7 +71,7 @@ def similar_pairs(
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1))
     tiles = (
-        join_lookup(members, crowded, ["bucket"], spread_by="key", how="left")
+        join_lookup(members, crowded, ["bucket"], how="left")
         .fillna(1, ["slices"])
         .withColumn("slice", F.pmod(F.xxhash64("key"), "slices"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

@@ -1,6 +1,5 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,31 +10,27 @@ from bandwatch.workspace import materialize
 # The most numbers of one group that a task gathers into an array: 2 MB of them.
 MAX_GROUP_ROWS = 250_000
 
-# A key is hot if it fills half of an even shuffle partition. No more than this many keys are salted; any key
-# beyond them holds under a thousandth of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 1000
+# A key is hot if it fills half of an even shuffle partition. This many are set apart at most, which bounds the
+# broadcast; any further key has under a 4,000th of the rows and is joined like the rest.
+MAX_HOT_KEYS = 4000
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to ``lookup``, which has few rows for any one key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, where a key may be hot, to ``lookup``, which has one row per key, or per key and day.
+
+    A side whose estimated size is under the session's threshold is broadcast by Spark. Beyond that, the rows of hot
+    keys stay where they are and only their few lookup rows are broadcast, while the other rows are shuffled. Unlike
+    salting, this also spreads a key whose rows are all copies of each other.
 
-    A side whose estimated size is under the session's broadcast threshold is broadcast by Spark. Beyond that, the rows
-    of each hot key are dealt to several tasks by the hash of ``spread_by``, and its lookup rows are copied to each.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _fits_broadcast(lookup) or (how == "inner" and _fits_broadcast(rows)):
-        return rows.join(lookup, list(keys), how)
-    hot = _hot_key_slices(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    slices_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    slices = F.when(key_hash.isin(list(hot)), slices_by_hash[key_hash]).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    is_small = _fits_broadcast(lookup) or (how == "inner" and _fits_broadcast(rows))
+    if is_small or not (hot_hashes := _hot_key_hashes(rows, keys)):
+        return rows.join(lookup, keys, how)
+    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(hot_hashes)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -43,25 +38,20 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, and into how many slices its rows are cut."""
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    shares = sizes.select("key_hash", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("share"))
-    hot = shares.where(F.col("share") * slices > 1).orderBy(F.desc("share")).limit(MAX_HOT_KEYS)
-    return {key.key_hash: math.ceil(2 * key.share * slices) for key in hot.collect()}
+    hot = sizes.where(F.col("count") * min(2 * partitions, MAX_HOT_KEYS) > sizes.agg(F.sum("count")).scalar())
+    return [key.key_hash for key in hot.collect()]
 
 
-def split_large_groups(rows: DataFrame, key: str, spread_by: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``max_rows`` rows, and those of the larger groups if there are any."""
     large = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
     if large.isEmpty():
         return rows, None
     large = materialize(large)
-    return (
-        join_lookup(rows, large, [key], spread_by, "left_anti"),
-        join_lookup(rows, large, [key], spread_by, "left_semi"),
-    )
+    return join_lookup(rows, large, [key], "left_anti"), join_lookup(rows, large, [key], "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

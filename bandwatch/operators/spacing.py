@@ -16,7 +16,7 @@ def spaced_times(times: DataFrame, key: str, gap: int, max_group_rows: int = MAX
     """
     if gap <= 0:
         raise ValueError("the gap must be positive")
-    small, large = split_large_groups(times, key, "at", max_group_rows)
+    small, large = split_large_groups(times, key, max_group_rows)
     kept = _walk(small, key, gap)
     return kept if large is None else kept.unionByName(_follow_pointers(large, key, gap))
 
@@ -42,6 +42,6 @@ def _follow_pointers(times: DataFrame, key: str, gap: int) -> DataFrame:
         reached = jumps.join(kept, [key, "at"], "left_semi").select(key, F.col("to").alias("at"))
         kept = materialize(kept.unionByName(reached))
         onward = jumps.select(key, at.alias("to"), F.col("to").alias("beyond"))
-        doubled = join_lookup(jumps, onward, [key, "to"], spread_by="at")
+        doubled = join_lookup(jumps, onward, [key, "to"])
         jumps = materialize(doubled.select(key, at, F.col("beyond").alias("to")))
     return kept

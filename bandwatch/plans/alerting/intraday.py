@@ -58,7 +58,7 @@ def throttle_breaches(
     waits = raised.withColumn("period", F.explode(F.array(period, period + wait))).withColumnRenamed("at", "raised_at")
     since_raised = F.col("at") - F.col("raised_at")
     return (
-        join_lookup(moments.withColumn("period", period), waits, ["symbol", "period"], spread_by="at")
+        join_lookup(moments.withColumn("period", period), waits, ["symbol", "period"])
         .where(since_raised.between(0, wait - 1))
         .groupBy("symbol", "raised_at")
         .agg(F.min_by("first", "at").alias("first"), (F.sum("breaches") - 1).alias("held_back"))

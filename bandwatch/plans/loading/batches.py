@@ -48,7 +48,7 @@ def load_batches(feed: DataFrame, table: DayTable, ledger: DayTable) -> None:
         .withColumn("committed", F.col("invalid_records") == 0)
     )
     aborted = verdicts.where(~F.col("committed")).select("batch_id")
-    committed = join_lookup(feed, aborted, ["batch_id"], spread_by="seq", how="left_anti")
+    committed = join_lookup(feed, aborted, ["batch_id"], how="left_anti")
 
     table.recover()
     table.create_if_absent()

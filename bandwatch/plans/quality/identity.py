@@ -60,7 +60,7 @@ def entangled_assets(feed: DataFrame) -> DataFrame:
     labels = materialize(labelled.select("asset_id", "symbol").distinct())
     # Linking a symbol's assets to its first one connects them all, with no more links than there are assets.
     owners = labels.groupBy("symbol").agg(F.min("asset_id").alias("owner"))
-    links = materialize(join_lookup(labels, owners, ["symbol"], spread_by="asset_id").select("asset_id", "owner"))
+    links = materialize(join_lookup(labels, owners, ["symbol"]).select("asset_id", "owner"))
     roots = component_roots(links).withColumnRenamed("node", "asset_id")
 
     members = materialize(
@@ -72,7 +72,7 @@ def entangled_assets(feed: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_assets"), F.sum("owned_symbols").alias("group_symbols")
     )
-    sized = join_lookup(members, groups, ["group_id"], spread_by="asset_id")
+    sized = join_lookup(members, groups, ["group_id"])
     return sized.select("asset_id", "group_id", "group_assets", "group_symbols")
 
 

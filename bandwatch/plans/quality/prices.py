@@ -62,7 +62,7 @@ def find_price_spikes(feed: DataFrame, factor: int = 5, min_peers: int = 3) -> D
     # Few groups span the whole factor or reach zero. Only those can hold a fault, so only they are sorted.
     spans = priced.groupBy(*group).agg(F.min(price).alias("least"), F.max(price).alias("greatest"))
     wide = spans.where((F.col("least") <= 0) | at_least_times(F.col("greatest"), F.col("least"), factor))
-    suspects = materialize(join_lookup(priced, materialize(wide.select(*group)), group, "seq", "left_semi").distinct())
+    suspects = materialize(join_lookup(priced, materialize(wide.select(*group)), group, "left_semi").distinct())
 
     peers = middle_values(suspects.where(price > 0), group, "current_price").select(
         *group,
@@ -75,7 +75,7 @@ def find_price_spikes(feed: DataFrame, factor: int = 5, min_peers: int = 3) -> D
         .when(at_least_times(median, price, factor), "too_low")
     )
     return (
-        join_lookup(suspects, peers, group, spread_by="seq", how="left")
+        join_lookup(suspects, peers, group, how="left")
         .select("seq", *group, price, F.zeroifnull("peer_prices").alias("peer_prices"), median, fault.alias("fault"))
         .where(F.col("fault").isNotNull())
     )

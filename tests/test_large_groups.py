@@ -73,16 +73,18 @@ def test_a_long_top_list_equals_a_short_one_extended(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+def test_a_split_join_equals_a_plain_one(spark, how):
     rows = frame(spark, NUMBERED, skewed_rows() + [(None, n, 0) for n in range(1000, 1200)])
     lookup = frame(spark, {"key": "string", "label": "int"}, [("hot", 1), ("hot", 2), ("a", 3), ("q", 4), (None, 5)])
     plain = rows.join(lookup, "key", how)
-    assert values(join_lookup(rows, lookup, ["key"], "n", how), *plain.columns) == values(plain, *plain.columns)
+    assert values(join_lookup(rows, lookup, ["key"], how), *plain.columns) == values(plain, *plain.columns)
 
 
-def test_a_salted_join_spreads_the_hot_key(spark):
-    rows = spark.range(8000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
-    joined = join_lookup(rows, spark.range(8000).toDF("key"), ["key"], "id")
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "copies"])
+def test_a_split_join_spreads_the_hot_key(spark, columns):
+    half_hot = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(8000, numPartitions=8).withColumn("key", half_hot).select(*columns)
+    joined = join_lookup(rows, spark.range(8000).toDF("key"), ["key"])
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 2000
 
 

@@ -29,7 +29,7 @@ def test_the_band_check_reads_only_what_it_needs_and_shuffles_nothing(plan_of):
     assert "hashpartitioning" not in plan
 
 
-def test_rules_too_large_to_broadcast_are_joined_with_salt(plan_of, as_if_large):
+def test_of_rules_too_large_to_broadcast_only_those_of_hot_symbols_are(plan_of, as_if_large):
     plan = plan_of("overwritten_breaches")
-    assert "Broadcast" not in plan
-    assert re.search(r"hashpartitioning\(symbol#\d+, _salt", plan)
+    assert sorted(re.findall(r"^\(\d+\) (\w+Join)", plan, re.MULTILINE)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert re.search(r"Condition : .*xxhash64\(symbol.*\n\n\(\d+\) BroadcastExchange", plan)
