@@ -18,6 +18,8 @@ from bandwatch.schemas import Schema, ddl
 _TAG = "|"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(?<!\\)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+# A number such as 1e9999999 fits no column, and finding that out by converting it would stall the task.
+_HUGE_EXPONENT = r"[eE][+-]?0*+\d{4}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -44,10 +46,6 @@ def parse_records(text: Column, schema: Schema) -> Column:
     Tagging costs twice as much as parsing. It is skipped for the usual text, in which no field is of the wrong kind
     and ``from_json`` meets no error, so that there is nothing for it to forgive.
     """
-    texts = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type == "string")
-    numbers = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type != "string")
-    has_wrong_kind = text.rlike(rf'"(?:(?:{texts})"\s*+:\s*+[^"n]|(?:{numbers})"\s*+:\s*+"|_pair"|_end")')
-    may_hide_a_name = text.contains(r"\u00") & text.rlike(r"\\u00[2-7]")
 
     def if_clean(parsed: Column) -> Column:
         is_whole = parsed["corrupt"].isNull() & F.get(F.get(parsed["_pair"], 1), 0)["_end"]
@@ -60,7 +58,18 @@ def parse_records(text: Column, schema: Schema) -> Column:
     wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(',[{"_end":true}]]}'))
     direct = F.from_json(wrapped, f"_pair array<array<struct<{ddl(schema)}, _end boolean>>>, corrupt string", _STRICT)
     careful = F.transform(parse_array(text), lambda element: let(fields(element, schema), typed))
-    return F.coalesce(F.when(~has_wrong_kind & ~may_hide_a_name, let(direct, if_clean)), careful)
+    return F.coalesce(F.when(~_needs_tags(text, schema), let(direct, if_clean)), careful)
+
+
+def _needs_tags(text: Column, schema: Schema) -> Column:
+    """Whether a direct parse might go wrong. A false alarm only costs time."""
+    texts = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type == "string")
+    numbers = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type != "string")
+    text_of_another_kind = rf'(?:{texts})"\s*+:\s*+[^"n]'
+    quoted_or_huge_number = rf'(?:{numbers})"\s*+:\s*+(?:"|[-.\d]++{_HUGE_EXPONENT})'
+    wrapper_name = '_(?:pair|end)"'
+    may_hide_a_name = text.contains(r"\u00") & text.rlike(r"\\u00[2-7]")
+    return text.rlike(f'"(?:{text_of_another_kind}|{quoted_or_huge_number}|{wrapper_name})') | may_hide_a_name
 
 
 def fields(value: Column, names: Iterable[str]) -> Column:
@@ -107,7 +116,7 @@ def scalar(value: Column, sql_type: str) -> Column:
     """A JSON string as ``string``, or a JSON number as a numeric type; null if it is anything else or does not fit."""
     if sql_type == "string":
         return F.substr(_if_starts(value, _TAG), F.lit(2))
-    is_number = value.endswith(_TAG) & ~value.startswith(_TAG)
+    is_number = value.endswith(_TAG) & ~value.startswith(_TAG) & ~value.rlike(_HUGE_EXPONENT)
     return F.when(is_number, F.substring_index(value, _TAG, 1).try_cast(sql_type))
 
 

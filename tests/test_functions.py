@@ -127,6 +127,7 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
         '[{"\\u006e": "1.5", "\\u0073": 5}]': [(None, None, None)],
         '[{"s": "x", "n": 1e30, "i": 3000000000}]': [("x", None, None)],
         '[{"s": "x", "i": 2.5}, "{\\"i\\": 1}", null]': [("x", None, None), (None,) * 3, (None,) * 3],
+        '[{"s": "x", "n": 1e99999999}, {"n": -2.5E-99999999}]': [("x", None, None), (None,) * 3],
         " [ ] ": [],
     }
     assert records_of(spark, expected) == expected
@@ -168,3 +169,26 @@ def test_records_agree_with_a_json_parser(spark, arrays, escaped):
         for array in arrays
     }
     assert records_of(spark, expected) == expected
+
+
+def test_damaged_json_is_accepted_exactly_when_a_json_parser_accepts_it(spark):
+    random = Random(11)
+    intact = '[{"s": "a\\"b\\u00e9", "n": -1.50e2, "x": {"y": [1, true, null]}, "i": 10}, {"s": null}]'
+
+    def damage(text: str) -> str:
+        place = random.randrange(len(text))
+        return text[:place] + random.choice(["", *'"\\{}[],:0-.e| \n']) + text[place + random.randrange(3) :]
+
+    def parsed(text: str):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    # Deliberately corrupted JSON, made up for this test.
+    texts = {damage(intact) for _ in range(2000)} | {damage(damage(intact)) for _ in range(2000)}
+    expected = {text: parsed(text) for text in texts}
+    lengths = {text: rows and len(rows) for text, rows in records_of(spark, expected).items()}
+    assert lengths == {text: len(value) if isinstance(value, list) else None for text, value in expected.items()}
+    is_whole = evaluate(spark, "string", expected, lambda text: json_values.parse(text).isNotNull())
+    assert is_whole == {text: value is not None for text, value in expected.items()}
