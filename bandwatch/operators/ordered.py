@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bandwatch.workspace import materialize
 
+# Each partition's monotonically increasing ids start at a multiple of this.
+_PLACES_PER_CHUNK = 2**33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -76,19 +79,20 @@ def scan_groups(
             return F.max_by(running.value, F.when(running.value.isNotNull(), F.col("_place") * direction))
         return running.aggregate(running.value)
 
-    # Only a chunk's first and last group reach into other chunks, so this has at most two rows per partition.
+    # A group that was cut has the first row of some chunk. So only those groups need totals: at most two per chunk.
+    group = F.struct(*keys)
+    leading = chunks.where(F.col("_place") % _PLACES_PER_CHUNK == 0).select(group.alias("_leading"))
     carried = (
-        chunks.groupBy(*keys, "_chunk")
+        chunks.join(F.broadcast(leading), group == F.col("_leading"), "left_semi")
+        .groupBy(*keys, "_chunk")
         .agg(*[of_whole_chunk(running, direction).alias(name) for name, running, direction in measures])
         .select(
             F.struct(*keys, "_chunk").alias("_piece"),
-            F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
             *[
                 running.aggregate(F.col(name)).over(before(keys, "_chunk", direction)).alias(f"_far_{name}")
                 for name, running, direction in measures
             ],
         )
-        .where(F.col("_pieces") > 1)
     )
     # Each chunk goes to the task of its own number; hashing would pile several onto one.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
