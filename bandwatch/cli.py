@@ -3,7 +3,7 @@
 import argparse
 import os
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
@@ -58,7 +58,8 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     login = (args.smtp_user, os.environ["SMTP_PASSWORD"]) if args.smtp_user else None
     sender = smtp_sender(args.smtp_host, args.smtp_port, login)
     outbox, log = stores.outbox(spark, args.outbox), delivery_log(spark, args.log)
-    deliver(outbox, log, sender, resend=args.resend, connections=args.connections).groupBy("status").count().show()
+    statuses = deliver(outbox, log, sender, since=args.since, resend=args.resend, connections=args.connections)
+    statuses.groupBy("status").count().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what they return.")
 
-    def command(name: str, run, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in required:
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     mail = command("deliver", _deliver, "--outbox", "--log", "--smtp-host")
     mail.add_argument("--smtp-port", type=int, default=587)
     mail.add_argument("--smtp-user")
+    mail.add_argument("--since", type=date.fromisoformat, help="skip the alerts of earlier days")
     mail.add_argument("--resend", action="store_true", help="also send what has been accepted before")
     mail.add_argument("--connections", type=int, default=8)
 

@@ -14,17 +14,19 @@ from bandwatch.workspace import materialize
 FIT: Schema = {"kept": "bigint", "dropped": "bigint", "rounds": "int", "centre": "double", "half_width": "double"}
 
 
-def sigma_clip(values: DataFrame, key: str, sigmas: float, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Per ``key``, the fit of the double column ``value`` once no value is more than ``sigmas`` deviations out.
+def sigma_clip(
+    values: DataFrame, key: str, sigmas: float, max_group_rows: int = MAX_GROUP_ROWS, min_values: int = 1
+) -> DataFrame:
+    """Per ``key`` with ``min_values``, the fit of the double ``value`` once none is over ``sigmas`` deviations out.
 
     A small group is clipped to the end in one task. Larger groups stay spread out and take one aggregation per pass.
     """
-    small, large = split_large_groups(values, key, max_group_rows)
-    fits = _clip_in_task(small, key, sigmas)
+    small, large = split_large_groups(values, key, max(max_group_rows, min_values - 1))
+    fits = _clip_in_task(small, key, sigmas, min_values)
     return fits if large is None else fits.unionByName(_clip_by_passes(materialize(large), key, sigmas))
 
 
-def _clip_in_task(values: DataFrame, key: str, sigmas: float) -> DataFrame:
+def _clip_in_task(values: DataFrame, key: str, sigmas: float, min_values: int) -> DataFrame:
     def clip(group: np.ndarray) -> tuple:
         kept, passes = np.sort(group), 0
         while kept[0] != kept[-1]:
@@ -39,7 +41,7 @@ def _clip_in_task(values: DataFrame, key: str, sigmas: float) -> DataFrame:
     def clip_groups(groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([clip(group) for group in groups], columns=list(FIT))
 
-    groups = values.groupBy(key).agg(F.collect_list("value").alias("values"))
+    groups = values.groupBy(key).agg(F.collect_list("value").alias("values")).where(F.size("values") >= min_values)
     return groups.select(key, clip_groups("values").alias("fit")).select(key, "fit.*")
 
 

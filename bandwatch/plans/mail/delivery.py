@@ -1,7 +1,7 @@
 """Sending what the outbox holds, and recording what happened to each message."""
 
 import calendar
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +37,17 @@ def deliver(
     log: DayTable,
     sender: Sender,
     past_attempts: DataFrame | None = None,
+    since: date | None = None,
     resend: bool = False,
     connections: int | None = None,
 ) -> DataFrame:
     """Send every outbox message that neither ``log`` nor ``past_attempts`` shows as accepted, or all if ``resend``.
 
-    Returns each message with its ``status``: ``sent`` or ``failed`` in this run, or else ``already_sent``.
+    With ``since``, the alerts of earlier days are neither read nor sent. Returns each message with its ``status``:
+    ``sent`` or ``failed`` in this run, or else ``already_sent``.
     """
     log.create_if_absent()
-    messages = outbox.read()
+    messages = outbox.read([day for day in outbox.days() if day >= since] if since else None)
     accepted = log.read().where(is_accepted()).select(*MESSAGE_KEY)
     if past_attempts is not None:
         accepted = accepted.unionByName(past_attempts.where(is_accepted()).select(*MESSAGE_KEY))

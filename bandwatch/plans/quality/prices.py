@@ -35,13 +35,15 @@ def check_reported_changes(feed: DataFrame, slack: timedelta = timedelta(hours=1
         F.col(CHANGE).cast("double").alias("reported_pct"),
     )
     based = as_of(quotes, "asset_id", "quoted_at", "seq", DAY, tolerance=slack, columns=["seq", "price"], name="base")
+    # Rounded just enough that floating-point noise cannot push a gap of exactly ``max_gap`` over it.
+    gap = F.round(F.abs(F.col("computed_pct") - F.col("reported_pct")), 11)
     return based.select(
         "seq",
         "asset_id",
         F.col("base.seq").alias("base_seq"),
         (100 * (price - base_price) / base_price).alias("computed_pct"),
         "reported_pct",
-    ).withColumn("mismatch", F.round(F.abs(F.col("computed_pct") - F.col("reported_pct")), 11) > max_gap)
+    ).withColumn("mismatch", gap > max_gap)
 
 
 def check_reported_ranges(feed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rule tables, audits and change logs from threshold documents, and the way back from a table to documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def flatten_rules(configs: DataFrame) -> DataFrame:
 def audit_documents(configs: DataFrame) -> DataFrame:
     """One row per document, finding and symbol. Each document is checked on its own, so nothing is grouped."""
 
-    def symbols_where(is_faulty) -> Column:
+    def symbols_where(is_faulty: Callable[[Column], Column]) -> Column:
         return F.filter("rules", is_faulty)["symbol"]
 
     symbols_by_finding = {

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import breach_condition
@@ -39,7 +39,7 @@ def backtest_widths(snapshots: DataFrame, half_widths: Sequence[Decimal] = HALF_
     largest_moves = snapshots.groupBy("symbol").agg(F.max(F.abs(change)).alias("move"))
     symbols = largest_moves.agg(F.array(*[F.count_if(F.col("move") > width) for _, width in widths])).scalar()
 
-    def outcome(i: int, width: Decimal):
+    def outcome(i: int, width: Decimal) -> Column:
         alerts = F.col(f"below_{i}") + F.col(f"above_{i}")
         return F.struct(
             F.lit(i).alias("index"),
@@ -129,8 +129,7 @@ def fit_clipped_bands(feed: DataFrame, sigmas: float = 3.0, max_group_rows: int
     """Each symbol's normal range of unrounded changes, after outliers have been clipped away."""
     changes = feed.dropna(subset=["symbol", CHANGE])
     records = distinct_records(changes, "symbol", F.col(CHANGE).cast("double").alias("value"))
-    fits = sigma_clip(materialize(records.drop("seq")), "symbol", sigmas, max_group_rows)
-    return materialize(fits).where(F.col("kept") + F.col("dropped") >= MIN_OBSERVATIONS)
+    return sigma_clip(materialize(records.drop("seq")), "symbol", sigmas, max_group_rows, MIN_OBSERVATIONS)
 
 
 def band_width_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,8 @@ def test_delivery_carries_on_past_failures_and_retries_only_them(spark, outbox,
     assert [status for status, _ in outcomes] == ["sent", "sent", "already_sent", "already_sent"]
     assert seen == ["busy", "down"]
     assert run({})[1] == []
-    assert run(dict.fromkeys(symbols, 202), resend=True)[1] == sorted(symbols)
+    assert run(dict.fromkeys(symbols, 202), resend=True, since=DAY)[1] == sorted(symbols)
+    assert run({}, resend=True, since=day(1)) == ([], [])
 
 
 def test_the_smtp_sender_logs_in_only_over_tls(monkeypatch):
