@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators.skew import MAX_GROUP_ROWS, join_lookup, split_large_groups
 from bandwatch.schemas import Schema, ddl
-from bandwatch.workspace import materialize
+from bandwatch.workspace import keeps_only_its_result, materialize
 
 FIT: Schema = {"kept": "bigint", "dropped": "bigint", "rounds": "int", "centre": "double", "half_width": "double"}
 
@@ -23,7 +23,7 @@ def sigma_clip(
     """
     small, large = split_large_groups(values, key, max(max_group_rows, min_values - 1))
     fits = _clip_in_task(small, key, sigmas, min_values)
-    return fits if large is None else fits.unionByName(_clip_by_passes(materialize(large), key, sigmas))
+    return fits if large is None else fits.unionByName(_clip_by_passes(large, key, sigmas))
 
 
 def _clip_in_task(values: DataFrame, key: str, sigmas: float, min_values: int) -> DataFrame:
@@ -45,12 +45,14 @@ def _clip_in_task(values: DataFrame, key: str, sigmas: float, min_values: int) -
     return groups.select(key, clip_groups("values").alias("fit")).select(key, "fit.*")
 
 
+@keeps_only_its_result
 def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
     """What is kept is always one interval, so a pass needs only each group's ``low`` and ``high`` ends."""
     value, centre, half_width = F.col("value"), F.col("centre"), F.col("half_width")
     is_constant = F.min(value) == F.max(value)
     is_settled = (centre - F.col("low") <= half_width) & (F.col("high") - centre <= half_width)
 
+    values = materialize(values)
     kept, settled = values.withColumn("total", F.lit(None).cast("bigint")), []
     while True:
         fits = materialize(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.operators.skew import join_lookup
-from bandwatch.workspace import materialize
+from bandwatch.workspace import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def component_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes, each ``node`` with the least node of its component as ``root``.
 

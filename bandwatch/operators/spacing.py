@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators.ordered import lowest, scan_groups
 from bandwatch.operators.skew import MAX_GROUP_ROWS, join_lookup, split_large_groups
-from bandwatch.workspace import materialize
+from bandwatch.workspace import keeps_only_its_result, materialize
 
 
 def spaced_times(times: DataFrame, key: str, gap: int, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -29,6 +29,7 @@ def _walk(times: DataFrame, key: str, gap: int) -> DataFrame:
     return times.groupBy(key).agg(kept.alias("kept")).select(key, F.explode_outer("kept").alias("at"))
 
 
+@keeps_only_its_result
 def _follow_pointers(times: DataFrame, key: str, gap: int) -> DataFrame:
     """Point each time at the one that would be kept after it, then double the pointers' reach until the chain ends."""
     at, is_due_mark = F.col("at"), F.col("is_due_mark")

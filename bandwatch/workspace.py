@@ -3,9 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,9 +90,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table, unlike a checkpoint, tells the optimizer its true size and lets readers skip columns.
     """
+    return _materialize_in(_scope.get(), rows)
+
+
+def _materialize_in(scope: list[ScratchFolder] | None, rows: DataFrame) -> DataFrame:
     folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if scope is not None:
+        scope.append(folder)
     return write_table(rows, folder.path)
 
 
@@ -106,3 +111,15 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def keeps_only_its_result(iterate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative function materialize what it returns, and remove the tables of the steps that led there."""
+
+    @wraps(iterate)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            return _materialize_in(outer, iterate(*args, **kwargs))
+
+    return run

@@ -6,7 +6,7 @@ import pytest
 from bandwatch.plans.market.series import publish_latest
 from bandwatch.schemas import SNAPSHOTS
 from bandwatch.session import preferring
-from bandwatch.workspace import materialize, scratch_scope, shared_folder
+from bandwatch.workspace import keeps_only_its_result, materialize, scratch_scope, shared_folder
 from tests.rows import frame, snapshot, values
 
 
@@ -22,6 +22,21 @@ def test_scratch_tables_last_as_long_as_their_scope(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_an_iteration_leaves_only_its_result_behind(spark):
+    @keeps_only_its_result
+    def double_thrice(rows):
+        for _ in range(3):
+            rows = materialize(rows.union(rows))
+        return rows
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        assert double_thrice(spark.range(1)).count() == 8
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_published_table_replaces_its_earlier_version_but_no_other_folder(spark, tmp_path):
     path = str(tmp_path / "latest")
     publish_latest(frame(spark, SNAPSHOTS, [snapshot("old")]), path)
