@@ -35,7 +35,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -55,6 +59,8 @@ def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFr
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows to all cores ahead of costly per-row work, if they come from too few files to keep the cores busy."""
+    """Deal rows to all cores ahead of costly per-row work, if their files are too few and small to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    leaves_cores_idle = 0 < len(rows._jdf.inputFiles()) < cores and _estimated_bytes(rows) < cores * split_bytes
+    return rows.repartition(cores) if leaves_cores_idle else rows
