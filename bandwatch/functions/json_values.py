@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from bandwatch.functions.binding import let
 from bandwatch.schemas import Schema, ddl
 
+# The field of a parsed record that maps each number too large for its type to the nearest double.
+OVERFLOWS = "_overflows"
+
 _TAG = "|"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(?<!\\)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
-# A number such as 1e9999999 fits no column, and finding that out by converting it would stall the task.
+# Converting a number such as 1e9999999 as it stands would stall the task, so it is first rewritten.
 _HUGE_EXPONENT = r"[eE][+-]?0*+\d{4}"
+# No decimal has this many digits on either side of its point.
+_ENOUGH_DIGITS = 40
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -41,7 +46,7 @@ def _whole_value(text: Column, sql_type: str, end_text: str, end: Column) -> Col
 
 
 def parse_records(text: Column, schema: Schema) -> Column:
-    """As ``parse_array``, with each element as a struct of the typed fields in ``schema``.
+    """As ``parse_array``, with each element as a struct of the typed fields in ``schema``, and their ``OVERFLOWS``.
 
     Tagging costs twice as much as parsing. It is skipped for the usual text, in which no field is of the wrong kind
     and ``from_json`` meets no error, so that there is nothing for it to forgive.
@@ -52,11 +57,18 @@ def parse_records(text: Column, schema: Schema) -> Column:
         return F.when(is_whole, F.get(parsed["_pair"], 0))
 
     def typed(record: Column) -> Column:
+        def with_overflows(values: Column) -> Column:
+            numbers = [name for name, sql_type in schema.items() if sql_type != "string"]
+            sizes = [F.when(values[name].isNull(), _if_too_large(record[name], schema[name])) for name in numbers]
+            by_name = F.map_from_arrays(F.lit(numbers), F.array(*sizes)).cast("map<string,double>")
+            return values.withField(OVERFLOWS, F.map_filter(by_name, lambda _, size: size.isNotNull()))
+
         converted = [scalar(record[name], sql_type).alias(name) for name, sql_type in schema.items()]
-        return F.struct(*converted, F.lit(False).alias("_end"))
+        return let(F.struct(*converted, F.lit(False).alias("_end")), with_overflows)
 
+    record_type = f"struct<{ddl(schema)}, _end boolean, {OVERFLOWS} map<string,double>>"
     wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(',[{"_end":true}]]}'))
-    direct = F.from_json(wrapped, f"_pair array<array<struct<{ddl(schema)}, _end boolean>>>, corrupt string", _STRICT)
+    direct = F.from_json(wrapped, f"_pair array<array<{record_type}>>, corrupt string", _STRICT)
     careful = F.transform(parse_array(text), lambda element: let(fields(element, schema), typed))
     return F.coalesce(F.when(~_needs_tags(text, schema), let(direct, if_clean)), careful)
 
@@ -67,7 +79,7 @@ def _needs_tags(text: Column, schema: Schema) -> Column:
     numbers = "|".join(re.escape(name) for name, sql_type in schema.items() if sql_type != "string")
     text_of_another_kind = rf'(?:{texts})"\s*+:\s*+[^"n]'
     quoted_or_huge_number = rf'(?:{numbers})"\s*+:\s*+(?:"|[-.\d]++{_HUGE_EXPONENT})'
-    wrapper_name = '_(?:pair|end)"'
+    wrapper_name = '_(?:pair|end|overflows)"'
     may_hide_a_name = text.contains(r"\u00") & text.rlike(r"\\u00[2-7]")
     return text.rlike(f'"(?:{text_of_another_kind}|{quoted_or_huge_number}|{wrapper_name})') | may_hide_a_name
 
@@ -116,8 +128,35 @@ def scalar(value: Column, sql_type: str) -> Column:
     """A JSON string as ``string``, or a JSON number as a numeric type; null if it is anything else or does not fit."""
     if sql_type == "string":
         return F.substr(_if_starts(value, _TAG), F.lit(2))
-    is_number = value.endswith(_TAG) & ~value.startswith(_TAG) & ~value.rlike(_HUGE_EXPONENT)
-    return F.when(is_number, F.substring_index(value, _TAG, 1).try_cast(sql_type))
+    number = F.when(value.endswith(_TAG) & ~value.startswith(_TAG), F.substring_index(value, _TAG, 1))
+    if sql_type == "double":
+        return number.try_cast("double")
+    return let(number, lambda written: _exact_number(written, sql_type))
+
+
+def _exact_number(written: Column, sql_type: str) -> Column:
+    """A number as a decimal type, or as an integer type if it is whole, by way of ``0.<digits>e<magnitude>``."""
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(written, r"(-?)(\d++)\.?(\d*+)[eE]?(.*)", group)
+
+    def converted(digits: Column) -> Column:
+        magnitude = F.length(digits) - F.length(part(3)) + F.coalesce(part(4).try_cast("double"), F.lit(0))
+        bounded = F.greatest(F.least(magnitude, F.lit(_ENOUGH_DIGITS)), F.lit(-_ENOUGH_DIGITS)).cast("int")
+        mantissa = F.concat(part(1), F.lit("0."), F.substring(digits, 1, _ENOUGH_DIGITS))
+        text = F.concat(mantissa, F.lit("e"), bounded.cast("string"))
+        if sql_type.startswith("decimal"):
+            return F.when(digits == "", "0").otherwise(text).try_cast(sql_type)
+        whole = F.when(digits == "", "0").when(F.length(F.rtrim(digits, F.lit("0"))) <= magnitude, text)
+        return whole.try_cast("decimal(38,0)").try_cast(sql_type)
+
+    return let(F.ltrim(F.concat(part(2), part(3)), F.lit("0")), converted)
+
+
+def _if_too_large(value: Column, sql_type: str) -> Column:
+    """The size of a number that ``scalar`` gave up on, unless it is merely a fraction in an integer's place."""
+    size = scalar(value, "double")
+    return size if sql_type.startswith("decimal") else F.when(F.round(size).try_cast(sql_type).isNull(), size)
 
 
 def _if_starts(value: Column, prefix: str) -> Column:

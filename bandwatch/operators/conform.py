@@ -22,15 +22,19 @@ class InvalidRecordError(ValueError):
 
 
 @cache
-def faulty_columns() -> Column:
+def faulty_columns(overflows: str | None = None) -> Column:
     """The names of a record's faulty columns, in alphabetical order and joined by commas; empty if it is valid.
 
-    Text may be too long, a number too large once rounded, the symbol missing or the time unreadable.
+    Text may be too long, a number too large once rounded, the symbol missing or the time unreadable. For decoded
+    records, ``overflows`` is the map column whose keys are the numbers that were too large even to be decoded.
     """
     faults = {field: F.octet_length(field) > SNAPSHOT_TEXT_BYTES[column] for field, column in _TEXTS.items()}
     faults |= {name: F.col(name).isNotNull() & narrow(F.col(name), SNAPSHOTS[name]).isNull() for name in _NUMBERS}
     faults["symbol"] |= F.col("symbol").isNull()
     faults["last_updated"] = parse_quote_time("last_updated").isNull()
+    if overflows:
+        for name in [*_NUMBERS, "market_cap_rank"]:
+            faults[name] = F.map_contains_key(overflows, name) | faults.get(name, False)
     return F.concat_ws(",", *[F.when(faults[name], name) for name in sorted(faults)])
 
 

@@ -1,5 +1,5 @@
 -- The last valid listing record of each symbol and run date, as a snapshot row.
-WITH records AS {{listing_ingest}},
+WITH records AS (SELECT * FROM {{listing_records}} WHERE NOT overflows),
 winners AS (
   SELECT * FROM {{checked_records}}
   WHERE reasons = ''

@@ -1,5 +1,6 @@
 """Decoding answers of the market API into typed records."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +47,12 @@ def _elements(fields: tuple[str, ...]) -> Column:
     return F.when(F.col("status_code") == OK, json_values.parse_records(F.col("body"), schema))
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and one per failed response, so that a single pass over the JSON serves both.
 
-    A record has the columns of ``LISTING_RECORDS``; a field that is absent or not of its column's type is null.
-    A failed response has ``pos`` 0, its ``error_text`` and its ``body``.
+    A record has the columns of ``LISTING_RECORDS``; a field that is absent or not of its column's type is null. So is a
+    number too large for its column, which is noted in ``json_values.OVERFLOWS``. A failed response has ``pos`` 0, its
+    ``error_text`` and its ``body``. The response's columns in ``keep`` are copied.
     """
     has_failed = F.col("error_text").isNotNull()
     return (
@@ -60,7 +62,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .where(F.col("index").isNotNull() | has_failed)
         .select("*", "record.*", F.coalesce(F.col("index") + 1, F.lit(0)).alias("pos"))
         .withColumnRenamed("id", "asset_id")
-        .select(*LISTING_RECORDS, "status_code", "error_text", "body")
+        .select(*LISTING_RECORDS, json_values.OVERFLOWS, "status_code", "error_text", "body", *keep)
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.functions.json_values import OVERFLOWS
 from bandwatch.operators.conform import faulty_columns
 from bandwatch.operators.listings import accepted, decode_responses, in_currency, rejected
 from bandwatch.sinks import stores
@@ -22,7 +23,7 @@ def ingest_listings(responses: DataFrame, records: DayTable, quarantine: DayTabl
 
 def loadable_records(responses: DataFrame, quarantine: DayTable) -> DataFrame:
     """The valid records of ``responses``. Failed responses and invalid records go to ``quarantine`` with reasons."""
-    reasons = F.coalesce("error_text", F.nullif(faulty_columns(), F.lit("")))
+    reasons = F.coalesce("error_text", F.nullif(faulty_columns(OVERFLOWS), F.lit("")))
     decoded = materialize(decode_responses(in_currency(responses)).withColumn("error_text", reasons))
     quarantine.append_new(rejected(decoded))
     return accepted(decoded)

@@ -118,6 +118,25 @@ def test_numbers_keep_every_digit(spark, neighbour):
     assert [rows[0][1] for rows in records_of(spark, texts).values()] == [Decimal(number) for number in written]
 
 
+@pytest.mark.parametrize("neighbour", ["", ', {"s": 7}'], ids=["usual", "wrong kind"])
+def test_a_number_is_judged_by_its_value_however_it_is_written(spark, neighbour):
+    expected = {
+        **dict.fromkeys(["0e1000", "0e50", "-0.0E+99999999999999999999"], (0, 0, [])),
+        **dict.fromkeys(["1e1", "10.0", "100e-1", "0.0001e+0005", f"1{'0' * 2001}e-2000"], (10, 10, [])),
+        **dict.fromkeys(["1e-999", "1e-1000", "4.9e-19"], (0, None, [])),
+        "-5e-19": (Decimal("-1e-18"), None, []),
+        "2.5": (Decimal("2.5"), None, []),
+        "-2147483648.0": (-(2**31), -(2**31), []),
+        "9.9e19": (Decimal("9.9e19"), None, ["i"]),
+        **dict.fromkeys(["1e20", "-1e30", "1e9999", "1e99999999999999999999"], (None, None, ["i", "n"])),
+    }
+    texts = [f'[{{"n": {number}, "i": {number}}}{neighbour}]' for number in expected]
+    schema = {"n": RAW_NUMBER, "i": "int"}
+    parsed = evaluate(spark, "string", texts, lambda text: json_values.parse_records(text, schema))
+    found = [(rows[0].n, rows[0].i, sorted(rows[0][json_values.OVERFLOWS] or {})) for rows in parsed.values()]
+    assert dict(zip(expected, found)) == expected
+
+
 def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
     expected = {
         '[{"s": 5, "n": 1}]': [(None, 1, None)],
@@ -127,7 +146,7 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
         '[{"\\u006e": "1.5", "\\u0073": 5}]': [(None, None, None)],
         '[{"s": "x", "n": 1e30, "i": 3000000000}]': [("x", None, None)],
         '[{"s": "x", "i": 2.5}, "{\\"i\\": 1}", null]': [("x", None, None), (None,) * 3, (None,) * 3],
-        '[{"s": "x", "n": 1e99999999}, {"n": -2.5E-99999999}]': [("x", None, None), (None,) * 3],
+        '[{"s": "x", "n": 1e99999999}, {"n": -2.5E-99999999}]': [("x", None, None), (None, 0, None)],
         " [ ] ": [],
     }
     assert records_of(spark, expected) == expected
