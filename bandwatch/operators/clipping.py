@@ -4,7 +4,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.operators.skew import MAX_GROUP_ROWS, join_lookup, split_large_groups
@@ -13,6 +13,8 @@ from bandwatch.workspace import keeps_only_its_result, materialize
 
 FIT: Schema = {"kept": "bigint", "dropped": "bigint", "rounds": "int", "centre": "double", "half_width": "double"}
 
+_ROUNDING_GUARD = 1e-12
+
 
 def sigma_clip(
     values: DataFrame, key: str, sigmas: float, max_group_rows: int = MAX_GROUP_ROWS, min_values: int = 1
@@ -21,17 +23,23 @@ def sigma_clip(
 
     A small group is clipped to the end in one task. Larger groups stay spread out and take one aggregation per pass.
     """
-    small, large = split_large_groups(values, key, max(max_group_rows, min_values - 1))
+    small, large = split_large_groups(values, [key], max(max_group_rows, min_values - 1))
     fits = _clip_in_task(small, key, sigmas, min_values)
     return fits if large is None else fits.unionByName(_clip_by_passes(large, key, sigmas))
 
 
+def _is_inside(value: np.ndarray | Column, centre: float | Column, half_width: float | Column) -> np.ndarray | Column:
+    """The one test of what stays. A value on the line does, however the sums behind the fit were rounded."""
+    reach = half_width + _ROUNDING_GUARD * (half_width + (centre * centre) ** 0.5)
+    return (value - centre <= reach) & (centre - value <= reach)
+
+
 def _clip_in_task(values: DataFrame, key: str, sigmas: float, min_values: int) -> DataFrame:
     def clip(group: np.ndarray) -> tuple:
         kept, passes = np.sort(group), 0
         while kept[0] != kept[-1]:
             centre, half_width = kept.mean(), sigmas * kept.std(ddof=1)
-            inside = np.abs(kept - centre) <= half_width
+            inside = _is_inside(kept, centre, half_width)
             if inside.all():
                 return len(kept), len(group) - len(kept), passes, centre, half_width
             kept, passes = kept[inside], passes + 1
@@ -50,7 +58,7 @@ def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
     """What is kept is always one interval, so a pass needs only each group's ``low`` and ``high`` ends."""
     value, centre, half_width = F.col("value"), F.col("centre"), F.col("half_width")
     is_constant = F.min(value) == F.max(value)
-    is_settled = (centre - F.col("low") <= half_width) & (F.col("high") - centre <= half_width)
+    is_settled = _is_inside(F.col("low"), centre, half_width) & _is_inside(F.col("high"), centre, half_width)
 
     values = materialize(values)
     kept, settled = values.withColumn("total", F.lit(None).cast("bigint")), []
@@ -71,5 +79,5 @@ def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
         if limits.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         kept = join_lookup(values, limits, [key]).where(
-            value.between(F.col("low"), F.col("high")) & (F.abs(value - centre) <= half_width)
+            value.between(F.col("low"), F.col("high")) & _is_inside(value, centre, half_width)
         )

@@ -35,10 +35,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -49,18 +49,18 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key.key_hash for key in hot.collect()]
 
 
-def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``max_rows`` rows, and those of the larger groups if there are any."""
-    large = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
     if large.isEmpty():
         return rows, None
     large = materialize(large)
-    return join_lookup(rows, large, [key], "left_anti"), join_lookup(rows, large, [key], "left_semi")
+    return join_lookup(rows, large, keys, "left_anti"), join_lookup(rows, large, keys, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows to all cores ahead of costly per-row work, if their files are too few and small to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    leaves_cores_idle = 0 < len(rows._jdf.inputFiles()) < cores and _estimated_bytes(rows) < cores * split_bytes
+    leaves_cores_idle = 0 < len(rows._jdf.inputFiles()) < cores and estimated_bytes(rows) < cores * split_bytes
     return rows.repartition(cores) if leaves_cores_idle else rows

@@ -16,7 +16,7 @@ def spaced_times(times: DataFrame, key: str, gap: int, max_group_rows: int = MAX
     """
     if gap <= 0:
         raise ValueError("the gap must be positive")
-    small, large = split_large_groups(times, key, max_group_rows)
+    small, large = split_large_groups(times, [key], max_group_rows)
     kept = _walk(small, key, gap)
     return kept if large is None else kept.unionByName(_follow_pointers(large, key, gap))
 

@@ -1,21 +1,26 @@
 """Looking back in a key's time series without a range join.
 
-Each row is placed on the time line twice or three times, as data and as the point from which it looks, and one ordered
-scan answers all of them. The work grows with the rows, not with the rows in a window, and a hot key is split like any
-large group.
+Time is cut into blocks, and each block also gets the rows of the one before that it can look back on. An ordinary block
+is then answered by a window whose frame only grows. In an oversized one, each row is placed on the time line both as
+data and as the point from which it looks, and one ordered scan that is spread over many tasks answers all of them.
+Either way the work grows with the rows, not with the rows in reach of each. Copies of a row count once.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.times import epoch_micros, micros
-from bandwatch.operators.ordered import highest, lowest, nearest, scan_groups, total
+from bandwatch.operators.ordered import Running, highest, lowest, nearest, scan_groups, total
+from bandwatch.operators.skew import MAX_GROUP_ROWS, split_large_groups
 
 # At equal times, roles sort in this order: a row looks after all data of that time has entered or expired.
-_ENTERS, _EXPIRES, _LOOKS = 0, 1, 2
+_IS_DATA, _LOOKS = 0, 1
+
+# An as-of block is this many times as long as a row looks back, so that few rows are needed in two.
+_REACHES_PER_BLOCK = 8
 
 
 def as_of(
@@ -27,58 +32,95 @@ def as_of(
     tolerance: timedelta,
     columns: Sequence[str],
     name: str,
+    max_block_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Pair each row with its key's latest row from ``lag + tolerance`` to ``lag`` earlier, both ends included.
 
     The partner's ``columns`` are added as the struct ``name``; of equal times, the greatest ``tiebreak`` is taken.
     Rows without a partner are left out.
     """
-    role, at = F.col("_role"), F.col("_at")
-    line = rows.withColumn("_role", F.explode(F.lit([_ENTERS, _LOOKS])))
-    line = line.withColumn("_at", F.when(role == _LOOKS, F.col(time) - lag).otherwise(F.col(time)))
-    partner = F.when(role == _ENTERS, F.struct(at, F.struct(*columns).alias("row")))
-    scanned = scan_groups(line, [key], ["_at", "_role", tiebreak], earlier={"_partner": nearest(partner)})
-    in_reach = (role == _LOOKS) & (F.col("_partner._at") >= at - tolerance)
-    return scanned.where(in_reach).select(*rows.columns, F.col("_partner.row").alias(name))
+    at, reach = F.col("_at"), micros(lag + tolerance)
+    ordinary, oversized = _in_blocks(rows, key, time, _REACHES_PER_BLOCK * max(reach, 1), reach, max_block_rows)
+    partner = F.struct(at, F.col(tiebreak), F.struct(*columns).alias("row"))
+    old_enough = Window.partitionBy(key, "_block").orderBy(at).rangeBetween(Window.unboundedPreceding, -micros(lag))
+    paired = ordinary.withColumn("_partner", F.max(partner).over(old_enough))
+    if oversized is not None:
+        line = _time_line(oversized, data_at=at, looks_at=at - micros(lag))
+        latest = {"_partner": nearest(F.when(F.col("_role") == _IS_DATA, partner))}
+        paired = paired.unionByName(_looks(scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], latest)))
+    in_reach = F.col("_is_own") & (F.col("_partner._at") >= at - reach)
+    return paired.where(in_reach).select(*rows.columns, F.col("_partner.row").alias(name))
 
 
-def trailing_extremes(rows: DataFrame, key: str, time: str, tiebreak: str, span: timedelta, value: str) -> DataFrame:
+def trailing_extremes(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    tiebreak: str,
+    span: timedelta,
+    value: str,
+    max_block_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
     """Add ``window_records``, ``seen_high`` and ``seen_low`` over the key's rows in ``(time - span, time]``.
 
-    Time is cut into blocks of length ``span``. A row's window holds what entered earlier in its block, and what
-    entered in the block before and expires later in this one.
+    Blocks are one ``span`` long. A row's window holds what entered earlier in its block, and what entered in the block
+    before and expires later in this one.
     """
-    role, at, length = F.col("_role"), F.col("_at"), micros(span)
-    timed = rows.withColumn("_at", epoch_micros(F.col(time)))
-    line = timed.withColumn("_role", F.explode(F.lit([_ENTERS, _EXPIRES, _LOOKS])))
-    line = line.select(
-        key,
-        tiebreak,
-        role,
-        F.when(role == _EXPIRES, at + length).otherwise(at).alias("_at"),
-        F.when(role != _LOOKS, F.col(value)).alias("_value"),
-        F.when(role == _LOOKS, F.struct(*rows.columns)).alias("_row"),
-    ).withColumn("_block", at - F.pmod(at, F.lit(length)))
-
-    def measures(side: str, counted_role: int) -> dict:
-        counts = role == counted_role
-        counted = F.when(counts, F.col("_value"))
+    at, is_own, length = F.col("_at"), F.col("_is_own"), micros(span)
+    ordinary, oversized = _in_blocks(rows, key, time, length, length, max_block_rows)
+
+    def measures(side: str, counts: Column) -> dict[str, Running]:
+        counted = F.when(counts, F.col(value))
         return {
-            f"{side}_rows": total(counts.cast("int")),
-            f"{side}_high": highest(counted),
-            f"{side}_low": lowest(counted),
+            f"_{side}_rows": total(counts.cast("int")),
+            f"_{side}_high": highest(counted),
+            f"_{side}_low": lowest(counted),
         }
 
-    scanned = scan_groups(
-        line,
-        keys=[key, "_block"],
-        order=["_at", "_role", tiebreak],
-        earlier=measures("new", _ENTERS),
-        later=measures("old", _EXPIRES),
+    block = Window.partitionBy(key, "_block")
+    entered = block.orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
+    unexpired = block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, length - 1)
+    seen = ordinary.withColumns(
+        {
+            name: running.aggregate(running.value).over(frame)
+            for side, counts, frame in (("new", is_own, entered), ("old", ~is_own, unexpired))
+            for name, running in measures(side, counts).items()
+        }
     )
-    return scanned.where(role == _LOOKS).select(
-        "_row.*",
-        (F.col("new_rows") + F.col("old_rows")).alias("window_records"),
-        F.greatest("new_high", "old_high").alias("seen_high"),
-        F.least("new_low", "old_low").alias("seen_low"),
+    if oversized is not None:
+        line = _time_line(oversized, data_at=F.when(is_own, at).otherwise(at + length), looks_at=at)
+        is_data = F.col("_role") == _IS_DATA
+        sides = measures("new", is_data & is_own), measures("old", is_data & ~is_own)
+        seen = seen.unionByName(_looks(scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], *sides)))
+    return seen.where(is_own).select(
+        *rows.columns,
+        (F.col("_new_rows") + F.col("_old_rows")).alias("window_records"),
+        F.greatest("_new_high", "_old_high").alias("seen_high"),
+        F.least("_new_low", "_old_low").alias("seen_low"),
     )
+
+
+def _in_blocks(
+    rows: DataFrame, key: str, time: str, length: int, reach: int, max_block_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of ordinary blocks, and of oversized ones if there are any. Lengths are in microseconds."""
+    at = F.col("_at")
+    own, furthest = (point - F.pmod(point, F.lit(length)) for point in (at, at + reach))
+    placed = (
+        rows.withColumn("_at", epoch_micros(F.col(time)))
+        .withColumn("_block", F.explode(F.sequence(own, furthest, F.lit(length))))
+        .withColumn("_is_own", F.col("_block") <= at)
+    )
+    ordinary, oversized = split_large_groups(placed, [key, "_block"], max_block_rows)
+    # Dealt out by block first, ordinary rows lose their copies in the shuffle that the window needs anyway.
+    return ordinary.repartition(key, "_block").distinct(), None if oversized is None else oversized.distinct()
+
+
+def _time_line(blocks: DataFrame, data_at: Column, looks_at: Column) -> DataFrame:
+    roles = F.when(F.col("_is_own"), F.lit([_IS_DATA, _LOOKS])).otherwise(F.lit([_IS_DATA]))
+    line = blocks.withColumn("_role", F.explode(roles))
+    return line.withColumn("_point", F.when(F.col("_role") == _LOOKS, looks_at).otherwise(data_at))
+
+
+def _looks(line: DataFrame) -> DataFrame:
+    return line.where(F.col("_role") == _LOOKS).drop("_role", "_point")

@@ -27,8 +27,8 @@ def check_reported_changes(feed: DataFrame, slack: timedelta = timedelta(hours=1
     ``mismatch`` says that the reported change is more than ``max_gap`` percentage points off.
     """
     price, base_price = F.col("price"), F.col("base.price")
-    quotes = distinct_records(
-        priced_quotes(feed),
+    quotes = priced_quotes(feed).select(
+        "seq",
         "asset_id",
         "quoted_at",
         F.col("current_price").cast("double").alias("price"),
@@ -48,7 +48,7 @@ def check_reported_changes(feed: DataFrame, slack: timedelta = timedelta(hours=1
 
 def check_reported_ranges(feed: DataFrame) -> DataFrame:
     """Each quote's 24-hour high and low as seen in the feed, and whether the reported range fails to cover them."""
-    quotes = distinct_records(priced_quotes(feed), "asset_id", "quoted_at", "current_price", "high_24h", "low_24h")
+    quotes = priced_quotes(feed).select("seq", "asset_id", "quoted_at", "current_price", "high_24h", "low_24h")
     seen = trailing_extremes(quotes, "asset_id", "quoted_at", "seq", span=DAY, value="current_price")
     too_narrow = (F.col("seen_high") > F.col("high_24h")) | (F.col("seen_low") < F.col("low_24h"))
     return seen.select(

@@ -126,6 +126,17 @@ def test_clipping_matches_a_plain_loop(spark, max_group_rows):
         assert fits[key] == pytest.approx((len(kept), len(group) - len(kept), passes, centre, width), rel=1e-9, abs=0)
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 10_000], ids=["all large", "all small"])
+def test_values_exactly_three_deviations_out_are_kept(spark, max_group_rows):
+    # With seventeen values at the centre, one on either side lies exactly on the line.
+    random, rows = Random(1), []
+    for number in range(30):
+        centre, gap = round(random.uniform(-50, 50), 2), round(random.uniform(0.01, 5), 2)
+        rows += [(f"g{number}", value) for value in [centre] * 17 + [centre - gap, centre + gap, centre + 1e4]]
+    fits = sigma_clip(frame(spark, {"key": "string", "value": "double"}, rows), "key", 3.0, max_group_rows)
+    assert values(fits, "kept", "dropped", "rounds") == [(19, 1, 1)] * 30
+
+
 def test_components_join_long_chains_and_hubs(spark):
     random = Random(4)
     chain = random.sample(range(100), 100)
@@ -141,22 +152,25 @@ def timed_rows() -> list[tuple]:
     return [(key, n, v or 0, MIDNIGHT + timedelta(hours=random.randrange(90))) for key, n, v in skewed_rows(200)]
 
 
-def test_as_of_takes_the_latest_row_in_reach(spark, timed_rows):
-    lag, tolerance = timedelta(hours=24), timedelta(hours=1)
-    rows = frame(spark, NUMBERED | {"at": "timestamp_ntz"}, timed_rows)
+@pytest.mark.parametrize(("max_block_rows", "hours"), [(0, 24), (20, 2), (10_000, 2), (10_000, 24)])
+def test_as_of_takes_the_latest_row_in_reach(spark, timed_rows, max_block_rows, hours):
+    lag, tolerance = timedelta(hours=hours), timedelta(hours=1)
+    rows = frame(spark, NUMBERED | {"at": "timestamp_ntz"}, timed_rows + timed_rows[:50])
     partners = {
         n: [(t, m) for k, m, _, t in timed_rows if k == key and at - lag - tolerance <= t <= at - lag]
         for key, n, _, at in timed_rows
     }
-    paired = as_of(rows, "key", "at", "n", lag, tolerance, ["n"], "base").withColumn("base", F.col("base.n"))
+    paired = as_of(rows, "key", "at", "n", lag, tolerance, ["n"], "base", max_block_rows)
+    paired = paired.withColumn("base", F.col("base.n"))
     assert values(paired, "n", "base") == [(n, max(found)[1]) for n, found in partners.items() if found]
 
 
-def test_trailing_windows_are_open_at_the_start_and_hold_all_ties(spark, timed_rows):
+@pytest.mark.parametrize("max_block_rows", [0, 10, 10_000], ids=["all large", "mixed", "all small"])
+def test_trailing_windows_are_open_at_the_start_and_hold_all_ties(spark, timed_rows, max_block_rows):
     span = timedelta(hours=7)
-    rows = frame(spark, NUMBERED | {"at": "timestamp_ntz"}, timed_rows)
+    rows = frame(spark, NUMBERED | {"at": "timestamp_ntz"}, timed_rows + timed_rows[:50])
     windows = {n: [v for k, _, v, t in timed_rows if k == key and at - span < t <= at] for key, n, _, at in timed_rows}
-    seen = trailing_extremes(rows, "key", "at", "n", span, "value")
+    seen = trailing_extremes(rows, "key", "at", "n", span, "value", max_block_rows)
     expected = [(n, len(window), max(window), min(window)) for n, window in windows.items()]
     assert values(seen, "n", "window_records", "seen_high", "seen_low") == expected
 
