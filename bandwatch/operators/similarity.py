@@ -1,11 +1,14 @@
 """Finding vectors with a high cosine, by random-hyperplane hashing (Charikar, 2002).
 
-Vectors that fall on the same side of several hyperplanes share a bucket, and only those are compared. Comparisons are
-matrix products inside a task, which emits just the pairs that pass, so candidates are never shuffled.
+Vectors that fall on the same side of several hyperplanes share a bucket. Only a key and a short signature, the sides of
+some more hyperplanes, travel to each bucket. Pairs whose signatures are too far apart are screened out there, and the
+vectors themselves are joined to just the distinct survivors.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,12 @@ from pyspark.sql import functions as F
 from bandwatch.operators.skew import join_lookup
 from bandwatch.workspace import materialize
 
-_MIN_PLANES = 4
+_MIN_PLANES = 6
+_BUCKET_SIZE = 128
+_SIGNATURE_BITS = 512
+
+# The part of the allowed misses that the screening may cause; the rest is the buckets'.
+_SCREENING_SHARE = 0.1
 
 
 def hashing_plan(vectors: int, min_similarity: float, recall: float, bucket_size: int) -> tuple[int, int]:
@@ -37,37 +45,25 @@ def similar_pairs(
     ``slice_size`` vectors is cut into slices, and each pair of slices goes to its own task, so none of it is skipped.
     """
     vectors = materialize(vectors)
-    planes, tables = hashing_plan(vectors.count(), min_similarity, recall, max(1, slice_size // 2))
-
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            indices, units, _ = _dense(batch["indices"], batch["values"])
-            # Each index seeds its own weights, so all tasks draw the same hyperplanes without sharing them.
-            weights = [np.random.default_rng([seed, int(i) % 2**32]).standard_normal(tables * planes) for i in indices]
-            sides = (units @ np.array(weights) > 0).reshape(-1, tables, planes)
-            buckets = sides @ (1 << np.arange(planes)) + (np.arange(tables) << planes)
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        _, units, present = _dense(tile["indices"].combine_chunks(), tile["values"].combine_chunks())
-        slices = tile["slice"].to_numpy()
-        first, second = tile["first_slice"][0].as_py(), tile["second_slice"][0].as_py()
-        rows, columns = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
-        cosines = units[rows] @ units[columns].T
-        passing = cosines >= min_similarity
-        i, j = np.nonzero(np.triu(passing, 1) if first == second else passing)
-        shared = (present[rows] @ present[columns].T)[i, j] if len(i) else np.empty(0)
-        return pa.table(
-            {
-                "one": tile["key"].take(rows[i]),
-                "other": tile["key"].take(columns[j]),
-                "similarity": np.minimum(cosines[i, j], 1.0),
-                "shared_indices": shared.astype(np.int64),
-            }
-        )
-
-    hashed = materialize(vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>"))
-    members = hashed.select("key", "indices", "values", F.explode("buckets").alias("bucket"))
+    pairs = materialize(candidate_pairs(vectors, min_similarity, recall, slice_size, seed))
+    for side in ("a", "b"):
+        named = vectors.select("key", "indices", "values").toDF(f"key_{side}", f"indices_{side}", f"values_{side}")
+        pairs = join_lookup(pairs, named, [f"key_{side}"])
+    compared = pairs.mapInArrow(_compare, "key_a string, key_b string, similarity double, shared_indices bigint")
+    return compared.where(F.col("similarity") >= min_similarity)
+
+
+def candidate_pairs(vectors: DataFrame, min_similarity: float, recall: float, slice_size: int, seed: int) -> DataFrame:
+    """The distinct pairs ``key_a < key_b`` that share a bucket and have close enough signatures."""
+    screening_misses = _SCREENING_SHARE * (1 - recall)
+    planes, tables = hashing_plan(vectors.count(), min_similarity, recall + screening_misses, _BUCKET_SIZE)
+    differing = math.acos(min_similarity) / math.pi
+    margin = NormalDist().inv_cdf(1 - screening_misses) * math.sqrt(_SIGNATURE_BITS * differing * (1 - differing))
+    max_bits_apart = math.ceil(_SIGNATURE_BITS * differing + margin)
+
+    hashing = partial(_hash, planes, tables, seed)
+    hashed = vectors.mapInArrow(hashing, "key string, signature binary, buckets array<bigint>")
+    members = materialize(hashed).select("key", "signature", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1))
     tiles = (
@@ -78,18 +74,47 @@ def similar_pairs(
         .withColumns({"first_slice": F.least("slice", "partner"), "second_slice": F.greatest("slice", "partner")})
     )
     found = tiles.groupBy("bucket", "first_slice", "second_slice").applyInArrow(
-        compare, "one string, other string, similarity double, shared_indices bigint"
-    )
-    return found.groupBy(F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b")).agg(
-        F.max("similarity").alias("similarity"), F.max("shared_indices").alias("shared_indices")
+        lambda tile: _screen(tile, max_bits_apart), "one string, other string"
     )
+    return found.select(F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b")).distinct()
+
+
+def _hash(planes: int, tables: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        indices, units, _ = _dense(batch["indices"], batch["values"])
+        # Each index seeds its own weights, so all tasks draw the same hyperplanes without sharing them.
+        draws = [np.random.default_rng([seed, int(index) % 2**32]) for index in indices]
+        sides = units @ np.array([draw.standard_normal(_SIGNATURE_BITS + tables * planes) for draw in draws]) > 0
+        signatures = [bits.tobytes() for bits in np.packbits(sides[:, :_SIGNATURE_BITS], axis=1)]
+        by_table = sides[:, _SIGNATURE_BITS:].reshape(-1, tables, planes)
+        buckets = by_table @ (1 << np.arange(planes)) + (np.arange(tables) << planes)
+        yield pa.record_batch({"key": batch["key"], "signature": signatures, "buckets": list(buckets)})
+
+
+def _screen(tile: pa.Table, max_bits_apart: int) -> pa.Table:
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    slices, first, second = tile["slice"].to_numpy(), tile["first_slice"][0].as_py(), tile["second_slice"][0].as_py()
+    rows, columns = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
+    apart = sum(np.bitwise_count(word[rows, None] ^ word[columns]).astype(np.int16) for word in signatures.T)
+    passing = apart <= max_bits_apart
+    i, j = np.nonzero(np.triu(passing, 1) if first == second else passing)
+    return pa.table({"one": tile["key"].take(rows[i]), "other": tile["key"].take(columns[j])})
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        both = [pa.concat_arrays([pairs[f"{part}_a"], pairs[f"{part}_b"]]) for part in ("indices", "values")]
+        _, units, present = _dense(*both)
+        cosines, shared = (np.multiply(*np.split(matrix, 2)).sum(axis=1) for matrix in (units, present))
+        measures = {"similarity": np.minimum(cosines, 1.0), "shared_indices": shared}
+        yield pa.record_batch({"key_a": pairs["key_a"], "key_b": pairs["key_b"], **measures})
 
 
 def _dense(indices: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The indices in use, the vectors over them scaled to length 1, and a 0/1 matrix of the entries that are given."""
+    """The indices in use, the vectors over them scaled to length 1, and a matrix of which entries are given."""
     used, column = np.unique(indices.flatten().to_numpy(), return_inverse=True)
     row = pc.list_parent_indices(indices).to_numpy()
     units = np.zeros((len(indices), len(used)))
-    present = np.zeros(units.shape, np.float32)
-    units[row, column], present[row, column] = values.flatten().to_numpy(), 1
+    present = np.zeros(units.shape, bool)
+    units[row, column], present[row, column] = values.flatten().to_numpy(), True
     return used, units / np.linalg.norm(units, axis=1, keepdims=True), present

@@ -1,11 +1,8 @@
 """Choosing bands from how symbols have moved."""
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,17 +94,13 @@ def check_adaptive_bands(
     outlier cannot blow the band up. That makes it a recurrence, which is run over each symbol's daily series.
     """
 
-    def half_widths(changes: np.ndarray) -> list[float]:
-        sizes = np.abs(changes).tolist()
-        variance, widths = sum(size * size for size in sizes[:warm_up]) / warm_up, []
-        for size in sizes[warm_up:]:
-            widths.append(max(min_half_width, sigmas * math.sqrt(variance)))
-            variance = (1 - weight) * variance + weight * min(size, widths[-1]) ** 2
-        return widths
+    def half_width_at(variance: Column) -> Column:
+        return F.greatest(F.lit(min_half_width), sigmas * F.sqrt(variance))
 
-    @F.pandas_udf("array<double>")
-    def follow_volatility(series: pd.Series) -> pd.Series:
-        return series.map(half_widths)
+    def with_next_variance(variances: Column, change: Column) -> Column:
+        variance = F.element_at(variances, -1)
+        size = F.least(F.abs(change), half_width_at(variance))
+        return F.concat(variances, F.array((1 - weight) * variance + weight * (size * size)))
 
     series = (
         snapshots.where(F.col(CHANGE).isNotNull())
@@ -115,9 +108,13 @@ def check_adaptive_bands(
         .agg(F.sort_array(F.collect_list(F.struct("inserted_at", F.col(CHANGE).alias("pct")))).alias("days"))
         .where(F.size("days") > warm_up)
     )
+    changes = F.col("days.pct").cast("array<double>")
+    squares = F.aggregate(F.slice(changes, 1, warm_up), F.lit(0.0), lambda total, change: total + change * change)
+    all_but_last = F.slice(changes, warm_up + 1, F.size("days") - warm_up - 1)
+    variances = F.aggregate(all_but_last, F.array(squares / warm_up), with_next_variance)
     checked_days = F.arrays_zip(
         F.slice("days", warm_up + 1, F.size("days")).alias("day"),
-        follow_volatility(F.col("days.pct").cast("array<double>")).alias("half_width"),
+        F.transform(variances, half_width_at).alias("half_width"),
     )
     half_width = F.col("half_width")
     condition = F.coalesce(breach_condition(F.col("day.pct"), -half_width, half_width), F.lit("inside"))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from bandwatch import catalog
+from bandwatch.operators.similarity import candidate_pairs
+from tests.rows import frame
 
 
 @pytest.fixture
@@ -33,3 +35,21 @@ def test_of_rules_too_large_to_broadcast_only_those_of_hot_symbols_are(plan_of,
     plan = plan_of("overwritten_breaches")
     assert sorted(re.findall(r"^\(\d+\) (\w+Join)", plan, re.MULTILINE)) == ["BroadcastHashJoin", "SortMergeJoin"]
     assert re.search(r"Condition : .*xxhash64\(symbol.*\n\n\(\d+\) BroadcastExchange", plan)
+
+
+def test_adaptive_bands_need_no_python(plan_of):
+    assert "Python" not in plan_of("adaptive_band_alerts")
+
+
+@pytest.mark.parametrize("name", ["reported_change_check", "trailing_day_range"])
+def test_ordinary_assets_look_back_in_one_shuffle_without_a_stored_copy(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("hashpartitioning") == 1
+    assert "market_feed.parquet" in plan and "scratch" not in plan
+
+
+def test_no_vector_is_shuffled_to_the_hash_tables(spark, capsys):
+    schema = {"key": "string", "indices": "array<int>", "values": "array<double>"}
+    candidate_pairs(frame(spark, schema, [("a", [1], [1.0])]), 0.85, 0.99, slice_size=8, seed=0).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "signature#" in plan and "values#" not in plan
