@@ -73,7 +73,7 @@ def breach_cases(snapshots: DataFrame, bands: DataFrame, held_out_days: int = HE
 def fit_breach_model(cases: DataFrame, model_path: str) -> None:
     """Fit and save a logistic regression. With no history to learn from it gives even odds."""
     training = _training(cases, "breached", prior=[0.0, 1.0], width=2 * len(_LOOK_BACK_STARTS))
-    regression = LogisticRegression(labelCol="breached", family="binomial", regParam=0.001, maxIter=25, tol=0.01)
+    regression = LogisticRegression(labelCol="breached", family="binomial", regParam=0.001, tol=1e-4)
     regression.fit(training).write().save(model_path)
 
 

@@ -1,5 +1,7 @@
 """Sorting symbols into tiers of like size and volatility, so that a few shared bands can serve them all."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from bandwatch.workspace import materialize
 _AXES = ("log_cap", "log_move")
 
 
+class LooseTiersWarning(UserWarning):
+    """No split into tiers was found that is as tight as was asked for."""
+
+
 def symbol_profiles(snapshots: DataFrame, min_days: int = 20) -> DataFrame:
     """The logarithms of each symbol's mean capitalisation and mean size of move. Equal series give equal numbers."""
     days = F.count("*")
@@ -34,7 +40,7 @@ def assign_tiers(profiles: DataFrame, tiers: int = 5, max_unexplained: float = 0
     """Cluster the standardised profiles with k-means and number the clusters from 1 by rising volatility.
 
     K-means can settle on a poor split, so it is started again until at most ``max_unexplained`` of the variance is left
-    within tiers. After ``max_starts`` the best split so far is taken.
+    within tiers. After ``max_starts`` the best split so far is taken, with a ``LooseTiersWarning``.
     """
     profiles = materialize(profiles)
     symbols, means, deviations = profiles.agg(
@@ -57,13 +63,16 @@ def _best_split(points: DataFrame, tiers: int, good_cost: float, max_starts: int
     weighted = points.groupBy("features").agg(F.count("*").alias("weight"))
     fits = []
     for seed in range(max_starts):
-        model = KMeans(k=tiers, weightCol="weight", tol=0.01, seed=seed).fit(weighted)
+        model = KMeans(k=tiers, weightCol="weight", seed=seed).fit(weighted)
         cost = model.summary.trainingCost
         has_unused_tier = cost > 0 and sum(size > 0 for size in model.summary.clusterSizes) < tiers
         fits.append((has_unused_tier, cost, seed, model))
         if cost <= good_cost and not has_unused_tier:
-            break
-    return min(fits)[-1]
+            return model
+    has_unused_tier, cost, _, model = min(fits)
+    shortfall = "leaves a tier unused" if has_unused_tier else f"has a cost of {cost:.4g}, over {good_cost:.4g}"
+    warnings.warn(f"the best of {max_starts} splits {shortfall}", LooseTiersWarning, stacklevel=3)
+    return model
 
 
 def band_tier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

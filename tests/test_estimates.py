@@ -150,6 +150,13 @@ def test_as_many_tiers_are_used_as_there_are_distinct_points(spark, moves, expec
     assert [tier for _, tier in values(tiers.assign_tiers(profiles), "log_move", "tier")] == expected
 
 
+def test_tiers_that_miss_their_bound_say_so(spark):
+    schema = {"symbol": "string", "log_cap": "double", "log_move": "double"}
+    grid = frame(spark, schema, [(f"s{n}", float(n % 6), float(n // 6)) for n in range(36)])
+    with pytest.warns(tiers.LooseTiersWarning, match="best of 2 splits"):
+        assert tiers.assign_tiers(grid, max_unexplained=0.01, max_starts=2).count() == 36
+
+
 def test_planted_glitches_stand_out_among_unseen_quotes(spark, tmp_path):
     random = Random(9)
 
@@ -172,9 +179,19 @@ def test_planted_glitches_stand_out_among_unseen_quotes(spark, tmp_path):
     signals = anomalies.quote_signals(frame(spark, FEED, [*unseen, blank]))
     scores = anomalies.score_quotes(signals, str(tmp_path / "model"))
     flagged = dict(values(scores.where("is_anomaly"), "seq", "reason"))
+    assert flagged.pop(1999).startswith("missing_")
     assert list(flagged) == [2000 + n for n in range(len(glitches))]
     assert list(flagged.values())[4:] == ["range_width", "volume", "supply", "age", "age"]
-    assert scores.where("seq = 1999").head().score == 0
+
+
+def test_a_missing_signal_is_a_glitch_only_where_it_is_rare(spark, tmp_path):
+    usual = [quote(seq, f"s{seq % 5}", total_volume=5) for seq in range(1000)]
+    never_with_volume = [quote(seq, "quiet") for seq in range(1000, 1008)]
+    odd = [quote(2000, "s0", total_volume=5, last_updated="soon"), quote(2001, "s1")]
+    signals = anomalies.quote_signals(frame(spark, FEED, usual + never_with_volume + odd))
+    anomalies.fit_normal_quotes(signals, str(tmp_path / "model"))
+    missing = anomalies.score_quotes(signals, str(tmp_path / "model")).where("is_anomaly AND reason LIKE 'missing%'")
+    assert values(missing, "seq", "reason") == [(2000, "missing_age"), (2001, "missing_volume")]
 
 
 def test_every_sample_quote_is_scored_and_plain_spikes_are_flagged(spark, data_dir):
