@@ -22,10 +22,8 @@ def page_requests(spark: SparkSession, run_date: date, fetch_id: int, pages: int
     )
 
 
-def fetch_listing(
-    requests: DataFrame, transport: Transport, landing_path: str, options: ListingOptions = ListingOptions()
-) -> DataFrame:
-    """Request every page, retry a failure once, land the good answers and return each page's last outcome."""
+def request_pages(requests: DataFrame, transport: Transport, options: ListingOptions = ListingOptions()) -> DataFrame:
+    """Request every page and retry a failure once. Returns all answers, each with its ``records`` or ``error_text``."""
     answers = None
     for attempt in range(1, MAX_ATTEMPTS + 1):
         checked = check_responses(transport(requests.withColumn("attempt", F.lit(attempt)), options))
@@ -33,7 +31,19 @@ def fetch_listing(
         received = materialize(checked.withColumn("records", F.array_size("elements")).drop("elements"))
         answers = received if answers is None else answers.unionByName(received)
         requests = received.where(F.col("error_text").isNotNull()).select(*requests.columns)
+    return answers
+
+
+def recorded_requests(archive: DataFrame) -> DataFrame:
+    """A request for every page that an archive of responses knows."""
+    return in_currency(archive).groupBy(*PAGE_KEY).agg(F.min("run_date").alias("run_date"))
 
+
+def fetch_listing(
+    requests: DataFrame, transport: Transport, landing_path: str, options: ListingOptions = ListingOptions()
+) -> DataFrame:
+    """Request every page, retry a failure once, land the good answers and return each page's last outcome."""
+    answers = request_pages(requests, transport, options)
     stores.landing(requests.sparkSession, landing_path).append_new(answers.where(F.col("error_text").isNull()))
     outcomes = answers.select(
         *PAGE_KEY, F.col("attempt").alias("attempts"), "response_id", "status_code", "records", "error_text"
@@ -44,5 +54,4 @@ def fetch_listing(
 def paged_listing_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every page that the response archive knows, with the archive standing in for the market API."""
     archive = read_table(spark, data_dir, "api_responses")
-    requests = in_currency(archive).groupBy(*PAGE_KEY).agg(F.min("run_date").alias("run_date"))
-    return fetch_listing(requests, recorded_transport(archive), new_folder(spark, "landing"))
+    return fetch_listing(recorded_requests(archive), recorded_transport(archive), new_folder(spark, "landing"))

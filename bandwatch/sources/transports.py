@@ -4,9 +4,11 @@ A transport maps a DataFrame of requests to a DataFrame of answers, so that requ
 Requests have ``fetch_id, page_no, run_date, attempt``. Answers have the columns of a landed response and ``attempt``.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.operators.ranking import top_per_group
+from bandwatch.operators.skew import join_lookup
 
 MAX_ATTEMPTS = 2
+RETRY_DELAY = timedelta(minutes=5)
 PAGE_KEY = ["fetch_id", "page_no"]
 
+_log = logging.getLogger(__name__)
+
 _ANSWER_COLUMNS = "response_id bigint, fetched_at timestamp_ntz, status_code int, body string"
 
 
@@ -63,10 +69,11 @@ def http_getter(url: str, headers: dict[str, str] | None = None, timeout: float
     return get
 
 
-def live_transport(get: PageGetter, connections: int = 8) -> Transport:
+def live_transport(get: PageGetter, connections: int = 8, retry_delay: timedelta = RETRY_DELAY) -> Transport:
     """Call ``get`` once per request, from at most ``connections`` tasks at a time.
 
-    A call that raises counts as unanswered. An answer's ``response_id`` is its arrival time in nanoseconds.
+    A call that raises counts as unanswered. An answer's ``response_id`` is its arrival time in nanoseconds. Retries
+    wait for ``retry_delay``, once for all of them and without holding a task.
     """
 
     def transport(requests: DataFrame, options: ListingOptions) -> DataFrame:
@@ -86,6 +93,8 @@ def live_transport(get: PageGetter, connections: int = 8) -> Transport:
                         .append_column("body", pa.array([body], pa.string()))
                     )
 
+        if retry_delay and not requests.where(F.col("attempt") > 1).isEmpty():
+            _pause(retry_delay)
         answer = f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"
         answers = requests.repartition(connections, *PAGE_KEY).mapInArrow(request_pages, answer)
         return answers.withColumn("vs_currency", F.lit(options.vs_currency))
@@ -93,11 +102,24 @@ def live_transport(get: PageGetter, connections: int = 8) -> Transport:
     return transport
 
 
-def recorded_transport(responses: DataFrame) -> Transport:
-    """Replay an archive: a page's nth request gets its nth recorded answer, and no answer once they run out."""
+def _pause(delay: timedelta) -> None:
+    _log.warning("retrying the failed pages in %s", delay)
+    time.sleep(delay.total_seconds())
+
+
+def recorded_transport(responses: DataFrame, retry_delay: timedelta | None = None) -> Transport:
+    """Replay an archive: a page's nth request gets its nth recorded answer, and no answer once they run out.
+
+    It never waits. With ``retry_delay``, it passes over the answers that came sooner than that after a page's first.
+    """
 
     def transport(requests: DataFrame, options: ListingOptions) -> DataFrame:
         in_currency = responses.where(F.col("vs_currency") == options.vs_currency)
+        if retry_delay is not None:
+            firsts = in_currency.groupBy(*PAGE_KEY).agg(F.min(F.struct("response_id", "fetched_at")).alias("first"))
+            is_first = F.col("response_id") == F.col("first.response_id")
+            is_due = F.col("fetched_at") >= F.col("first.fetched_at") + retry_delay
+            in_currency = join_lookup(in_currency, firsts, PAGE_KEY).where(is_first | is_due).drop("first")
         numbered = top_per_group(in_currency, PAGE_KEY, [F.col("response_id")], MAX_ATTEMPTS, "attempt")
         return numbered.join(requests, [*PAGE_KEY, "attempt"], "left_semi")
 
