@@ -1,11 +1,10 @@
-"""Checking snapshots and quotes against bands, and wording the breaches."""
+"""Checking snapshots and quotes against bands."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions import messages
 from bandwatch.functions.bands import breach_condition
 from bandwatch.functions.numbers import narrow
 from bandwatch.operators.skew import join_lookup
@@ -35,10 +34,15 @@ def snapshot_breaches(snapshots: DataFrame, bands: DataFrame) -> DataFrame:
     return _breaches(snapshots.join(bands, "symbol"))
 
 
-def recipient_breaches(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
-    """Breaches under the rules of many documents, most of which may watch the same symbol."""
-    series = snapshots.select("id", "symbol", "inserted_at", CHANGE).where(F.col(CHANGE).isNotNull())
-    return _breaches(join_lookup(rules, series, ["symbol"]))
+def watched_snapshots(snapshots: DataFrame, rules: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Each rule with each snapshot that has a change and the same ``keys``. Most rules may be for one symbol."""
+    series = snapshots.select("id", *keys, "inserted_at", CHANGE).where(F.col(CHANGE).isNotNull())
+    return join_lookup(rules, series, keys)
+
+
+def recipient_breaches(snapshots: DataFrame, rules: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Breaches under the rules of many documents."""
+    return _breaches(watched_snapshots(snapshots, rules, keys))
 
 
 def _breaches(paired: DataFrame) -> DataFrame:
@@ -69,16 +73,3 @@ def require_bands(snapshots: DataFrame, bands: DataFrame) -> None:
     """Raise ``MissingBandError`` unless every symbol has a rule."""
     if unruled := without_band(snapshots, bands).select("symbol").head():
         raise MissingBandError(f"no alert band for symbol {unruled.symbol!r}")
-
-
-def to_messages(breaches: DataFrame, to_email: str | Column, from_email: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One outbox row per breach, addressed to a fixed recipient or to the one in a column."""
-    return breaches.select(
-        messages.alert_key(),
-        F.lit(to_email).alias("to_email"),
-        F.lit(from_email).alias("from_email"),
-        messages.subject(),
-        messages.body().alias("html_content"),
-        F.col("inserted_at").alias("alert_date"),
-        *keep,
-    )

@@ -9,6 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Where rows are filed that name no day, or one outside the span in which a market can be quoted.
+UNDATED = date(1970, 1, 1)
+_PLAUSIBLE_DAYS = (date(2000, 1, 1), date(2099, 12, 31))
+
+
+def filing_day(day: Column) -> Column:
+    """The partition for a day that comes from unchecked text, so that dirty data cannot make folders without end."""
+    return F.when(day.between(*_PLAUSIBLE_DAYS), day).otherwise(F.lit(UNDATED))
+
 
 def symbol_series() -> WindowSpec:
     """One symbol's snapshots, oldest first. Range frames on it count calendar days."""
@@ -35,6 +44,13 @@ def days_in(rows: DataFrame, day: str) -> set[date]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def within_days(snapshots: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The rows from ``first_day`` to ``last_day``, both included; either may be left open."""
+    if first_day:
+        snapshots = snapshots.where(F.col("inserted_at") >= first_day)
+    return snapshots.where(F.col("inserted_at") <= last_day) if last_day else snapshots
+
+
 def stored_days(snapshots: DataFrame) -> DataFrame:
     """Each ``inserted_at`` that has rows, with the nearest earlier one as ``previous_day``."""
     return snapshots.select("inserted_at").distinct().withColumn("previous_day", F.lag("inserted_at").over(all_days()))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.operators.ranking import latest_per_key
-
 
 def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet."""
@@ -25,16 +23,19 @@ def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     return paired.select(F.coalesce("_new", row).alias("row")).select("row.*")
 
 
-def upsert(
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Replace matched rows in every column, nulls included, add new ones and keep the rest."""
+    return insert_new(batch, stored, keys).select(*stored.columns)
+
+
+def survivors(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",), version: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace matched rows in every column, nulls included, add new ones and keep the rest.
-
-    With ``version`` columns the greater version stays, on whichever side it is; a null version is the least.
-    """
+    """The stored rows that an upsert keeps. With ``version`` columns only a greater version replaces; null is least."""
+    replaces = [stored[key] == batch[key] for key in keys]
     if version:
-        return latest_per_key(stored.unionByName(batch), keys, version)
-    return insert_new(batch, stored, keys).select(*stored.columns)
+        replaces.append(F.struct(*[batch[name] for name in version]) > F.struct(*[stored[name] for name in version]))
+    return stored.join(batch, replaces, "left_anti")
 
 
 def changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

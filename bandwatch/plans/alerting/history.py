@@ -10,11 +10,14 @@ from bandwatch.functions import messages
 from bandwatch.functions.text import ascii_lower
 from bandwatch.operators import alerts
 from bandwatch.operators.conform import daily_winners, valid_records
+from bandwatch.operators.daily import within_days
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
+from bandwatch.schemas import CHANGE
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
+from bandwatch.sinks.outbox import queue_breaches
 from bandwatch.sources.tables import read_tables
-from bandwatch.workspace import new_folder
+from bandwatch.workspace import new_folder, replace_table
 
 
 @dataclass(frozen=True)
@@ -34,22 +37,24 @@ def check_history(
     to_email: str = alerts.DEFAULT_RECIPIENT,
     from_email: str = alerts.DEFAULT_SENDER,
     strict: bool = False,
+    unruled_report: str | None = None,
 ) -> BandCheck:
     """Check all stored days, or those in a range, and queue each breach that the outbox does not hold yet.
 
-    With ``strict``, a symbol without a rule raises before anything is queued.
+    The rows without a rule replace the table at ``unruled_report``, if that is given. With ``strict``, they then raise
+    before anything is queued.
     """
-    if first_day:
-        snapshots = snapshots.where(F.col("inserted_at") >= first_day)
-    if last_day:
-        snapshots = snapshots.where(F.col("inserted_at") <= last_day)
+    snapshots = within_days(snapshots, first_day, last_day)
+    without_rule = alerts.without_band(snapshots, bands).select("id", "symbol", "inserted_at", CHANGE)
+    if unruled_report:
+        without_rule = replace_table(without_rule, unruled_report)
     if strict:
         alerts.require_bands(snapshots, bands)
     breaches = alerts.snapshot_breaches(snapshots, bands)
-    outbox.append_new(alerts.to_messages(breaches, to_email, from_email))
+    queue_breaches(breaches, outbox, to_email, from_email)
     wording = [messages.subject(), messages.body(), messages.log_line()]
     worded = breaches.select("id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition", *wording)
-    return BandCheck(worded, alerts.without_band(snapshots, bands))
+    return BandCheck(worded, without_rule)
 
 
 def largest_asset_breaches(feed: DataFrame, bands: DataFrame, top_n: int = PAGE_SIZE) -> DataFrame:
@@ -79,9 +84,10 @@ def unruled_symbols(snapshots: DataFrame, bands: DataFrame, strict: bool = False
 
 
 def history_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One worded alert per stored row that lies outside its band."""
+    """One worded alert per stored row outside its band. Rows without a rule are reported beside the outbox."""
+    out = new_folder(spark, "band-check")
     history, bands = read_tables(spark, data_dir, "market_history", "alert_bands")
-    return check_history(history, bands, stores.outbox(spark, new_folder(spark, "outbox"))).alerts
+    return check_history(history, bands, stores.outbox(spark, f"{out}/outbox"), unruled_report=f"{out}/unruled").alerts
 
 
 def top_ten_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions import messages
 from bandwatch.functions.text import escape_html
-from bandwatch.operators.alerts import DEFAULT_SENDER, recipient_breaches, to_messages
+from bandwatch.operators.alerts import DEFAULT_SENDER, recipient_breaches
 from bandwatch.operators.ranking import latest_per_key
 from bandwatch.operators.thresholds import VERSION, current_documents, parse_configs, rules_of, usable
+from bandwatch.schemas import CHANGE
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
+from bandwatch.sinks.outbox import queue_breaches
 from bandwatch.sources.tables import read_tables
 from bandwatch.workspace import materialize, new_folder
 
@@ -33,8 +35,8 @@ def alert_recipients(
     documents = parse_configs(configs)
     unusable = configs.join(documents.where(F.col("rules").isNull()), "config_id", "left_semi")
     quarantine.append_new(unusable.withColumn("saved_month", F.trunc(F.col("saved_at").cast("date"), "month")))
-    breaches = current_breaches(documents, snapshots)
-    outbox.append_new(to_messages(breaches, F.col("to_email"), from_email))
+    breaches = materialize(current_breaches(documents, snapshots).drop(CHANGE))
+    queue_breaches(breaches, outbox, F.col("to_email"), from_email)
     return breaches.select(
         "to_email", "id", "config_id", "symbol", "inserted_at", "pct", "min_t", "max_t", "condition", messages.subject()
     )
@@ -89,10 +91,19 @@ def breaches_as_of(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
     in_force = latest_per_key(dated, ["to_email", "first_day"], VERSION).withColumn(
         "replaced_on", F.lead("first_day").over(Window.partitionBy("to_email").orderBy("first_day"))
     )
-    rules = rules_of(in_force, "to_email", "config_id", "first_day", "replaced_on")
+
+    def week(of_day: Column) -> Column:
+        return F.floor(F.unix_date(of_day) / 7)
+
+    # A version meets only the stored weeks in which it was in force, not every day of the history.
     day = F.col("inserted_at")
+    earliest, latest = snapshots.agg(F.zeroifnull(F.min(week(day))), F.zeroifnull(F.max(week(day)))).first()
+    first_week = F.greatest(week(F.col("first_day")), F.lit(earliest))
+    last_week = F.least(week(F.date_sub("replaced_on", 1)), F.lit(latest))
+    weekly = in_force.where(first_week <= last_week).withColumn("week", F.explode(F.sequence(first_week, last_week)))
+    rules = rules_of(weekly, "to_email", "config_id", "first_day", "replaced_on", "week")
     return (
-        recipient_breaches(snapshots, rules)
+        recipient_breaches(snapshots.withColumn("week", week(day)), rules, ["symbol", "week"])
         .where((day >= F.col("first_day")) & (F.col("replaced_on").isNull() | (day < F.col("replaced_on"))))
         .select("to_email", "id", "config_id", "pct", "min_t", "max_t", "condition")
     )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from bandwatch.functions import messages
 from bandwatch.operators import alerts
 from bandwatch.operators.conform import daily_winners
-from bandwatch.operators.listings import ARRIVAL
+from bandwatch.operators.daily import days_in
+from bandwatch.operators.listings import ARRIVAL, in_currency
 from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
 from bandwatch.plans.ingest.records import loadable_records
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
+from bandwatch.sinks.outbox import queue_breaches
 from bandwatch.sinks.warehouse import Warehouse
 from bandwatch.sources.landing import read_responses
 from bandwatch.sources.tables import read_table, table_path
@@ -21,12 +23,17 @@ from bandwatch.sources.threshold_files import read_bands
 from bandwatch.workspace import new_folder, scratch_scope
 
 
+class EmptyDayError(RuntimeError):
+    """A strict run met a day whose responses all failed or hold no valid record."""
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """Where the daily job reads and writes.
 
-    ``rules`` is a ``.parquet`` rule table or JSON threshold files, and ``table`` a folder or a SQL warehouse.
-    With ``since``, earlier landed days are not read.
+    ``rules`` is a ``.parquet`` rule table or JSON threshold files, and ``table`` a folder or a SQL warehouse. With
+    ``since``, earlier landed days are not read. A ``strict`` run fails before loading if a landed day has nothing to
+    load, and before alerting if a symbol that it loaded has no rule.
     """
 
     responses: str
@@ -39,6 +46,7 @@ class DailyRun:
     top_n: int = PAGE_SIZE
     to_email: str = alerts.DEFAULT_RECIPIENT
     from_email: str = alerts.DEFAULT_SENDER
+    strict: bool = False
 
     def open_table(self, spark: SparkSession) -> DayTable | Warehouse:
         return self.table if isinstance(self.table, Warehouse) else stores.snapshots(spark, self.table)
@@ -48,12 +56,19 @@ class DailyRun:
         if self.since:
             responses = responses.where(F.col("run_date") >= self.since)
         records = loadable_records(responses, stores.listing_quarantine(responses.sparkSession, self.quarantine))
+        if self.strict and (lost := days_in(in_currency(responses), "run_date") - days_in(records, "run_date")):
+            raise EmptyDayError(f"no response of {min(lost)} has a valid record; see {self.quarantine}")
         return largest_per_day(daily_winners(records, ARRIVAL), self.top_n)
 
+    def load(self, largest: DataFrame, bands: DataFrame) -> None:
+        self.open_table(largest.sparkSession).upsert(largest)
+        if self.strict:
+            alerts.require_bands(largest, bands)
+
     def queue_alerts(self, snapshots: DataFrame, bands: DataFrame) -> None:
         """Add a message to the outbox for each breach that it does not hold yet."""
-        due = alerts.to_messages(alerts.snapshot_breaches(snapshots, bands), self.to_email, self.from_email)
-        stores.outbox(snapshots.sparkSession, self.outbox).append_new(due)
+        outbox = stores.outbox(snapshots.sparkSession, self.outbox)
+        queue_breaches(alerts.snapshot_breaches(snapshots, bands), outbox, self.to_email, self.from_email)
 
     @classmethod
     def over(cls, data_dir: str, out: str) -> "DailyRun":
@@ -72,10 +87,10 @@ def run_daily(spark: SparkSession, run: DailyRun) -> DataFrame:
 
     Every write is keyed, so after a stop anywhere the job can simply be run again. Returns the checked table.
     """
-    table, bands = run.open_table(spark), read_bands(spark, run.rules)
+    bands = read_bands(spark, run.rules)
     with scratch_scope():
-        table.upsert(run.pick_largest(read_responses(spark, run.responses, run.layout)))
-    stored = table.read()
+        run.load(run.pick_largest(read_responses(spark, run.responses, run.layout)), bands)
+    stored = run.open_table(spark).read()
     run.queue_alerts(stored, bands)
     return alerts.check_snapshots(stored, bands).select(
         "id", "symbol", "inserted_at", "current_price", "market_cap", "pct", "condition", messages.subject()

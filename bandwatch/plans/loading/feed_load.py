@@ -1,63 +1,67 @@
 """Loading the quote feed record by record: what is refused, what would change, and the load itself."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
-from bandwatch.operators.conform import daily_winners, invalid_records, require_valid, valid_records
+from bandwatch.operators.conform import (
+    daily_winners,
+    faulty_columns,
+    invalid_records,
+    require_valid,
+    to_snapshots,
+    valid_records,
+)
 from bandwatch.operators.daily import days_in
+from bandwatch.operators.ranking import latest_per_key
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.workspace import new_folder
 
 
-def screen_feed(feed: DataFrame, quarantine: DayTable, strict: bool = False) -> DataFrame:
-    """The valid records. The others go to ``quarantine``, or, if ``strict``, raise before anything is written."""
+def load_feed(feed: DataFrame, table: DayTable, quarantine: DayTable, strict: bool = False) -> None:
+    """Upsert each symbol's last valid record of each day: replace within a day, append across days, never delete.
+
+    Invalid records go to ``quarantine``, or, if ``strict``, raise before anything is written.
+    """
     if strict:
         require_valid(feed)
-        return feed
-    quarantine.append_new(invalid_records(feed).distinct())
-    return valid_records(feed)
-
-
-def load_feed(feed: DataFrame, table: DayTable, quarantine: DayTable, strict: bool = False) -> None:
-    """Upsert each symbol's last valid record of each day: replace within a day, append across days, never delete."""
-    table.upsert(daily_winners(screen_feed(feed, quarantine, strict), ["seq"]))
+    # An invalid record competes only with its own copies, so one pass and one shuffle give both kinds of rows.
+    is_refused = F.col("reasons") != ""
+    checked = feed.withColumn("reasons", faulty_columns()).withColumn("refused_seq", F.when(is_refused, F.col("seq")))
+    chosen = latest_per_key(checked, ["symbol", "run_date", "refused_seq"], ["seq"])
+    batch = to_snapshots(chosen.withColumn("refused", F.when(is_refused, F.struct(*quarantine.schema))), ["refused"])
+    table.upsert(
+        batch.withColumn("inserted_at", F.when(F.col("refused").isNull(), F.col("inserted_at"))),
+        set_aside=lambda rows: quarantine.append_new(rows.select("refused.*")),
+    )
 
 
 def preview_load(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What ``load_feed`` would insert, update or leave unchanged. Nothing is written."""
     winners = daily_winners(valid_records(feed), ["seq"])
-    touched = snapshots.where(_on_days_of(feed))
+    touched = snapshots.where(F.col("inserted_at").isin(days_in(feed, "run_date")))
     return merge.changes(touched, winners).select("id", "seq", "change_kind", "changed_columns")
 
 
-def merge_feed(feed: DataFrame, snapshots: DataFrame, how: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """``snapshots`` with the feed merged in by a function of ``operators.merge``. Other days pass without a shuffle."""
-    is_touched = _on_days_of(feed)
-    winners = daily_winners(valid_records(feed), ["seq"]).drop("seq")
-    return snapshots.where(~is_touched).unionByName(how(snapshots.where(is_touched), winners))
-
-
-def _on_days_of(feed: DataFrame) -> Column:
-    return F.col("inserted_at").isin(days_in(feed, "run_date"))
+def _copy_of_history(spark: SparkSession, data_dir: str, path: str) -> DayTable:
+    table = stores.snapshots(spark, path)
+    table.create_if_absent(read_table(spark, data_dir, "market_history"))
+    return table
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record that the snapshot table would refuse, with all of its faulty columns."""
     quarantine = stores.feed_quarantine(spark, new_folder(spark, "quarantine"))
-    screen_feed(read_table(spark, data_dir, "market_feed"), quarantine)
+    quarantine.append_new(invalid_records(read_table(spark, data_dir, "market_feed")).distinct())
     return quarantine.read().select("seq", "batch_id", "run_date", "symbol", "reasons")
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the history after the whole feed has been loaded into it."""
     out = new_folder(spark, "feed-load")
-    table = stores.snapshots(spark, f"{out}/snapshots")
-    table.create_if_absent(read_table(spark, data_dir, "market_history"))
+    table = _copy_of_history(spark, data_dir, f"{out}/snapshots")
     load_feed(read_table(spark, data_dir, "market_feed"), table, stores.feed_quarantine(spark, f"{out}/quarantine"))
     return table.read()
 
@@ -74,9 +78,13 @@ def feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after an update-only load, which corrects stored rows from the feed and tracks no new ones."""
-    return merge_feed(*read_tables(spark, data_dir, "market_feed", "market_history"), how=merge.update_matched)
+    table = _copy_of_history(spark, data_dir, new_folder(spark, "refreshed-snapshots"))
+    table.update(feed_snapshots(spark, data_dir))
+    return table.read()
 
 
 def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after an insert-only load, which adds missing rows from the feed and restates no published one."""
-    return merge_feed(*read_tables(spark, data_dir, "market_feed", "market_history"), how=merge.insert_new)
+    table = _copy_of_history(spark, data_dir, new_folder(spark, "appended-snapshots"))
+    table.append_new(feed_snapshots(spark, data_dir))
+    return table.read()

@@ -6,15 +6,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.functions.messages import is_accepted
-from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, snapshot_breaches, to_messages
+from bandwatch.functions.messages import alert_key, is_accepted, subject
+from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, snapshot_breaches
 from bandwatch.schemas import Schema
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.mail import Message, Sender, send_messages
+from bandwatch.sinks.outbox import queue_breaches
 from bandwatch.sinks.stores import MESSAGE_KEY
-from bandwatch.sources.tables import read_table, read_tables
-from bandwatch.workspace import new_folder
+from bandwatch.sources.tables import read_tables
+from bandwatch.workspace import materialize_slices, new_folder, scratch_scope
+
+SLICE_SIZE = 10_000
 
 DELIVERIES: Schema = {
     "alert_key": "string",
@@ -32,6 +35,21 @@ def delivery_log(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, DELIVERIES, "run_date", [*MESSAGE_KEY, "run_at"])
 
 
+def queue_unmailed(
+    breaches: DataFrame,
+    past_attempts: DataFrame,
+    outbox: DayTable,
+    to_email: str = DEFAULT_RECIPIENT,
+    from_email: str = DEFAULT_SENDER,
+) -> DataFrame:
+    """Queue the breaches that no past attempt delivered, and return the others, which never enter the outbox."""
+    accepted = past_attempts.where(is_accepted() & (F.col("to_email") == to_email))
+    mailed = accepted.select("alert_key", F.lit(True).alias("is_mailed")).distinct()
+    marked = breaches.select("*", alert_key(), F.lit(to_email).alias("to_email")).join(mailed, "alert_key", "left")
+    queue_breaches(marked.where(F.col("is_mailed").isNull()), outbox, to_email, from_email)
+    return marked.where("is_mailed").drop("is_mailed")
+
+
 def deliver(
     outbox: DayTable,
     log: DayTable,
@@ -40,9 +58,13 @@ def deliver(
     since: date | None = None,
     resend: bool = False,
     connections: int | None = None,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Send every outbox message that neither ``log`` nor ``past_attempts`` shows as accepted, or all if ``resend``.
 
+    Messages go out in slices of about ``slice_size``, and each slice's statuses are stored before the next is sent.
+    After a stop, only the slice that was in flight is sent again.
+
     With ``since``, the alerts of earlier days are neither read nor sent. Returns each message with its ``status``:
     ``sent`` or ``failed`` in this run, or else ``already_sent``.
     """
@@ -55,8 +77,10 @@ def deliver(
 
     now = datetime.now(UTC).replace(tzinfo=None)
     run_at = F.lit(now.isoformat()).cast("timestamp_ntz")
-    outcomes = send_messages(pending, sender, connections)
-    log.append(outcomes.withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
+    with scratch_scope():
+        for some in materialize_slices(pending, MESSAGE_KEY, slice_size):
+            outcomes = send_messages(some, sender, connections)
+            log.append(outcomes.withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
 
     attempted = log.read([now.date()]).where(F.col("run_at") == run_at)
     return (
@@ -77,7 +101,8 @@ def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse delivering every stored breach that the mail log does not show as accepted. No mail leaves."""
     out = new_folder(spark, "delivery")
     outbox = stores.outbox(spark, f"{out}/outbox")
-    breaches = snapshot_breaches(*read_tables(spark, data_dir, "market_history", "alert_bands"))
-    outbox.append_new(to_messages(breaches, DEFAULT_RECIPIENT, DEFAULT_SENDER))
-    log = delivery_log(spark, f"{out}/deliveries")
-    return deliver(outbox, log, rehearsal_sender, read_table(spark, data_dir, "mail_attempts"))
+    history, bands, attempts = read_tables(spark, data_dir, "market_history", "alert_bands", "mail_attempts")
+    mailed = queue_unmailed(snapshot_breaches(history, bands), attempts, outbox)
+    earlier = mailed.select(*MESSAGE_KEY, subject(), F.lit("already_sent").alias("status"))
+    delivered = deliver(outbox, delivery_log(spark, f"{out}/deliveries"), rehearsal_sender)
+    return delivered.unionByName(earlier, allowMissingColumns=True)

@@ -4,7 +4,7 @@ One writer at a time is assumed. Plain Parquet has no commit across folders, so
 running upsert before others.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators import merge
 from bandwatch.operators.daily import days_in
+from bandwatch.operators.skew import join_lookup
 from bandwatch.schemas import Schema, ddl
 from bandwatch.session import preferring
-from bandwatch.workspace import Folder, ScratchFolder, materialize, scratch_scope
+from bandwatch.workspace import Folder, ScratchFolder, materialize, scratch_scope, write_table
 
-_CREATING, _CREATED = "_CREATING", "_CREATED"
+Completion = Callable[[DataFrame], DataFrame]
+
+_CREATING, _CREATED, _VERSIONED = "_CREATING", "_CREATED", "_VERSIONED"
 _STAGING, _READY, _RECOVERED = "_staging", "_READY", "_RECOVERED"
 
 # Opening a file per day costs more than writing a few rows to it, so even small writes are shared among the cores.
@@ -26,11 +29,20 @@ _PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "
 class DayTable:
     """The table at ``path``, partitioned by the non-null date column ``day`` and unique on ``keys``.
 
-    A key must always fall on the same day.
+    A key must always fall on the same day. The columns in ``versions`` are no part of what ``read`` returns. They are
+    stored beside the rows from the first upsert that goes by them, and from then on every writer keeps them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, day: str, keys: Sequence[str]):
-        self.spark, self.schema, self.day, self.keys = spark, schema, day, list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        day: str,
+        keys: Sequence[str],
+        versions: Schema | None = None,
+    ):
+        self.spark, self.schema, self.day, self.keys, self.versions = spark, schema, day, list(keys), versions or {}
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -54,11 +66,14 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given days, in which case no other day's files are even listed."""
-        reader = self.spark.read.schema(ddl(self.schema))
+        return self._read(self.schema, days)
+
+    def _read(self, schema: Schema, days: Iterable[date] | None) -> DataFrame:
+        reader = self.spark.read.schema(ddl(schema))
         if days is None:
-            return reader.parquet(self.path).select(*self.schema)
+            return reader.parquet(self.path).select(*schema)
         folders = [f"{self.path}/{self.day}={day}" for day in sorted(self.days().intersection(days))]
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema)
+        return reader.option("basePath", self.path).parquet(*folders).select(*schema)
 
     def register(self, name: str) -> None:
         """Make the table and its present days known to Spark SQL as ``name``."""
@@ -76,13 +91,20 @@ class DayTable:
         rows.select(*self.schema).write.partitionBy(self.day).mode("append").parquet(self.path)
 
     @scratch_scope()
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, which are unique on the keys, that the table does not hold yet."""
+    def append_new(self, rows: DataFrame, complete: Completion | None = None) -> set[date]:
+        """Add those of ``rows``, which are unique on the keys, that the table lacks. Returns the days of all ``rows``.
+
+        With ``complete``, rows need only their keys and day at first. It adds the other columns to just the new ones.
+        """
+        self.recover()
         self.create_if_absent()
-        if self.days():
-            rows = materialize(rows.select(*self.schema))
-            rows = merge.new_rows(self.read(days_in(rows, self.day)), rows, self.keys)
-        self._write(rows, "append")
+        if not self.days():
+            self._write(rows, "append", complete)
+            return self.days()
+        rows = materialize(rows if complete else self._shaped(rows))
+        touched = days_in(rows, self.day)
+        self._write(merge.new_rows(self.read(touched), rows, self.keys), "append", complete)
+        return touched
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that they fall on."""
@@ -90,27 +112,47 @@ class DayTable:
         self.create_if_absent()
         self._overwrite_days(rows)
 
-    def upsert(self, batch: DataFrame, version: Sequence[str] = ()) -> set[date]:
+    @scratch_scope()
+    def update(self, batch: DataFrame) -> None:
+        """Replace the stored rows that ``batch`` has a key for, and add none."""
+        self.recover()
+        batch = materialize(batch.where(F.col(self.day).isin(self.days())).select(*self.schema))
+        self.upsert(merge.update_matched(self.read(days_in(batch, self.day)), batch, self.keys))
+
+    def upsert(
+        self, batch: DataFrame, version: Sequence[str] = (), set_aside: Callable[[DataFrame], object] | None = None
+    ) -> set[date]:
         """Upsert a batch that is unique on the keys, and return the days it touched. No other day is rewritten.
 
-        The batch, and the stored days merged with it, are staged in full before the table changes. If publishing is
-        cut short, the next write finishes it from there. ``version`` is as in ``merge.upsert``.
+        The batch, and the stored rows of its days that outlive it, are staged in full before the table changes. If
+        publishing is cut short, the next write finishes it from there. ``version`` is as in ``merge.survivors``.
+
+        Rows without a day are not loaded. ``set_aside`` gets them from the stage, with all their columns, so that one
+        pass over the input serves both.
         """
         self.recover()
         self.create_if_absent()
+        if self.versions.keys() & set(version):
+            self._folder.mark(_VERSIONED)
         stage = ScratchFolder(self.spark, f"{self.path}/{_STAGING}", "load")
         try:
-            batch.select(*self.schema).write.parquet(f"{stage.path}/batch")
-            staged = self._staged(stage, "batch")
-            touched = days_in(staged, self.day)
-            if merged_days := touched & self.days():
-                updates = staged.where(F.col(self.day).isin(merged_days))
-                merge.upsert(self.read(merged_days), updates, self.keys, version).write.parquet(f"{stage.path}/merged")
+            with scratch_scope():
+                batch = self._with_stored_versions(batch)
+                staged = write_table(batch if set_aside else self._shaped(batch), f"{stage.path}/batch")
+            if set_aside:
+                set_aside(staged.where(F.col(self.day).isNull()))
+            touched = days_in(self._staged(stage, "batch"), self.day)
+            if stored_days := touched & self.days():
+                updates = self._staged(stage, "batch").where(F.col(self.day).isin(stored_days))
+                kept = merge.survivors(self._read(self._stored_schema(), stored_days), updates, self.keys, version)
+                kept.write.parquet(f"{stage.path}/kept")
         except Exception:
             stage.remove()
             raise
+        if version:
+            stage.mark(_VERSIONED)
         stage.mark(_READY)
-        self._publish(stage, merged_days)
+        self._publish(stage)
         # The marker goes first, so that a partly removed stage is never published again.
         stage.unmark(_READY)
         stage.remove()
@@ -121,24 +163,42 @@ class DayTable:
         for name in sorted(Folder(self.spark, f"{self.path}/{_STAGING}").names()):
             stage = Folder(self.spark, f"{self.path}/{_STAGING}/{name}")
             if stage.has(_READY) and not stage.has(_RECOVERED):
-                merged_days = days_in(self._staged(stage, "merged"), self.day) if stage.has("merged") else set()
-                self._publish(stage, merged_days)
+                self._publish(stage)
                 stage.mark(_RECOVERED)
 
-    def _publish(self, stage: Folder, merged_days: set[date]) -> None:
+    def _publish(self, stage: Folder) -> None:
         rows = self._staged(stage, "batch")
-        if merged_days:
-            rows = rows.where(~F.col(self.day).isin(merged_days)).unionByName(self._staged(stage, "merged"))
+        if stage.has("kept"):
+            kept = self._staged(stage, "kept")
+            rows = merge.insert_new(kept, rows, self.keys) if stage.has(_VERSIONED) else kept.unionByName(rows)
         self._overwrite_days(rows)
 
     def _staged(self, stage: Folder, part: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(f"{stage.path}/{part}")
+        rows = self.spark.read.schema(ddl(self._stored_schema())).parquet(f"{stage.path}/{part}")
+        return rows.where(F.col(self.day).isNotNull())
+
+    def _stored_schema(self) -> Schema:
+        return self.schema | self.versions if self.versions and self._folder.has(_VERSIONED) else self.schema
+
+    def _with_stored_versions(self, batch: DataFrame) -> DataFrame:
+        """A row without a version takes over that of the row it replaces, so that nothing older can come back."""
+        lacking = [name for name in self._stored_schema() if name in self.versions and name not in batch.columns]
+        if not lacking:
+            return batch
+        batch = materialize(batch)
+        stored = self._read(self._stored_schema(), days_in(batch, self.day))
+        return join_lookup(batch, stored.select(*self.keys, *lacking), self.keys, "left")
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        schema, given = self._stored_schema(), {*self.schema, *rows.columns}
+        return rows.select(*[name if name in given else F.lit(None).cast(schema[name]).alias(name) for name in schema])
 
     def _overwrite_days(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, complete: Completion | None = None) -> None:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        writer = rows.select(*self.schema).hint("rebalance", self.day).write.partitionBy(self.day)
+        rows = rows.hint("rebalance", self.day)
+        writer = self._shaped(complete(rows) if complete else rows).write.partitionBy(self.day)
         with preferring(rows.sparkSession, _PARALLEL_WRITERS):
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)

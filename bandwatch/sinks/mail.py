@@ -3,6 +3,7 @@
 import smtplib
 import ssl
 from collections.abc import Callable, Iterator
+from contextlib import closing, nullcontext, suppress
 from dataclasses import dataclass, fields
 from datetime import date
 from email.message import EmailMessage
@@ -28,25 +29,45 @@ class Message:
 
 
 # Sends one message and returns the mail service's status code, or raises. A lost task is run again, so a sender may
-# see a message twice; it should pass ``alert_key`` and ``to_email`` on as an idempotency key.
+# see a message twice; it should pass ``alert_key`` and ``to_email`` on as an idempotency key. If it has a ``close``
+# method, each task calls that when it is done.
 Sender = Callable[[Message], int]
 
 
-def smtp_sender(host: str, port: int = 587, login: tuple[str, str] | None = None, timeout: float = 30.0) -> Sender:
-    """Send through an SMTP relay, over TLS. ``login`` is a user and password."""
+class SmtpSender:
+    """Sends through an SMTP relay, over TLS. ``login`` is a user and password.
 
-    def send(message: Message) -> int:
+    Each task's copy connects for its first message and keeps the connection. If that breaks, the next message reopens
+    it.
+    """
+
+    def __init__(self, host: str, port: int = 587, login: tuple[str, str] | None = None, timeout: float = 30.0):
+        self.host, self.port, self.login, self.timeout = host, port, login, timeout
+        self._relay: smtplib.SMTP | None = None
+
+    def __call__(self, message: Message) -> int:
         mail = EmailMessage()
         mail["From"], mail["To"], mail["Subject"] = message.from_email, message.to_email, message.subject
         mail.set_content(message.html_content, subtype="html")
-        with smtplib.SMTP(host, port, timeout=timeout) as relay:
-            relay.starttls(context=ssl.create_default_context())
-            if login:
-                relay.login(*login)
-            relay.send_message(mail)
+        try:
+            if self._relay is None:
+                self._relay = smtplib.SMTP(self.host, self.port, timeout=self.timeout)
+                self._relay.starttls(context=ssl.create_default_context())
+                if self.login:
+                    self._relay.login(*self.login)
+            self._relay.send_message(mail)
+        except smtplib.SMTPRecipientsRefused:
+            raise
+        except Exception:
+            self.close()
+            raise
         return SMTP_ACCEPTED
 
-    return send
+    def close(self) -> None:
+        if self._relay is not None:
+            relay, self._relay = self._relay, None
+            with closing(relay), suppress(OSError):
+                relay.quit()
 
 
 def send_messages(messages: DataFrame, sender: Sender, connections: int | None = None) -> DataFrame:
@@ -63,13 +84,14 @@ def send_messages(messages: DataFrame, sender: Sender, connections: int | None =
             return None, f"{type(error).__name__}: {error}"
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [attempt(Message(**row)) for row in batch.to_pylist()]
-            yield (
-                batch.select(MESSAGE_KEY)
-                .append_column("status_code", pa.array([code for code, _ in outcomes], pa.int32()))
-                .append_column("error_text", pa.array([error for _, error in outcomes], pa.string()))
-            )
+        with closing(sender) if hasattr(sender, "close") else nullcontext():
+            for batch in batches:
+                outcomes = [attempt(Message(**row)) for row in batch.to_pylist()]
+                yield (
+                    batch.select(MESSAGE_KEY)
+                    .append_column("status_code", pa.array([code for code, _ in outcomes], pa.int32()))
+                    .append_column("error_text", pa.array([error for _, error in outcomes], pa.string()))
+                )
 
     tasks = connections or messages.sparkSession.sparkContext.defaultParallelism
     outcomes = (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from bandwatch.operators.listings import ARRIVAL
 from bandwatch.schemas import CONFIGS, FEED, LISTING_RECORDS, RESPONSES, SNAPSHOTS, Schema
 from bandwatch.sinks.day_table import DayTable
 
@@ -39,8 +40,8 @@ def listing_records(spark: SparkSession, path: str) -> DayTable:
 
 
 def snapshots(spark: SparkSession, path: str) -> DayTable:
-    """The history: one row per symbol and day."""
-    return DayTable(spark, path, SNAPSHOTS, "inserted_at", ["id"])
+    """The history: one row per symbol and day. Loads that may come out of order version it by place of arrival."""
+    return DayTable(spark, path, SNAPSHOTS, "inserted_at", ["id"], {name: LISTING_RECORDS[name] for name in ARRIVAL})
 
 
 def outbox(spark: SparkSession, path: str) -> DayTable:

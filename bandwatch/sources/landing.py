@@ -29,9 +29,15 @@ def read_responses(spark: SparkSession, path: str, layout: str = "parquet") -> D
     return _load(spark.read, path, layout)
 
 
-def stream_responses(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
-    """The same responses as a stream, which picks up files as they land."""
-    return _load(spark.readStream, path, layout)
+def stream_responses(
+    spark: SparkSession, path: str, layout: str = "parquet", max_increment_bytes: int | None = None
+) -> DataFrame:
+    """The same responses as a stream, which picks up files as they land.
+
+    ``max_increment_bytes`` bounds the work that a stop can lose. It may cut a day in two, which the daily job forbids.
+    """
+    bound = {"maxBytesPerTrigger": max_increment_bytes} if max_increment_bytes else {}
+    return _load(spark.readStream.options(**bound), path, layout)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:

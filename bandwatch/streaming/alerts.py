@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_quotes, quote_breaches, to_messages
+from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER, check_quotes, quote_breaches
 from bandwatch.operators.conform import snapshot_id, valid_records
 from bandwatch.operators.ordered import nearest, scan_groups
 from bandwatch.operators.quotes import distinct_records
 from bandwatch.operators.ranking import latest_per_key
 from bandwatch.schemas import CHANGE, QUOTE_FIELDS, STORED_NUMBER, Schema
 from bandwatch.sinks.day_table import DayTable
+from bandwatch.sinks.outbox import queue_breaches
 from bandwatch.sinks.stores import MESSAGE_KEY, OUTBOX
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
@@ -57,7 +58,7 @@ def band_alerts_job(
             .agg(F.min("seq").alias("seq"), *[F.min_by(name, "seq").alias(name) for name in ("pct", "min_t", "max_t")])
             .withColumns({"id": snapshot_id(), "inserted_at": F.col("run_date")})
         )
-        outbox.append_new(to_messages(firsts, to_email, from_email, keep=list(EVIDENCE)))
+        queue_breaches(firsts, outbox, to_email, from_email)
 
     return feed.writeStream.foreachBatch(alert)
 
@@ -66,22 +67,26 @@ def transition_log(spark: SparkSession, path: str) -> IncrementLog:
     return IncrementLog(spark, path, TRANSITIONS)
 
 
+def passed_over_quotes(spark: SparkSession, state_path: str) -> IncrementLog:
+    return IncrementLog(spark, f"{state_path}/passed_over", EVIDENCE)
+
+
 def band_transitions_job(feed: DataFrame, bands: DataFrame, log: IncrementLog, state_path: str) -> DataStreamWriter:
     """Log each quote that takes its symbol out of its band, to the other side, or back. Symbols start ``inside``.
 
-    Increments must land in ``seq`` order: a quote at or before a symbol's last one is taken for a repeat.
+    Increments must land in ``seq`` order. A quote at or before its symbol's last one, whether repeated or late, can no
+    longer change what was logged, and is kept in ``passed_over_quotes`` instead.
     """
-    states = CarriedState(feed.sparkSession, state_path, _SYMBOL_STATES)
+    states = CarriedState(feed.sparkSession, f"{state_path}/symbols", _SYMBOL_STATES)
+    passed_over = passed_over_quotes(feed.sparkSession, state_path)
 
     @scratch_scope()
     def track(quotes: DataFrame, increment: int) -> None:
         known = states.before(increment)
         is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        fresh = (
-            check_quotes(quotes, bands.join(known, "symbol", "left"))
-            .where(is_new & F.col("pct").isNotNull())
-            .withColumn("new_state", F.coalesce("condition", F.lit("inside")))
-        )
+        checked = check_quotes(quotes, bands.join(known, "symbol", "left")).where(F.col("pct").isNotNull())
+        passed_over.write(increment, checked.where(~is_new))
+        fresh = checked.where(is_new).withColumn("new_state", F.coalesce("condition", F.lit("inside")))
         records = distinct_records(fresh, "symbol", "fetched_at", "pct", "last_state", "new_state")
         steps = scan_groups(records, ["symbol"], ["seq"], earlier={"state_before": nearest(F.col("new_state"))})
         steps = steps.withColumn("old_state", F.coalesce("state_before", "last_state", F.lit("inside")))

@@ -1,18 +1,17 @@
 """Following the mail log to know which messages still need a retry."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bandwatch.operators.daily import filing_day
 from bandwatch.plans.mail.accounting import delivery_tallies
-from bandwatch.schemas import Schema
+from bandwatch.schemas import MAIL_ATTEMPTS, Schema
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.stores import MESSAGE_KEY
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
-from bandwatch.streaming.state import first_sightings
+from bandwatch.streaming.state import summary_job
 from bandwatch.workspace import new_folder
 
 STATUSES: Schema = {
@@ -26,25 +25,28 @@ STATUSES: Schema = {
     "alert_date": "date",
 }
 
-# Where messages are filed whose key names no day.
-UNDATED = date(1970, 1, 1)
+_ATTEMPTS: Schema = {
+    **{name: sql_type for name, sql_type in MAIL_ATTEMPTS.items() if name != "error_text"},
+    "alert_date": "date",
+}
 
 
 def status_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, STATUSES, "alert_date", MESSAGE_KEY)
 
 
-def delivery_status_job(attempts: DataFrame, table: DayTable) -> DataStreamWriter:
+def delivery_status_job(attempts: DataFrame, table: DayTable, state_path: str) -> DataStreamWriter:
     """Keep one status per alert and recipient, in whatever order attempts arrive. A failure never undoes a delivery."""
-    named_day = F.regexp_extract("alert_key", r"_([12]\d{3}-\d\d-\d\d)(?:_[a-z]+)?\z", 1).try_cast("date")
-    addressed = attempts.where(F.col("to_email").isNotNull()).drop("error_text")
-    statuses = (
-        first_sightings(addressed, ["attempt_id"])
-        .groupBy(*MESSAGE_KEY)
-        .agg(*delivery_tallies(), F.max_by("status_code", "attempt_id").alias("last_status_code"))
-        .withColumns({"needs_retry": F.col("accepted") == 0, "alert_date": F.coalesce(named_day, F.lit(UNDATED))})
-    )
-    return statuses.writeStream.outputMode("update").foreachBatch(lambda changed, _increment: table.upsert(changed))
+
+    def statuses(distinct: DataFrame) -> DataFrame:
+        last_code = F.max_by("status_code", "attempt_id").alias("last_status_code")
+        tallied = distinct.groupBy("alert_date", *MESSAGE_KEY).agg(*delivery_tallies(), last_code)
+        return tallied.withColumn("needs_retry", F.col("accepted") == 0)
+
+    named_day = F.regexp_extract("alert_key", r"_(\d{4}-\d\d-\d\d)(?:_[a-z]+)?\z", 1).try_cast("date")
+    addressed = attempts.where(F.col("to_email").isNotNull()).withColumn("alert_date", filing_day(named_day))
+    seen = DayTable(attempts.sparkSession, state_path, _ATTEMPTS, "alert_date", ["attempt_id"])
+    return summary_job(addressed, seen, statuses, table)
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +54,5 @@ def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "delivery-stream")
     table = status_table(spark, f"{out}/statuses")
     attempts = read_table(spark, data_dir, "mail_attempts").drop("error_text")
-    replay(attempts, F.col("attempt_id"), out, lambda stream: delivery_status_job(stream, table))
+    replay(attempts, F.col("attempt_id"), out, lambda stream: delivery_status_job(stream, table, f"{out}/attempts"))
     return table.read().drop("alert_date")

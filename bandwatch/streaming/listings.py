@@ -12,7 +12,6 @@ from bandwatch.operators.conform import daily_winners
 from bandwatch.operators.listings import ARRIVAL
 from bandwatch.plans.ingest.records import loadable_records
 from bandwatch.plans.loading.daily_run import DailyRun
-from bandwatch.schemas import LISTING_RECORDS, SNAPSHOTS
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sources.landing import read_responses, stream_responses
@@ -27,12 +26,12 @@ def daily_run_job(responses: DataFrame, run: DailyRun) -> DataStreamWriter:
 
     An increment that stops between load and alerts is replayed. Both writes are keyed, so nothing is lost or doubled.
     """
-    table, bands = run.open_table(responses.sparkSession), read_bands(responses.sparkSession, run.rules)
+    bands = read_bands(responses.sparkSession, run.rules)
 
     @scratch_scope()
     def load_and_alert(landed: DataFrame, _increment: int) -> None:
         largest = materialize(run.pick_largest(landed))
-        table.upsert(largest)
+        run.load(largest, bands)
         run.queue_alerts(largest, bands)
 
     return responses.writeStream.foreachBatch(load_and_alert)
@@ -41,17 +40,12 @@ def daily_run_job(responses: DataFrame, run: DailyRun) -> DataStreamWriter:
 @scratch_scope()
 def run_incrementally(spark: SparkSession, run: DailyRun, checkpoint: str) -> None:
     """Run the daily job on just the responses that have landed since its last run with this ``checkpoint``."""
-    drain(spark, daily_run_job(stream_responses(spark, run.responses, run.layout), run), checkpoint)
-
-
-def versioned_snapshots(spark: SparkSession, path: str) -> DayTable:
-    """The snapshot table with each row's place of arrival beside it, which other readers of the table ignore."""
-    return DayTable(spark, path, SNAPSHOTS | {name: LISTING_RECORDS[name] for name in ARRIVAL}, "inserted_at", ["id"])
+    drain(daily_run_job(stream_responses(spark, run.responses, run.layout), run), checkpoint)
 
 
 def listing_upsert_job(responses: DataFrame, table_path: str, quarantine: DayTable) -> DataStreamWriter:
     """Upsert all valid records. Only a later arrival replaces a stored row, so increments may come in any order."""
-    table = versioned_snapshots(responses.sparkSession, table_path)
+    table = stores.snapshots(responses.sparkSession, table_path)
 
     @scratch_scope()
     def load(landed: DataFrame, _increment: int) -> None:

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.functions.times import hour_start
 from bandwatch.operators.conform import daily_winners, valid_records
+from bandwatch.operators.daily import filing_day
 from bandwatch.operators.quotes import priced_quotes, timed_quotes
-from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day
-from bandwatch.schemas import QUOTE_FIELDS, RAW_NUMBER, Schema, ddl
+from bandwatch.operators.ranking import PAGE_SIZE, largest_per_day, latest_per_key
+from bandwatch.schemas import QUOTE_FIELDS, RAW_NUMBER, Schema
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.runner import replay
-from bandwatch.streaming.state import first_sightings
+from bandwatch.streaming.state import summary_job
 from bandwatch.workspace import new_folder
 
 QUOTES: Schema = {
@@ -38,35 +39,47 @@ RANKING: Schema = {"run_date": "date", "cap_rank": "int", "symbol": "string", "s
 
 _PRICE_FIELDS = ["seq", "asset_id", "current_price", "last_updated"]
 
+_PRICES: Schema = {name: sql_type for name, sql_type in QUOTES.items() if name != "symbol"} | {"quote_date": "date"}
+
 _STANDINGS: Schema = {"symbol": "string", "inserted_at": "date", "market_cap": "bigint", "seq": "bigint"}
 
 
-def quote_dedup_job(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Append each quote, that is each asset and instant, to the Parquet table at ``path`` exactly once."""
-    quotes = first_sightings(timed_quotes(feed).select(*QUOTES), ["asset_id", "quoted_at"])
-    return quotes.writeStream.format("parquet").option("path", path)
+def _filed(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumn("quote_date", filing_day(F.col("quoted_at").cast("date")))
+
+
+def quote_table(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, QUOTES | {"quote_date": "date"}, "quote_date", ["asset_id", "quoted_at"])
+
+
+def quote_dedup_job(feed: DataFrame, table: DayTable) -> DataStreamWriter:
+    """Append each quote, that is each asset and instant, exactly once. The table is the memory of what passed."""
+
+    def pass_on(quotes: DataFrame, _increment: int) -> None:
+        table.append_new(latest_per_key(quotes, table.keys, ["seq"]))
+
+    return _filed(timed_quotes(feed).select(*QUOTES)).writeStream.foreachBatch(pass_on)
 
 
 def candle_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, CANDLES, "quote_date", ["asset_id", "hour_start"])
 
 
-def hourly_candles_job(feed: DataFrame, table: DayTable) -> DataStreamWriter:
+def hourly_candles_job(feed: DataFrame, table: DayTable, state_path: str) -> DataStreamWriter:
     """Keep one candle per asset and hour of the quotes' own time. A late quote corrects its candle."""
-    price, order = F.col("current_price"), F.struct("quoted_at", "seq")
-    candles = (
-        first_sightings(priced_quotes(feed).select("seq", "asset_id", "quoted_at", price), ["seq"])
-        .groupBy("asset_id", hour_start(F.col("quoted_at")).alias("hour_start"))
-        .agg(
+
+    def candles(prices: DataFrame) -> DataFrame:
+        price, order = F.col("current_price"), F.struct("quoted_at", "seq")
+        return prices.groupBy("quote_date", "asset_id", hour_start(F.col("quoted_at")).alias("hour_start")).agg(
             F.count("*").alias("records"),
             F.min_by(price, order).alias("open_price"),
             F.max(price).alias("high_price"),
             F.min(price).alias("low_price"),
             F.max_by(price, order).alias("close_price"),
         )
-        .withColumn("quote_date", F.col("hour_start").cast("date"))
-    )
-    return candles.writeStream.outputMode("update").foreachBatch(lambda changed, _increment: table.upsert(changed))
+
+    seen = DayTable(feed.sparkSession, state_path, _PRICES, "quote_date", ["seq"])
+    return summary_job(_filed(priced_quotes(feed)), seen, candles, table)
 
 
 def ranking_table(spark: SparkSession, path: str) -> DayTable:
@@ -92,8 +105,9 @@ def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct quotes of the streamed feed, although polls fetch unchanged quotes again and come twice."""
     out = new_folder(spark, "quote-stream")
     feed = read_table(spark, data_dir, "market_feed").select("symbol", *_PRICE_FIELDS)
-    replay(feed, F.col("seq"), out, lambda stream: quote_dedup_job(stream, f"{out}/quotes"))
-    return spark.read.schema(ddl(QUOTES)).parquet(f"{out}/quotes")
+    table = quote_table(spark, f"{out}/quotes")
+    replay(feed, F.col("seq"), out, lambda stream: quote_dedup_job(stream, table))
+    return table.read().drop("quote_date")
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +115,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "candle-stream")
     table = candle_table(spark, f"{out}/candles")
     feed = read_table(spark, data_dir, "market_feed").select(*_PRICE_FIELDS)
-    replay(feed, F.col("seq"), out, lambda stream: hourly_candles_job(stream, table))
+    replay(feed, F.col("seq"), out, lambda stream: hourly_candles_job(stream, table, f"{out}/prices"))
     return table.read().drop("quote_date")
 
 

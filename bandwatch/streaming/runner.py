@@ -1,52 +1,62 @@
 """Running streaming jobs over what has landed so far, and replaying stored tables through them."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bandwatch.operators.skew import spread
-from bandwatch.session import preferring
+from bandwatch.operators.skew import estimated_bytes, spread
 from bandwatch.workspace import ScratchFolder
 
-# No record is ever too late for these jobs, so their state has no watermark and belongs on disk, not in the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# About the most input whose work a stop can lose.
+MAX_INCREMENT_BYTES = 64 * 2**30
 
 
-def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Resume ``job`` from ``checkpoint``, process everything that has landed, and stop."""
-    with preferring(spark, STATE_SETTINGS):
-        query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(
-    rows: DataFrame, order: Column, folder: str, job: Callable[[DataFrame], DataStreamWriter], increments: int = 2
+    rows: DataFrame,
+    order: Column,
+    folder: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    max_increment_bytes: int = MAX_INCREMENT_BYTES,
 ) -> None:
-    """Feed a stored table to a streaming job in increments of about equal size, along the whole numbers in ``order``.
+    """Feed a stored table to a streaming job in two or more like increments, along the whole numbers in ``order``.
 
-    Each increment lands as files, and the job is started for it and stopped again, as under a scheduler. Rows that are
-    equal in ``order`` land together. The job's checkpoint stays under ``folder``; the landed copies do not.
+    The table is split in one pass. Each increment then lands as files, and the job is started for it and stopped again,
+    as under a scheduler. Rows that are equal in ``order`` land together. The job's checkpoint stays under ``folder``;
+    the landed copies do not.
     """
     spark = rows.sparkSession
+    increments = max(2, math.ceil(estimated_bytes(rows) / max_increment_bytes))
     shares = [step / increments for step in range(1, increments)]
-    cuts = (rows.agg(F.percentile_approx(order, shares, 100)).head()[0] or []) if shares else []
-    increment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = rows.agg(F.percentile_approx(order, shares, 50 * increments)).head()[0] or []
 
-    # State cannot be repartitioned adaptively, so a session without a setting gets one partition per input split.
-    partitions = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    landing = ScratchFolder(spark, folder, "landing")
+    copies = ScratchFolder(spark, folder, "landing")
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     try:
-        with preferring(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            for number in range(len(cuts) + 1):
-                spread(rows.where(increment == number)).write.mode("append").parquet(landing.path)
-                drain(spark, job(spark.readStream.schema(rows.schema).parquet(landing.path)), f"{folder}/checkpoint")
+        numbered = spread(rows).withColumn("increment", _cuts_below(order, cuts))
+        numbered.write.partitionBy("increment").parquet(f"{copies.path}/waiting")
+        # Even an empty table makes one increment, so that the job creates its outputs.
+        if not cuts:
+            rows.write.parquet(f"{copies.path}/waiting/increment=0")
+        for number in range(len(cuts) + 1):
+            if copies.has(f"waiting/increment={number}"):
+                copies.move(f"waiting/increment={number}", f"landed/{number}")
+                drain(job(reader.parquet(f"{copies.path}/landed")), f"{folder}/checkpoint")
     finally:
-        landing.remove()
+        copies.remove()
+
+
+def _cuts_below(value: Column, cuts: list[int], passed: int = 0) -> Column:
+    """How many of the sorted ``cuts`` are less than ``value``, by bisection."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    upper = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value > cuts[middle], upper).otherwise(_cuts_below(value, cuts[:middle], passed))

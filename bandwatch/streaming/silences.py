@@ -53,7 +53,7 @@ def feed_silences_job(feed: DataFrame, path: str, max_quiet: timedelta = MAX_QUI
 
 def read_silences(spark: SparkSession, path: str) -> DataFrame:
     """All silences recorded so far. Those that still last have no ``next_seen_at``."""
-    still_open = spark.read.schema(ddl(SILENCES)).parquet(f"{path}/open")
+    still_open = spark.read.schema(ddl(SILENCES)).parquet(f"{path}/open").select(*SILENCES)
     return IncrementLog(spark, f"{path}/closed", SILENCES).read().unionByName(still_open)
 
 

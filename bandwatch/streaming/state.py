@@ -1,30 +1,30 @@
 """State and output that stay right when an increment is processed twice."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.schemas import Schema, ddl
+from bandwatch.sinks.day_table import DayTable
 from bandwatch.workspace import replace_table
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, however far apart its copies arrive.
+def summary_job(
+    stream: DataFrame, records: DayTable, summarise: Callable[[DataFrame], DataFrame], summaries: DayTable
+) -> DataStreamWriter:
+    """Keep ``summaries`` equal to ``summarise`` of all distinct rows of ``stream``, which are kept in ``records``.
 
-    Streaming deduplication has no map-side step and would send all copies of a key to one task, so each Arrow batch
-    first drops its own.
+    A summary must fall on the day of its records. An increment stores those that are new and sums up the days that it
+    touches afresh, so a row may come late, twice or in a replay, and days that are over cost nothing.
     """
 
-    def drop_own_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def update(rows: DataFrame, _increment: int) -> None:
+        touched = records.append_new(rows.select(*records.schema).distinct())
+        summaries.replace_days(summarise(records.read(touched)))
 
-    return stream.mapInArrow(drop_own_copies, stream.schema).dropDuplicates(list(keys))
+    return stream.writeStream.foreachBatch(update)
 
 
 class IncrementLog:
@@ -34,7 +34,7 @@ class IncrementLog:
         self.spark, self.path, self.schema = spark, path, schema
 
     def write(self, increment: int, rows: DataFrame) -> None:
-        replace_table(rows.select(*self.schema), f"{self.path}/increment={increment}")
+        replace_table(rows.select(*self.schema), self.path, "increment", increment)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
@@ -54,10 +54,7 @@ class CarriedState:
         if increment == 0:
             columns = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in self.schema.items()]
             return self.spark.range(1).select(*columns).limit(0)
-        return self.spark.read.schema(ddl(self.schema)).parquet(self._slot(increment - 1))
+        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/slot={(increment - 1) % 2}")
 
     def save(self, increment: int, rows: DataFrame) -> DataFrame:
-        return replace_table(rows.select(*self.schema), self._slot(increment))
-
-    def _slot(self, increment: int) -> str:
-        return f"{self.path}/slot-{increment % 2}"
+        return replace_table(rows.select(*self.schema), self.path, "slot", increment % 2)

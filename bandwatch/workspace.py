@@ -1,20 +1,19 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What Spark leaves in the folder of an unpartitioned Parquet table, checksums included.
-_TABLE_FILE = re.compile(r"\.?(part-.*\.parquet|_SUCCESS|_temporary)(\.crc)?")
-
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -48,6 +47,13 @@ class ScratchFolder(Folder):
     def unmark(self, name: str) -> None:
         self._fs.delete(self._as_path(self._root, name), False)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something inside this folder another place inside it."""
+        target = self._as_path(self._root, new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._as_path(self._root, name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def remove(self) -> None:
         self._fs.delete(self._root, True)
 
@@ -77,12 +83,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of the table's earlier version, if any. A folder that holds anything else is refused."""
-    if strays := [name for name in Folder(rows.sparkSession, path).names() if not _TABLE_FILE.fullmatch(name)]:
+def replace_table(rows: DataFrame, path: str, label: str = "version", value: str | int = "current") -> DataFrame:
+    """Store ``rows`` in place of the table's earlier version, if any, which a failed write leaves as it was.
+
+    The rows lie in the subfolder ``<label>=<value>``, so that Spark writes them in full before it swaps them in. Other
+    values are left alone, and a folder that holds anything else is refused.
+    """
+    spark, is_own = rows.sparkSession, re.compile(rf"{label}=.*|[._].*").fullmatch
+    if strays := [name for name in Folder(spark, path).names() if not is_own(name)]:
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {min(strays)}")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    version = Folder(spark, f"{path}/{label}={value}")
+    earlier_files = version.names()
+    writer = rows.withColumn(label, F.lit(value)).write.partitionBy(label).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    # Without a single row there was nothing to swap in.
+    if version.names() == earlier_files:
+        rows.limit(0).write.mode("overwrite").parquet(version.path)
+    return spark.read.schema(rows.schema).parquet(version.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -93,11 +110,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _materialize_in(_scope.get(), rows)
 
 
+def materialize_slices(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> Iterator[DataFrame]:
+    """All of ``rows``, which are unique on ``keys``, as stored tables of about ``slice_rows`` rows at most."""
+    rows = materialize(rows)
+    slices = math.ceil(rows.count() / slice_rows)
+    if slices <= 1:
+        yield from [rows] * slices
+        return
+    folder = _scratch_folder(_scope.get(), rows.sparkSession)
+    numbered = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+    numbered.repartition("slice").write.partitionBy("slice").parquet(folder.path)
+    for name in sorted(folder.names()):
+        if name.startswith("slice="):
+            yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+
+
 def _materialize_in(scope: list[ScratchFolder] | None, rows: DataFrame) -> DataFrame:
-    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
+    return write_table(rows, _scratch_folder(scope, rows.sparkSession).path)
+
+
+def _scratch_folder(scope: list[ScratchFolder] | None, spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, shared_folder(spark), "scratch")
     if scope is not None:
         scope.append(folder)
-    return write_table(rows, folder.path)
+    return folder
 
 
 @contextmanager

@@ -4,17 +4,19 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from bandwatch.operators.alerts import MissingBandError, check_quotes
+from bandwatch.operators.alerts import MissingBandError, check_quotes, snapshot_breaches
 from bandwatch.plans.alerting.history import check_history, unruled_symbols
 from bandwatch.plans.alerting.recipients import alert_recipients, queue_digests
-from bandwatch.plans.mail.delivery import deliver, delivery_log
+from bandwatch.plans.mail.delivery import deliver, delivery_log, queue_unmailed
 from bandwatch.plans.rules.tuning import propose_bands
 from bandwatch.schemas import BANDS, CONFIGS, FEED, MAIL_ATTEMPTS, SNAPSHOTS
 from bandwatch.sinks import stores
-from bandwatch.sinks.mail import Message, smtp_sender
+from bandwatch.sinks.mail import Message, SmtpSender
 from bandwatch.sources.threshold_files import UnusableDocumentError, read_threshold_files, write_threshold_files
 from tests.rows import DAY, MIDNIGHT, day, frame, quote, snapshot, values
 
+MESSAGE = Message("key", "to@x.invalid", "from@x.invalid", "Subject", "<p>Body</p>", DAY)
+
 
 @pytest.fixture
 def outbox(spark, tmp_path):
@@ -168,13 +170,67 @@ def test_delivery_carries_on_past_failures_and_retries_only_them(spark, outbox,
     assert run({}, resend=True, since=day(1)) == ([], [])
 
 
-def test_the_smtp_sender_logs_in_only_over_tls(monkeypatch):
+def test_the_smtp_sender_logs_in_once_and_only_over_tls(monkeypatch):
     monkeypatch.setattr(smtplib, "SMTP", connect := MagicMock())
     # The user and password are made up for this test.
-    send = smtp_sender("relay.invalid", login=("user", "not-a-password"))
-    assert send(Message("key", "to@x.invalid", "from@x.invalid", "Subject", "<p>Body</p>", DAY)) == 250
+    send = SmtpSender("relay.invalid", login=("user", "not-a-password"))
+    assert [send(MESSAGE), send(MESSAGE)] == [250, 250]
+    send.close()
 
-    relay = connect.return_value.__enter__.return_value
-    assert [call[0] for call in relay.method_calls] == ["starttls", "login", "send_message"]
+    relay = connect.return_value
+    assert [call[0] for call in relay.method_calls] == ["starttls", "login", *["send_message"] * 2, "quit", "close"]
     mail = relay.send_message.call_args.args[0]
     assert (mail["To"], mail.get_content_type(), mail.get_content()) == ("to@x.invalid", "text/html", "<p>Body</p>\n")
+
+
+def test_the_smtp_sender_reconnects_after_a_broken_connection_but_not_after_a_refused_address(monkeypatch):
+    monkeypatch.setattr(smtplib, "SMTP", connect := MagicMock())
+    errors = [smtplib.SMTPRecipientsRefused({}), smtplib.SMTPServerDisconnected()]
+    connect.return_value.send_message.side_effect = [*errors, None]
+    send = SmtpSender("relay.invalid")
+    for error in errors:
+        with pytest.raises(type(error)):
+            send(MESSAGE)
+    assert connect.call_count == 1
+    assert send(MESSAGE) == 250 and connect.call_count == 2
+
+
+def test_a_stopped_delivery_repeats_only_the_slice_in_flight(spark, outbox, tmp_path):
+    history = frame(spark, SNAPSHOTS, [snapshot(f"s{n}", pct=5) for n in range(40)])
+    check_history(history, frame(spark, BANDS, [(f"s{n}", -1.0, 1.0) for n in range(40)]), outbox)
+    log, calls = delivery_log(spark, tmp_path / "log"), tmp_path / "calls"
+    calls.touch()
+
+    def sender_stopping_after(messages: int):
+        def send(message: Message) -> int:
+            if len(calls.read_text().split()) == messages:
+                raise SystemExit("stopped")
+            with calls.open("a") as seen:
+                seen.write(message.alert_key + "\n")
+            return 202
+
+        return send
+
+    with pytest.raises(Exception, match="stopped"):
+        deliver(outbox, log, sender_stopping_after(35), connections=1, slice_size=5)
+    logged = values(log.read(), "alert_key")
+    assert 25 < len(logged) <= 35 and logged == sorted(calls.read_text().split()[: len(logged)])
+
+    deliver(outbox, log, sender_stopping_after(-1), connections=1, slice_size=5)
+    assert sorted(logged + calls.read_text().split()[35:]) == values(outbox.read(), "alert_key")
+
+
+def test_messages_that_were_accepted_before_never_enter_the_outbox(spark, outbox):
+    history = frame(spark, SNAPSHOTS, [snapshot("aaa", day(n), 5) for n in range(3)])
+    past = [(n, f"aaa_{day(n)}_above", "me", MIDNIGHT, status, None) for n, status in enumerate([202, 500])]
+    breaches = snapshot_breaches(history, frame(spark, BANDS, [("aaa", -1.0, 1.0)]))
+    assert values(queue_unmailed(breaches, frame(spark, MAIL_ATTEMPTS, past * 2), outbox, "me"), "inserted_at") == [DAY]
+    assert values(outbox.read(), "alert_date") == [day(1), day(2)]
+
+
+def test_rows_without_a_rule_are_stored_until_they_get_one(spark, outbox, tmp_path):
+    history, report = frame(spark, SNAPSHOTS, [snapshot("aaa"), snapshot("new")]), str(tmp_path / "unruled")
+    for ruled, expected in ((["aaa"], ["new_2024-04-01"]), (["aaa", "new"], [])):
+        bands = frame(spark, BANDS, [(symbol, -1.0, 1.0) for symbol in ruled])
+        check_history(history, bands, outbox, unruled_report=report)
+        assert values(spark.read.parquet(report), "id") == expected

@@ -107,6 +107,19 @@ def test_appending_new_rows_keeps_the_stored_ones(spark, table):
     assert content(table) == sorted([*STORED, BATCH[1], BATCH[3]])
 
 
+def test_an_update_replaces_stored_rows_and_adds_none(spark, table):
+    table.update(frame(spark, SCHEMA, BATCH))
+    assert content(table) == [STORED[0], BATCH[0], STORED[2], BATCH[2]]
+
+
+def test_an_interrupted_versioned_publish_is_finished_by_the_next_append(spark, table, monkeypatch):
+    interrupt_after_writing(monkeypatch, "id = 'b1'")
+    with pytest.raises(InterruptedError):
+        table.upsert(frame(spark, SCHEMA, [("a1", 5, day(1)), ("b1", 25, day(1))]), version=["price"])
+    table.append_new(frame(spark, SCHEMA, [("a1", 6, day(1)), ("e1", 50, day(1))]))
+    assert values(table.read([day(1)]), "price") == [11, 25, 40, 50]
+
+
 def test_reading_some_days_lists_only_their_files(table):
     assert all(f"day={day(1)}" in name for name in table.read([day(1), day(9)]).inputFiles())
     assert table.read([day(9)]).isEmpty()

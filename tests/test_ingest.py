@@ -1,7 +1,7 @@
 import io
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -25,7 +25,7 @@ def test_default_options_ask_for_the_ten_largest_in_usd():
     assert ListingOptions().parameters(3) == expected
 
 
-def test_pages_are_retried_once_and_only_good_answers_land(spark, tmp_path):
+def test_pages_are_retried_once_after_a_pause_and_only_good_answers_land(spark, tmp_path, monkeypatch):
     good = '[ {"symbol": "é"},\n{"symbol": "b"} ]'
     # A made-up API: each page's answers, in turn. None stands for a timeout.
     script = {
@@ -46,7 +46,11 @@ def test_pages_are_retried_once_and_only_good_answers_land(spark, tmp_path):
             raise TimeoutError
         return script[page][earlier]
 
-    landing = str(tmp_path / "landing")
+    def pause(delay: timedelta) -> None:
+        pauses.append((delay, len(list(calls.iterdir()))))
+
+    landing, pauses = str(tmp_path / "landing"), []
+    monkeypatch.setattr(transports, "_pause", pause)
     outcomes = fetch_listing(page_requests(spark, DAY, fetch_id=9, pages=5), live_transport(get, 3), landing)
 
     assert values(outcomes, "page_no", "attempts", "status_code", "records", "error_text") == [
@@ -59,6 +63,7 @@ def test_pages_are_retried_once_and_only_good_answers_land(spark, tmp_path):
     landed = read_responses(spark, landing)
     assert values(landed, "page_no", "fetch_id", "run_date", "body") == [(1, 9, DAY, good), (2, 9, DAY, "[]")]
     assert len(list(calls.iterdir())) == 9
+    assert pauses == [(timedelta(minutes=5), 5)]
 
 
 def test_the_http_getter_reports_a_refusal_with_its_status(monkeypatch):
@@ -125,5 +130,5 @@ def test_a_stream_may_be_defined_before_anything_has_landed(spark, tmp_path, lay
         (page := folder / f"run_date={DAY}" / "fetch=1" / "page=2").mkdir(parents=True)
         (page / "body.json").write_text("[]")
     job = stream.writeStream.foreachBatch(lambda rows, _: seen.extend(values(rows, "run_date", "page_no", "body")))
-    drain(spark, job, str(tmp_path / "checkpoint"))
+    drain(job, str(tmp_path / "checkpoint"))
     assert seen == [(DAY, 2, "[]")]

@@ -7,17 +7,20 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from bandwatch.operators.alerts import MissingBandError
 from bandwatch.operators.conform import InvalidRecordError, invalid_records, to_snapshots
-from bandwatch.plans.loading.backfill import Backfill
+from bandwatch.plans.ingest.records import loadable_records
+from bandwatch.plans.loading.backfill import Backfill, snapshot_backfill_resume
 from bandwatch.plans.loading.batches import batch_ledger, load_batches
-from bandwatch.plans.loading.daily_run import DailyRun, run_daily
+from bandwatch.plans.loading.daily_run import DailyRun, EmptyDayError, daily_market_run, run_daily
 from bandwatch.plans.loading.feed_load import load_feed, preview_load
 from bandwatch.plans.market.rankings import current_listing
-from bandwatch.schemas import FEED, SNAPSHOTS
+from bandwatch.schemas import FEED, RESPONSES, SNAPSHOTS
 from bandwatch.sinks import stores
 from bandwatch.sinks.day_table import DayTable
 from bandwatch.sinks.warehouse import Warehouse
 from bandwatch.sources.tables import table_path
+from bandwatch.streaming.listings import stream_daily_run, stream_listing_upsert
 from tests.rows import DAY, day, frame, listed, quote, response, snapshot, values, write_tables
 
 
@@ -135,10 +138,10 @@ def test_a_daily_run_that_stops_before_alerting_can_be_repeated(spark, daily, mo
     stores.snapshots(spark, daily.table).create_if_absent(frame(spark, SNAPSHOTS, [snapshot("old", day(-5), -1)]))
     append_new = DayTable.append_new
 
-    def fail_on_the_outbox(table, rows):
+    def fail_on_the_outbox(table, *arguments):
         if table.path == daily.outbox:
             raise InterruptedError
-        append_new(table, rows)
+        return append_new(table, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(DayTable, "append_new", fail_on_the_outbox)
@@ -164,6 +167,31 @@ def test_a_daily_run_can_keep_its_table_in_a_warehouse(spark, daily):
     assert values(stores.outbox(spark, daily.outbox).read(), "alert_key") == ["big_2024-04-01_above"]
 
 
+def test_a_strict_daily_run_fails_on_a_symbol_without_a_rule_and_on_a_lost_day(spark, daily, tmp_path_factory):
+    with pytest.raises(MissingBandError, match="'new'"):
+        run_daily(spark, replace(daily, strict=True))
+    assert values(daily.open_table(spark).read(), "symbol") == ["big", "mid", "new"]
+    assert not stores.outbox(spark, daily.outbox).exists()
+
+    folder = write_tables(tmp_path_factory.mktemp("outage"), api_responses=[response(9, None, status_code=503)])
+    with pytest.raises(EmptyDayError, match="2024-04-01"):
+        run_daily(spark, replace(daily, responses=table_path(folder, "api_responses"), strict=True))
+
+
+@pytest.mark.parametrize("load", [daily_market_run, snapshot_backfill_resume, stream_listing_upsert, stream_daily_run])
+def test_a_number_of_any_excess_is_refused_and_the_earlier_record_wins(spark, tmp_path, load):
+    record = '[{"symbol": "aaa", "last_updated": "2024-04-01T00:00:00Z", "market_cap": %s}]'
+    landed = [response(n, record % cap) for n, cap in enumerate(["500", "1e19", "1e20", "1e30", "-1e9999"])]
+    assert values(load(spark, write_tables(tmp_path, api_responses=landed)), "market_cap") == [500]
+
+
+def test_oversized_numbers_are_quarantined_under_their_columns(spark, tmp_path):
+    quarantine = stores.listing_quarantine(spark, tmp_path)
+    landed = [response(1, [listed("aaa", 1e20, high_24h=1e30), listed("bbb", market_cap_rank=2**31), listed("ccc")])]
+    assert values(loadable_records(frame(spark, RESPONSES, landed), quarantine), "symbol") == ["ccc"]
+    assert values(quarantine.read(), "reasons") == ["high_24h,market_cap", "market_cap_rank"]
+
+
 def user_tables(warehouse: Warehouse) -> list[str]:
     tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') user_tables"
     return values(warehouse.spark.read.jdbc(warehouse.url, tables), "tablename")

@@ -6,7 +6,7 @@ import pytest
 from bandwatch.plans.market.series import publish_latest
 from bandwatch.schemas import SNAPSHOTS
 from bandwatch.session import preferring
-from bandwatch.workspace import keeps_only_its_result, materialize, scratch_scope, shared_folder
+from bandwatch.workspace import keeps_only_its_result, materialize, replace_table, scratch_scope, shared_folder
 from tests.rows import frame, snapshot, values
 
 
@@ -45,6 +45,15 @@ def test_a_published_table_replaces_its_earlier_version_but_no_other_folder(spar
         publish_latest(frame(spark, SNAPSHOTS, []), str(tmp_path))
 
 
+def test_a_failed_replacement_leaves_the_earlier_version_and_an_empty_one_does_not(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="no id"):
+        replace_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('no id')) AS id"), path)
+    assert values(spark.read.parquet(path), "id") == [0, 1, 2]
+    assert replace_table(spark.range(3).where("id > 5"), path).isEmpty() and spark.read.parquet(path).isEmpty()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()
