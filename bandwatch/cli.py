@@ -5,32 +5,46 @@ import os
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch import catalog
 from bandwatch.operators.alerts import DEFAULT_RECIPIENT, DEFAULT_SENDER
 from bandwatch.operators.ranking import PAGE_SIZE
+from bandwatch.plans.alerting.history import check_history
+from bandwatch.plans.alerting.rule_edits import recheck_edits
 from bandwatch.plans.ingest.fetch import fetch_listing, page_requests
 from bandwatch.plans.loading.backfill import Backfill
 from bandwatch.plans.loading.daily_run import DailyRun, run_daily
-from bandwatch.plans.mail.delivery import deliver, delivery_log
+from bandwatch.plans.loading.strict_run import RunFailedError, StrictRun
+from bandwatch.plans.mail.delivery import SLICE_SIZE, deliver, delivery_log
 from bandwatch.session import build_session
 from bandwatch.sinks import stores
-from bandwatch.sinks.mail import smtp_sender
+from bandwatch.sinks.mail import SmtpSender
 from bandwatch.sinks.warehouse import DEFAULT_TABLE, Warehouse
 from bandwatch.sources.landing import LAYOUTS
-from bandwatch.sources.transports import ListingOptions, http_getter, live_transport
+from bandwatch.sources.threshold_files import read_bands
+from bandwatch.sources.transports import RETRY_DELAY, ListingOptions, Transport, http_getter, live_transport
 from bandwatch.streaming.listings import run_incrementally
 from bandwatch.workspace import scratch_scope
 
 
+def _live_requests(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Transport]:
+    requests = page_requests(spark, args.run_date, fetch_id=int(time.time()), pages=args.pages)
+    return requests, live_transport(http_getter(args.url), args.connections, timedelta(seconds=args.retry_delay))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse | None:
+    if not args.table.startswith("jdbc:"):
+        return None
+    login = {"user": args.db_user, "password": os.environ["DB_PASSWORD"]} if args.db_user else {}
+    return Warehouse(spark, args.table, args.db_table, login)
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch pages of the market listing into the landing folder; fail if a page is still missing after a retry."""
-    requests = page_requests(spark, args.run_date, fetch_id=int(time.time()), pages=args.pages)
-    transport = live_transport(http_getter(args.url), args.connections)
-    outcomes = fetch_listing(requests, transport, args.landing, ListingOptions(per_page=args.per_page))
+    outcomes = fetch_listing(*_live_requests(spark, args), args.landing, ListingOptions(per_page=args.per_page))
     if failed := outcomes.where("error_text IS NOT NULL").head():
         raise SystemExit(f"page {failed.page_no}: {failed.error_text}")
 
@@ -38,15 +52,37 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each landed day's largest assets and queue alerts for the stored breaches."""
     options = {field.name: getattr(args, field.name) for field in fields(DailyRun)}
-    if args.table.startswith("jdbc:"):
-        login = {"user": args.db_user, "password": os.environ["DB_PASSWORD"]} if args.db_user else {}
-        options["table"] = Warehouse(spark, args.table, args.db_table, login)
+    options["table"] = _warehouse(spark, args) or args.table
     if args.checkpoint:
         run_incrementally(spark, DailyRun(**options), args.checkpoint)
     else:
         run_daily(spark, DailyRun(**options)).groupBy("condition").count().show()
 
 
+def _strict_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch, load and check in one chain, record the outcome in the ledger, and fail at the first failed step."""
+    chain = StrictRun(**{field.name: getattr(args, field.name) for field in fields(StrictRun)})
+    try:
+        chain.run(*_live_requests(spark, args), ListingOptions(per_page=args.per_page)).show(truncate=False)
+    except RunFailedError as failure:
+        raise SystemExit(str(failure)) from failure
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored history against the rules and queue its breaches, without loading anything."""
+    table = _warehouse(spark, args) or stores.snapshots(spark, args.table)
+    names = ("first_day", "last_day", "to_email", "from_email", "strict", "unruled_report")
+    options = {name: getattr(args, name) for name in names}
+    check = check_history(table.read(), read_bands(spark, args.rules), stores.outbox(spark, args.outbox), **options)
+    print(f"{check.alerts.count()} breaches, {check.without_rule.count()} rows without a rule")
+
+
+def _recheck(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Queue the alerts that each recipient's last rule edit raises or reverses in the stored history."""
+    days = args.first_day, args.last_day
+    recheck_edits(spark, args.table, args.configs, args.outbox, *days, args.from_email).groupBy("effect").count().show()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the snapshot table for all assets, or resume a rebuild that was stopped."""
     table = Backfill(spark, args.responses, args.table, args.quarantine, args.layout).run(args.days_per_step)
@@ -56,10 +92,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mail the outbox's undelivered messages. With --smtp-user, the password is read from SMTP_PASSWORD."""
     login = (args.smtp_user, os.environ["SMTP_PASSWORD"]) if args.smtp_user else None
-    sender = smtp_sender(args.smtp_host, args.smtp_port, login)
+    sender = SmtpSender(args.smtp_host, args.smtp_port, login)
     outbox, log = stores.outbox(spark, args.outbox), delivery_log(spark, args.log)
-    statuses = deliver(outbox, log, sender, since=args.since, resend=args.resend, connections=args.connections)
-    statuses.groupBy("status").count().show()
+    options = {name: getattr(args, name) for name in ("since", "resend", "connections", "slice_size")}
+    deliver(outbox, log, sender, **options).groupBy("status").count().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,20 +120,35 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     fetch = command("fetch", _fetch, "--url", "--landing")
-    fetch.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
-    fetch.add_argument("--pages", type=int, default=1)
-    fetch.add_argument("--per-page", type=int, default=PAGE_SIZE)
-    fetch.add_argument("--connections", type=int, default=8)
-
     daily = command("daily-run", _daily_run, "--responses", "--rules", "--table", "--outbox", "--quarantine")
+    strict = command("strict-run", _strict_run, "--url", "--rules", "--table", "--outbox", "--ledger")
+    check = command("check", _check, "--rules", "--table", "--outbox")
+    recheck = command("recheck", _recheck, "--configs", "--table", "--outbox")
+
+    for fetching in (fetch, strict):
+        fetching.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+        fetching.add_argument("--pages", type=int, default=1)
+        fetching.add_argument("--per-page", type=int, default=PAGE_SIZE)
+        fetching.add_argument("--connections", type=int, default=8)
+        fetching.add_argument("--retry-delay", type=float, default=RETRY_DELAY.total_seconds(), help="in seconds")
+    for loading in (daily, strict):
+        loading.add_argument("--top-n", type=int, default=PAGE_SIZE)
+    for checking in (daily, check):
+        checking.add_argument("--db-table", default=DEFAULT_TABLE, help="the table's name, if --table is a JDBC URL")
+        checking.add_argument("--db-user", help="the database user, whose password is read from DB_PASSWORD")
+        checking.add_argument("--strict", action="store_true", help="fail where the job would otherwise go on")
+    for ranged in (check, recheck):
+        ranged.add_argument("--first-day", type=date.fromisoformat)
+        ranged.add_argument("--last-day", type=date.fromisoformat)
+    for alerting in (daily, strict, check):
+        alerting.add_argument("--to-email", default=DEFAULT_RECIPIENT)
+    for alerting in (daily, strict, check, recheck):
+        alerting.add_argument("--from-email", default=DEFAULT_SENDER)
+
+    check.add_argument("--unruled-report", help="a folder for the rows that have no rule")
     daily.add_argument("--layout", choices=LAYOUTS, default="parquet")
-    daily.add_argument("--db-table", default=DEFAULT_TABLE, help="the table's name, if --table is a JDBC URL")
-    daily.add_argument("--db-user", help="the database user, whose password is read from DB_PASSWORD")
     daily.add_argument("--since", type=date.fromisoformat, help="skip landed days before this one")
     daily.add_argument("--checkpoint", help="read only newly landed responses, and check only their rows")
-    daily.add_argument("--top-n", type=int, default=PAGE_SIZE)
-    daily.add_argument("--to-email", default=DEFAULT_RECIPIENT)
-    daily.add_argument("--from-email", default=DEFAULT_SENDER)
 
     backfill = command("backfill", _backfill, "--responses", "--table", "--quarantine")
     backfill.add_argument("--layout", choices=LAYOUTS, default="parquet")
@@ -109,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     mail.add_argument("--since", type=date.fromisoformat, help="skip the alerts of earlier days")
     mail.add_argument("--resend", action="store_true", help="also send what has been accepted before")
     mail.add_argument("--connections", type=int, default=8)
+    mail.add_argument("--slice-size", type=int, default=SLICE_SIZE, help="about the most that a stop can repeat")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog.queries(), metavar="name")

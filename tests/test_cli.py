@@ -3,7 +3,8 @@ import json
 import pytest
 
 from bandwatch import cli
-from tests.rows import listed, values
+from bandwatch.sources.tables import table_path
+from tests.rows import day, listed, snapshot, values, write_tables
 
 
 def test_fetch_load_and_deliver_from_the_command_line(spark, tmp_path, monkeypatch):
@@ -17,7 +18,7 @@ def test_fetch_load_and_deliver_from_the_command_line(spark, tmp_path, monkeypat
 
     # A made-up market API and mail relay.
     monkeypatch.setattr(cli, "http_getter", lambda url: lambda parameters: (200, body))
-    monkeypatch.setattr(cli, "smtp_sender", lambda *settings: send)
+    monkeypatch.setattr(cli, "SmtpSender", lambda *settings: send)
 
     def paths(*options: str) -> list[str]:
         return [f"--{option}={tmp_path / option}" for option in options]
@@ -34,7 +35,7 @@ def test_fetch_load_and_deliver_from_the_command_line(spark, tmp_path, monkeypat
 def test_a_lost_page_fails_the_fetch_with_its_status(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "http_getter", lambda url: lambda parameters: (429, "slow down"))
     with pytest.raises(SystemExit, match="page 1: API request failed with status code 429"):
-        cli.main(["fetch", "--url=unused", f"--landing={tmp_path}"])
+        cli.main(["fetch", "--url=unused", "--retry-delay=0", f"--landing={tmp_path}"])
 
 
 def test_a_query_can_be_listed_and_written(spark, odd_dir, tmp_path, capsys):
@@ -42,3 +43,12 @@ def test_a_query_can_be_listed_and_written(spark, odd_dir, tmp_path, capsys):
     assert "missed_run_days" in capsys.readouterr().out
     cli.main(["query", "missed_run_days", odd_dir, f"--output={tmp_path / 'out'}"])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_a_range_of_days_can_be_checked_without_a_load(spark, tmp_path, capsys):
+    history = [snapshot(symbol, day(n), 5) for symbol in ("aaa", "bbb") for n in range(3)]
+    folder = write_tables(tmp_path, market_history=history, alert_bands=[("aaa", -1.0, 1.0)])
+    inputs = [f"--table={table_path(folder, 'market_history')}", f"--rules={table_path(folder, 'alert_bands')}"]
+    cli.main(["check", *inputs, f"--outbox={tmp_path / 'outbox'}", f"--first-day={day(1)}"])
+    assert "2 breaches, 2 rows without a rule" in capsys.readouterr().out
+    assert values(spark.read.parquet(str(tmp_path / "outbox")), "alert_date") == [day(1), day(2)]
