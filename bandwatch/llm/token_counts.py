@@ -7,21 +7,18 @@ The commonest pre-tokens, which would be the hot keys of that join, are broadcas
 the rare ones are shuffled.
 """
 
-import json
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bandwatch.llm.documents import per_text, utf8
+from bandwatch.llm.pretokenizers import Pretokenizer, pretokenizer_for
 from bandwatch.workspace import materialize
 
 # The most memory that the broadcast pre-tokens take in a task, at this many bytes for each beside its text.
@@ -31,10 +28,6 @@ _ENTRY_BYTES = 100
 # A task hands on its tally of pre-tokens whenever it has this many distinct ones.
 _MAX_TALLY = 400_000
 
-# How byte-level tokenizers cut text into pre-tokens.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
-
 
 def count_tokens(
     docs: DataFrame,
@@ -46,27 +39,30 @@ def count_tokens(
 ) -> DataFrame:
     """Per document: ``id``, ``n_bytes`` in UTF-8, and the ``n_tokens`` that the tokenizer gives for its whole text.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; it is read where the application starts. No begin
-    or end token is added, nothing is cut off or padded, and a special token's string within a text counts as that
-    token.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file or a SentencePiece model, and is read where the application starts.
+    No begin or end token is added, nothing is cut off or padded, and special tokens' strings within a text count as
+    they do by default in that library.
 
     A null or empty text has no bytes and no tokens. Rows that repeat both id and text, null or not, are one document
     and give one row. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
+    kind, definition = pretokenizer_for(tokenizer_file), context.broadcast(Path(tokenizer_file).read_bytes())
 
+    def load() -> Pretokenizer:
+        return kind(definition.value)
+
+    texts = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
     vocabulary = materialize(
         texts.select("text")
-        .mapInArrow(partial(_tally, definition), "pretoken string, occurrences bigint")
+        .mapInArrow(partial(_tally, load), "pretoken string, occurrences bigint")
         .groupBy("pretoken")
         .agg(F.floor(2 * F.log2(F.sum("occurrences"))).alias("commonness"))
-        .withColumn("pieces", per_text(lambda: Pretokenizer(definition.value).pieces, "int", F.col("pretoken")))
+        .withColumn("pieces", per_text(lambda: load().pieces, "int", F.col("pretoken")))
     )
     is_common = F.col("commonness") > _commonest_left_out(vocabulary, max_broadcast_bytes)
     common = vocabulary.where(is_common).select("pretoken", "pieces").toArrow().to_pydict()
-    splitter = partial(_splitter, definition, context.broadcast(dict(zip(common["pretoken"], common["pieces"]))))
+    splitter = partial(_splitter, load, context.broadcast(dict(zip(common["pretoken"], common["pieces"]))))
 
     split = per_text(splitter, "struct<tokens: bigint, rare: map<string, int>>", F.col("text"))
     frequencies = texts.select(
@@ -104,64 +100,8 @@ def _commonest_left_out(vocabulary: DataFrame, max_bytes: int) -> int:
     return -1
 
 
-class Pretokenizer:
-    """The two halves of a tokenizer: cutting a text into pre-tokens, and counting the pieces of one of them."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
-            raise ValueError("only added tokens that match their exact text are supported")
-        self._added = {token.content for token in added}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        settings = json.loads(definition)
-        standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        cuts_as_standard = standard.items() <= (settings["pre_tokenizer"] or {}).items()
-        self._is_byte_level = cuts_as_standard and not settings["normalizer"]
-        self._pattern = regex.compile(_BYTE_LEVEL_PATTERN)
-        self._agreed: dict[str, bool] = {}
-
-    def split(self, text: bytes) -> list[str]:
-        pretokens = []
-        for part in self._added_pattern.split(text.decode(errors="replace")):
-            pretokens += [part] if part in self._added else self._split_plain(part)
-        return pretokens
-
-    def pieces(self, pretoken: bytes) -> int:
-        word = pretoken.decode()
-        if word in self._added:
-            return 1
-        parts = [part for part, _ in self._library_split(word)] if self._is_byte_level else [word]
-        return sum(len(self._tokenizer.model.tokenize(part)) for part in parts)
-
-    def _split_plain(self, text: str) -> list[str]:
-        """The library's own cuts. The usual byte-level ones come several times faster from their regular expression."""
-        if not self._is_byte_level:
-            normalizer = self._tokenizer.normalizer
-            return [part for part, _ in self._library_split(normalizer.normalize_str(text) if normalizer else text)]
-        if text.isascii() or all(map(self._is_agreed, set(_BEYOND_LATIN_1.findall(text)))):
-            return self._pattern.findall(text, concurrent=False)
-        return self._library_slices(text)
-
-    def _is_agreed(self, character: str) -> bool:
-        """Whether the expression and the library class a character alike; their Unicode versions may differ."""
-        if character not in self._agreed:
-            probe = character.join(["a", "1", "!", ""])
-            self._agreed[character] = self._pattern.findall(probe) == self._library_slices(probe)
-        return self._agreed[character]
-
-    def _library_slices(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._library_split(text)]
-
-    def _library_split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
-        cutter = self._tokenizer.pre_tokenizer
-        return [(text, (0, len(text)))] if cutter is None else cutter.pre_tokenize_str(text)
-
-
-def _tally(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pretokenizer, tally = Pretokenizer(definition.value), Counter()
+def _tally(load: Callable[[], Pretokenizer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pretokenizer, tally = load(), Counter()
 
     def handed_on() -> pa.RecordBatch:
         columns = {"pretoken": pa.array(list(tally), pa.string()), "occurrences": pa.array(tally.values(), pa.int64())}
@@ -176,9 +116,9 @@ def _tally(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
     yield handed_on()
 
 
-def _splitter(definition: Broadcast, common: Broadcast) -> Callable[[bytes], tuple]:
+def _splitter(load: Callable[[], Pretokenizer], common: Broadcast) -> Callable[[bytes], tuple]:
     """For a text: the tokens of its common pre-tokens, and the frequencies of the others."""
-    pretokenizer, pieces_of = Pretokenizer(definition.value), common.value.get
+    pretokenizer, pieces_of = load(), common.value.get
 
     def split(text: bytes) -> tuple[int, list[tuple[str, int]]]:
         tokens, rare = 0, []

@@ -6,27 +6,37 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from bandwatch.llm.token_counts import Pretokenizer, count_tokens
+from bandwatch.llm.pretokenizers import pretokenizer_for
+from bandwatch.llm.token_counts import count_tokens
 from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashing_columns
 
-BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_LEVEL, WORD_LEVEL, SENTENCE_PIECE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000'sé7²!😀語\0", "  ", "'ll", "'S", "the", "e\u0301", "<|endoftext|>", "<|"]
+PIECES += ["▁", "<s>"]
 
 
 def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
-@pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_LEVEL])
+def library_counter(name: str):
+    if name == SENTENCE_PIECE:
+        model = SentencePieceProcessor(model_file=str(tokenizer_file(name)))
+        return lambda text: len(model.encode(text))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
+@pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_LEVEL, SENTENCE_PIECE])
 def counters(request):
     """Counting a text by its pre-tokens, and by the library."""
-    definition = tokenizer_file(request.param).read_text()
-    halves, library = Pretokenizer(definition), Tokenizer.from_str(definition)
+    halves = pretokenizer_for(request.param)(tokenizer_file(request.param).read_bytes())
     return (
         lambda text: sum(halves.pieces(pretoken.encode()) for pretoken in halves.split(text.encode())),
-        lambda text: len(library.encode(text, add_special_tokens=False)),
+        library_counter(request.param),
     )
 
 
@@ -42,17 +52,16 @@ def test_characters_of_all_scripts_and_unicode_versions_count_as_in_the_library(
         assert counters[0](text) == counters[1](text), hex(code)
 
 
-@pytest.mark.parametrize(("name", "max_broadcast_bytes"), [(BYTE_LEVEL, 0), (BYTE_LEVEL, 10**7), (WORD_LEVEL, 3000)])
+@pytest.mark.parametrize(
+    ("name", "max_broadcast_bytes"), [(BYTE_LEVEL, 0), (BYTE_LEVEL, 10**7), (WORD_LEVEL, 3000), (SENTENCE_PIECE, 3000)]
+)
 def test_counts_are_the_same_whatever_share_is_broadcast(spark, as_if_large, name, max_broadcast_bytes):
-    chance, library = random.Random(1), Tokenizer.from_file(str(tokenizer_file(name)))
+    chance, count = random.Random(1), library_counter(name)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(50))) for _ in range(300)]
-    rows = [*enumerate([*texts, None, "", prose(1, 100_000, 500), "x" * 100_000]), (None, "no id"), (0, "the same id")]
+    rows = [*enumerate([*texts, None, "", prose(1, 100_000), "x" * 100_000]), (None, "no id"), (0, "the same id")]
     docs = with_clashing_columns(spark.createDataFrame(rows + rows[:40], DOCUMENTS))
     counts = count_tokens(docs, tokenizer_file(name), max_broadcast_bytes=max_broadcast_bytes).collect()
-    expected = [
-        (doc_id, len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False)))
-        for doc_id, text in rows
-    ]
+    expected = [(doc_id, len((text or "").encode()), count(text or "")) for doc_id, text in rows]
     assert sorted(map(tuple, counts), key=str) == sorted(expected, key=str)
 
 
