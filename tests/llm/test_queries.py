@@ -5,6 +5,7 @@ from collections import Counter
 from urllib.parse import urlsplit
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -16,6 +17,19 @@ from tests.comparison import assert_same_table
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 
+ALL_QUERIES = [
+    queries.benchmark_contamination,
+    queries.url_verdicts,
+    queries.personal_data_spans,
+    queries.source_mix,
+    queries.nearest_vectors,
+    queries.document_token_counts,
+    queries.simhash_components,
+    queries.document_languages,
+    queries.repeated_passage_removal,
+    queries.document_licenses,
+]
+
 
 def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(table_path(data_dir, name), columns=list(columns)).to_pydict().values()))
@@ -126,3 +140,22 @@ def test_document_licenses(result_of, docs):
     assert result_of(queries.document_licenses, "licenses") == {
         doc_id: (",".join(name for name, notice in notices.items() if notice in text),) for doc_id, text in docs
     }
+
+
+@pytest.fixture(scope="module", params=["empty", "all null"])
+def bare_dir(request, data_dir, tmp_path_factory) -> str:
+    """Tables without rows, or with two that have nothing but an id, and with columns named like the results'."""
+    folder, rows = tmp_path_factory.mktemp("bare"), 2 * (request.param == "all null")
+    for name in ("documents", "benchmark", "pages", "labels", "embeddings"):
+        key, *others = pq.read_schema(table_path(data_dir, name))
+        columns = {key.name: pa.array(range(rows), key.type)} | {one.name: pa.nulls(rows, one.type) for one in others}
+        for extra in ("n_words", "size", "host", "spans", "fingerprint", "language", "matches", "vector", "blocked"):
+            columns[extra] = pa.array(["extra"] * rows, pa.string())
+        pq.write_table(pa.table(columns), table_path(folder, name))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", ALL_QUERIES, ids=lambda query: query.__name__)
+def test_bare_tables_give_a_row_per_id(spark, bare_dir, query):
+    expected = [] if query is queries.nearest_vectors else stored(bare_dir, "documents", "doc_id")
+    assert sorted(row[:1] for row in query(spark, bare_dir).collect()) == expected

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +79,12 @@ def test_a_site_with_very_long_addresses_does_not_blow_up_the_mining(spark):
     assert judgements(spark, [url], mined)[url].verdict == "block"
 
 
+def test_a_very_long_address_is_judged_by_all_of_its_tokens(spark, rules):
+    words = map("".join, product("abcdefghij", repeat=5))
+    url = f"http://free.test/{'/'.join(words)}/pills"
+    assert judgements(spark, [url], rules)[url].mined_rule == ["host:free", "path:pills"]
+
+
 @pytest.mark.parametrize("rows", [[], [("http://once.test/", True), (None, True), ("http://a.test/", None)] * 50])
 def test_no_rule_comes_from_no_labels_nulls_or_one_repeated_address(spark, rows):
     mined = mine_block_rules(spark.createDataFrame(rows, LABELLED))
