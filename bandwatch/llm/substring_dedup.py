@@ -18,11 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
-from bandwatch.functions.binding import let
 from bandwatch.llm.documents import document_key, per_text, unused_name, utf8
 from bandwatch.llm.words import AS_WRITTEN, rolling_hashes, word_hashes, word_offsets
 from bandwatch.operators.ordered import number_rows
@@ -92,23 +92,17 @@ def _numbered(docs: DataFrame, key: Column, place: str) -> DataFrame:
 
 def _repeated_intervals(texts: DataFrame, window_words: int, buckets: int) -> DataFrame:
     """Each ``document`` that has repeats, with the maximal intervals of words that they cover."""
-    # Sorted input makes a retried task form the same chunks, and so settle the same windows.
-    parcels = texts.sortWithinPartitions("document").mapInArrow(
-        partial(_deal_windows, window_words, buckets), "bucket int, settled boolean, windows binary"
-    )
-    by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
-    repeats = by_bucket.applyInArrow(_repeats_in_bucket, "document bigint, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return repeats.groupBy("document").agg(let(starts, lambda in_order: _merged(in_order, window_words)))
 
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
 
-def _merged(starts: Column, width: int) -> Column:
-    def stands_apart(start: Column, neighbour: Column) -> Column:
-        return F.coalesce(F.abs(F.get(starts, neighbour) - start) > width, F.lit(True))
-
-    opening = F.filter(starts, lambda start, place: stands_apart(start, place - 1))
-    closing = F.filter(starts, lambda start, place: stands_apart(start, place + 1))
-    return F.zip_with(opening, closing, lambda first, last: F.array(first, last + width))
+    # Sorted input makes a retried task form the same chunks, and so settle the same windows.
+    parcel = from_arrow_schema(_PARCEL)
+    windows = texts.sortWithinPartitions("document").mapInArrow(partial(_deal_windows, window_words, buckets), parcel)
+    repeats = by_bucket(windows).applyInArrow(lambda parcels: _deal_repeats(parcels, buckets), parcel)
+    return by_bucket(repeats).applyInArrow(
+        lambda parcels: _merge_repeats(parcels, window_words), "document bigint, intervals array<array<int>>"
+    )
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
@@ -135,7 +129,11 @@ def _windows(chunk: dict[int, np.ndarray], width: int, buckets: int) -> tuple[np
     words = np.concatenate(list(chunk.values()))
     in_chunk = windows[:, _START] + np.repeat(lengths.cumsum() - lengths, counts)
     windows[:, _HASH] = rolling_hashes(words, width, _HASH_BASE).view(np.int64)[in_chunk]
-    return windows, (rolling_hashes(words, width, _BUCKET_BASE)[in_chunk] >> 32).view(np.int64) % buckets
+    return windows, _bucket_of(rolling_hashes(words, width, _BUCKET_BASE)[in_chunk], buckets)
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 32).view(np.int64) % buckets
 
 
 def _deal_windows(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,16 +143,18 @@ def _deal_windows(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -
         windows, bucket = _windows(chunk, width, buckets)
         settled = _is_repeat(windows)
         bucket[settled] = (turns.integers(buckets) + np.arange(settled.sum()) // _SETTLED_TOGETHER) % buckets
-        address = (2 * bucket + settled).astype(np.min_scalar_type(2 * buckets))
-        order = np.argsort(address, kind="stable")
-        addresses, sizes = np.unique(address, return_counts=True)
-        parcels = [_pack(windows[order[end - size : end]]) for end, size in zip(sizes.cumsum(), sizes)]
-        yield pa.record_batch([addresses // 2, addresses % 2 == 1, parcels], schema=_PARCEL)
+        yield _pack(windows[~settled], bucket[~settled], is_settled=False)
+        yield _pack(windows[settled], bucket[settled], is_settled=True)
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets the shuffle compress away what does not vary."""
-    return windows.view(np.uint8).T.tobytes()
+def _pack(windows: np.ndarray, bucket: np.ndarray, is_settled: bool) -> pa.RecordBatch:
+    """A parcel per bucket: all first bytes, then all second bytes and so on, so that constant ones compress away."""
+    windows = windows[np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")]
+    if is_settled:
+        windows[:, _HASH] = 0
+    addresses, sizes = np.unique(bucket, return_counts=True)
+    parcels = [windows[end - size : end].view(np.uint8).T.tobytes() for end, size in zip(sizes.cumsum(), sizes)]
+    return pa.record_batch([addresses, [is_settled] * len(parcels), parcels], schema=_PARCEL)
 
 
 def _unpack(parcels: pa.ChunkedArray) -> np.ndarray:
@@ -175,14 +175,26 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
     return is_repeat
 
 
-def _repeats_in_bucket(parcels: pa.Table) -> pa.Table:
+def _deal_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Count one bucket's hashes, and send each repeat on to the bucket of its document."""
     is_settled = parcels["settled"].to_numpy()
     contested = _unpack(parcels["windows"].filter(~is_settled))
     repeats = np.concatenate([contested[_is_repeat(contested)], _unpack(parcels["windows"].filter(is_settled))])
-    repeats = repeats[np.argsort(repeats[:, _DOCUMENT], kind="stable")]
-    documents, firsts = np.unique(repeats[:, _DOCUMENT], return_index=True)
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(repeats)), repeats[:, _START].astype(np.int32))
-    return pa.table({"document": documents, "starts": starts})
+    bucket = _bucket_of(repeats[:, _DOCUMENT].view(np.uint64) * np.uint64(_HASH_BASE), buckets)
+    return pa.table(_pack(repeats, bucket, is_settled=True))
+
+
+def _merge_repeats(parcels: pa.Table, width: int) -> pa.Table:
+    """For the documents of one bucket, join the repeats that overlap or adjoin."""
+    repeats = _unpack(parcels["windows"])
+    _, document, start = repeats[np.lexsort((repeats[:, _START], repeats[:, _DOCUMENT]))].T
+    is_break = (document[1:] != document[:-1]) | (np.diff(start) > width)
+    opens, closes = np.append(True, is_break), np.append(is_break, True)
+    edges = np.column_stack([start[opens], start[closes] + width]).astype(np.int32).ravel()
+    intervals = pa.ListArray.from_arrays(np.arange(0, len(edges) + 1, 2), edges)
+    documents, firsts = np.unique(document[opens], return_index=True)
+    by_document = pa.ListArray.from_arrays(np.append(firsts, len(intervals)), intervals)
+    return pa.table({"document": documents, "intervals": by_document})
 
 
 def _cut(text: bytes, intervals: list[list[int]] | None) -> tuple:
