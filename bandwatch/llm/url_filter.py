@@ -4,7 +4,9 @@ FP-growth finds the combinations of tokens that are frequent among blocked addre
 enough confidence become rules, and an inverted index finds the rules that fit an address. All of it runs in the JVM.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from bandwatch.functions.text import ascii_lower
 from bandwatch.llm.documents import unused_name
 from bandwatch.llm.web import host_of, path_of, query_of
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.skew import join_lookup, spread
 from bandwatch.workspace import keeps_only_its_result, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists every subset of a frequent basket, so it gets only the baskets of up to this many tokens.
+_LONGEST_TREE_BASKET = 12
+
 _RULES = "tokens array<string>, anchor string, blocked bigint, confidence double"
 
 
@@ -50,16 +55,12 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_blocked: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 8,
+    max_rule_tokens: int = 3,
 ) -> DataFrame:
-    """Learn, from all labelled addresses, the smallest sets of ``tokens`` that imply a block.
-
-    A rule must fit ``min_support`` of the blocked addresses and at least ``min_blocked`` of them, and
-    ``min_confidence`` of the labelled addresses that it fits must be blocked. Its ``anchor`` is its rarest token.
+    """Learn, from all labelled addresses, the smallest sets of up to ``max_rule_tokens`` that imply a block.
 
-    FP-growth lists every subset of a frequent basket, so an address proposes combinations of its ``basket_tokens`` most
-    telling frequent tokens; there are then at most ``2**basket_tokens / min_support`` proposals. Their support and
-    confidence are counted on whole addresses.
+    A rule's ``tokens`` must fit ``min_support`` of the blocked addresses and at least ``min_blocked`` of them, and
+    ``min_confidence`` of the labelled addresses that they fit must be blocked. Its ``anchor`` is its rarest token.
 
     An address counts once however often it is repeated, and is blocked if at least half of its labels say so. Rows with
     a null address or label are ignored. Too few blocked addresses, or an empty table, give no rules.
@@ -73,7 +74,7 @@ def mine_block_rules(
     )
     blocked = addresses.where("is_blocked")
     blocked_count = blocked.count()
-    least_blocked = max(min_blocked, min_support * blocked_count, 1)
+    least_blocked = max(min_blocked, math.ceil(min_support * blocked_count), 1)
     if blocked_count < least_blocked:
         return labelled.sparkSession.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_RULES}>>")))
 
@@ -84,23 +85,24 @@ def mine_block_rules(
         .agg(*outcome, F.count("*").alias("addresses"))
         .where(F.col("blocked") >= least_blocked)
     )
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
+    # A token that is a rule by itself makes every combination with it redundant.
+    undecided = frequent.where(F.col("confidence") < min_confidence)
     baskets = materialize(
-        join_lookup(blocked.select("url", F.explode("url_tokens").alias("token")), frequent, ["token"])
+        join_lookup(blocked.select("url", F.explode("url_tokens").alias("token")), undecided, ["token"])
         .groupBy("url")
-        .agg(F.slice(most_telling, 1, basket_tokens).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
         .select("items")
     )
-    support = min((least_blocked - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    members = itemsets.select(F.array_sort("items").alias("tokens"), F.explode("items").alias("token"))
+    singles = frequent.select(F.array("token").alias("tokens"))
+    itemsets = reduce(DataFrame.union, _frequent_itemsets(baskets, least_blocked, max_rule_tokens), singles)
+    members = itemsets.withColumn("token", F.explode("tokens"))
     proposals = materialize(
-        members.join(frequent, "token")
+        join_lookup(members, frequent, ["token"])
         .groupBy("tokens")
         .agg(F.min(F.struct("addresses", "token"))["token"].alias("anchor"))
     )
     rules = materialize(
-        _fitting_rules(addresses, proposals)
+        _fitting_rules(spread(addresses), proposals)
         .groupBy("rule.tokens", "rule.anchor")
         .agg(*outcome)
         .where((F.col("blocked") >= least_blocked) & (F.col("confidence") >= min_confidence))
@@ -110,6 +112,29 @@ def mine_block_rules(
     return rules.join(redundant.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti")
 
 
+def _frequent_itemsets(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """Tables of sorted ``tokens`` that together have every set of up to ``max_tokens`` found in ``least`` baskets.
+
+    Such a set is frequent in the short baskets, which FP-growth mines, or else in the long ones, whose small subsets
+    are counted directly. The two share the threshold, so that nothing falls between them.
+    """
+    is_long = F.size("items") > _LONGEST_TREE_BASKET
+    short_count, long_count = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    granted_to_long = min(long_count, least // 2)
+    if short_count >= least - granted_to_long:
+        miner = FPGrowth(minSupport=(least - granted_to_long - 0.5) / short_count)
+        mined = miner.fit(baskets.where(~is_long)).freqItemsets
+        yield mined.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("tokens"))
+    if long_count > granted_to_long:
+        subsets = baskets.where(is_long).groupBy("items").count().withColumn("tokens", F.array().cast("array<string>"))
+        later = F.filter("items", lambda item: F.forall("tokens", lambda token: token < item))
+        for _ in range(max_tokens):
+            subsets = subsets.withColumn("next", F.explode(later))
+            subsets = subsets.withColumn("tokens", F.concat("tokens", F.array("next")))
+            counted = subsets.groupBy("tokens").agg(F.sum("count").alias("baskets"))
+            yield counted.where(F.col("baskets") > granted_to_long).select("tokens")
+
+
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once for every ``rule`` whose tokens are all among its ``url_tokens``.
 

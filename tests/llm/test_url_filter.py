@@ -4,6 +4,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from bandwatch.llm import url_filter
 from bandwatch.llm.queries import SITE_RULES
 from bandwatch.llm.url_filter import SiteRule, judge_urls, mine_block_rules, url_tokens
 from tests.llm.corpora import assert_clashing_columns_kept, plan_of, with_clashing_columns
@@ -72,11 +73,21 @@ def test_of_equally_long_site_rules_a_block_wins(spark, rules):
     assert judgements(spark, ["http://a.test/ab"], rules, tied)["http://a.test/ab"].verdict == "block"
 
 
-def test_a_site_with_very_long_addresses_does_not_blow_up_the_mining(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    rows = [(f"http://deep.test/{path}/{number}", True) for number in range(30)] + [("http://other.test/", False)]
-    url, mined = f"http://deep.test/{path}/new", mine_block_rules(spark.createDataFrame(rows, LABELLED))
-    assert judgements(spark, [url], mined)[url].verdict == "block"
+def test_a_combination_is_found_within_addresses_too_long_for_the_tree(spark):
+    path = "/".join(map("".join, product("abcdef", repeat=2)))
+    pairs = list(product(["free", "dear"], ["pills", "maps"])) * 12
+    rows = [(f"http://{a}.test/{path}/{b}/{n}", (a, b) == ("free", "pills")) for n, (a, b) in enumerate(pairs)]
+    mined = mine_block_rules(spark.createDataFrame(rows, LABELLED))
+    assert [rule.tokens for rule in mined.collect()] == [["host:free", "path:pills"]]
+
+
+def test_a_combination_may_owe_its_support_to_short_and_long_addresses_together(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "_LONGEST_TREE_BASKET", 3)
+    rows = [(f"http://free.test/pills/{n}" + "/more" * (n < 5), True) for n in range(10)]
+    rows += [(f"http://other.test/more/{n}", n < 5) for n in range(20)]
+    rows += [(f"http://{site}/{n}", False) for site in ("free.test", "other.test/pills") for n in range(10)]
+    mined = mine_block_rules(spark.createDataFrame(rows, LABELLED))
+    assert [rule.tokens for rule in mined.collect()] == [["host:free", "path:pills"]]
 
 
 def test_a_very_long_address_is_judged_by_all_of_its_tokens(spark, rules):
