@@ -72,17 +72,16 @@ def top_k(
     """
     rows = materialize(_usable(vectors, id_col, vector_col))
     asked = materialize(_usable(queries, id_col, vector_col))
-    shards = max(math.ceil(rows.count() / shard_rows), 1)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(asked.count() / block_rows), math.ceil(cores / shards))
-    search = partial(_search_cell, k=k, metric=metric, exclude_own_id=exclude_own_id, leaf_rows=leaf_rows)
-
+    shards, query_count = max(math.ceil(rows.count() / shard_rows), cores), asked.count()
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    dealt = rows.select("*", F.lit(False).alias("is_query"), home.alias("shard"), every_block.alias("block"))
-    asked = asked.withColumns({"is_query": F.lit(True), "block": F.pmod(F.hash("id"), F.lit(blocks))})
+    search = partial(_search_cell, k=k, metric=metric, exclude_own_id=exclude_own_id, leaf_rows=leaf_rows)
 
-    def best_of(visits: DataFrame) -> DataFrame:
+    def best_of(visits: DataFrame, visits_per_shard: float) -> DataFrame:
+        blocks = max(math.ceil(visits_per_shard / block_rows), 1)
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        dealt = rows.select("*", F.lit(False).alias("is_query"), home.alias("shard"), every_block.alias("block"))
+        visits = visits.withColumns({"is_query": F.lit(True), "block": F.pmod(F.hash("id"), F.lit(blocks))})
         cells = dealt.unionByName(visits, allowMissingColumns=True)
         cells = cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
         cells = cells.repartitionById(shards * blocks, "cell").groupBy("cell")
@@ -91,14 +90,12 @@ def top_k(
     def ranked(neighbours: DataFrame) -> DataFrame:
         return top_per_group(neighbours, ["query_id"], [F.desc("score"), F.asc("id")], k, "rank")
 
-    found = best_of(asked.withColumn("shard", home))
-    if shards > 1:
-        found = materialize(found)
-        kth = ranked(found).where(F.col("rank") == k)
-        to_beat = kth.select(F.struct("score", "id").alias("to_beat"), F.col("query_id").alias("id"))
-        other_shards = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), home))
-        found = found.unionByName(best_of(asked.join(to_beat, "id", "left").withColumn("shard", other_shards)))
-    return ranked(found).select("query_id", "rank", "id", "score")
+    at_home = materialize(best_of(asked.withColumn("shard", home), query_count / shards))
+    kth = ranked(at_home).where(F.col("rank") == k)
+    to_beat = kth.select(F.struct("score", "id").alias("to_beat"), F.col("query_id").alias("id"))
+    other_shards = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), home))
+    elsewhere = best_of(asked.join(to_beat, "id", "left").withColumn("shard", other_shards), query_count)
+    return ranked(at_home.unionByName(elsewhere)).select("query_id", "rank", "id", "score")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
