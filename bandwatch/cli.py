@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     mail.add_argument("--since", type=date.fromisoformat, help="skip the alerts of earlier days")
     mail.add_argument("--resend", action="store_true", help="also send what has been accepted before")
     mail.add_argument("--connections", type=int, default=8)
-    mail.add_argument("--slice-size", type=int, default=SLICE_SIZE, help="about the most that a stop can repeat")
+    mail.add_argument("--slice-size", type=int, default=SLICE_SIZE, help="the most messages that a stop can repeat")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog.queries(), metavar="name")

@@ -62,7 +62,7 @@ def deliver(
 ) -> DataFrame:
     """Send every outbox message that neither ``log`` nor ``past_attempts`` shows as accepted, or all if ``resend``.
 
-    Messages go out in slices of about ``slice_size``, and each slice's statuses are stored before the next is sent.
+    Messages go out in slices of at most ``slice_size``, and each slice's statuses are stored before the next is sent.
     After a stop, only the slice that was in flight is sent again.
 
     With ``since``, the alerts of earlier days are neither read nor sent. Returns each message with its ``status``:
@@ -78,7 +78,7 @@ def deliver(
     now = datetime.now(UTC).replace(tzinfo=None)
     run_at = F.lit(now.isoformat()).cast("timestamp_ntz")
     with scratch_scope():
-        for some in materialize_slices(pending, MESSAGE_KEY, slice_size):
+        for some in materialize_slices(pending, slice_size):
             outcomes = send_messages(some, sender, connections)
             log.append(outcomes.withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
 

@@ -1,10 +1,9 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -110,18 +109,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _materialize_in(_scope.get(), rows)
 
 
-def materialize_slices(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> Iterator[DataFrame]:
-    """All of ``rows``, which are unique on ``keys``, as stored tables of about ``slice_rows`` rows at most."""
-    rows = materialize(rows)
-    slices = math.ceil(rows.count() / slice_rows)
-    if slices <= 1:
-        yield from [rows] * slices
-        return
+def materialize_slices(rows: DataFrame, slice_rows: int) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, and give all of them as stored tables of at most ``slice_rows`` rows each."""
     folder = _scratch_folder(_scope.get(), rows.sparkSession)
-    numbered = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
-    numbered.repartition("slice").write.partitionBy("slice").parquet(folder.path)
+    rows.hint("rebalance").write.option("maxRecordsPerFile", slice_rows).parquet(folder.path)
     for name in sorted(folder.names()):
-        if name.startswith("slice="):
+        if name.endswith(".parquet"):
             yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
 
 

@@ -214,7 +214,7 @@ def test_a_stopped_delivery_repeats_only_the_slice_in_flight(spark, outbox, tmp_
     with pytest.raises(Exception, match="stopped"):
         deliver(outbox, log, sender_stopping_after(35), connections=1, slice_size=5)
     logged = values(log.read(), "alert_key")
-    assert 25 < len(logged) <= 35 and logged == sorted(calls.read_text().split()[: len(logged)])
+    assert 30 < len(logged) <= 35 and logged == sorted(calls.read_text().split()[: len(logged)])
 
     deliver(outbox, log, sender_stopping_after(-1), connections=1, slice_size=5)
     assert sorted(logged + calls.read_text().split()[35:]) == values(outbox.read(), "alert_key")
