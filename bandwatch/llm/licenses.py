@@ -22,7 +22,8 @@ from bandwatch.llm.words import ASCII_ONLY, rolling_hashes, split_words, word_ha
 # The shortest notices have three words.
 SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
-MISS_PROBABILITY = 1e-4
+# This is the mean over draws of hash functions. It is far below what is needed, as one draw serves every text.
+MISS_PROBABILITY = 1e-9
 
 # The index goes to every task, and holds at most this many shingles and band keys of about 150 bytes each.
 MAX_INDEX_ENTRIES = 2_000_000

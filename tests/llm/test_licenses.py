@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwatch.llm.license_templates import LICENSES, License
-from bandwatch.llm.licenses import TemplateIndex, bands_needed, scan_licenses, strictest_terms
+from bandwatch.llm.licenses import MISS_PROBABILITY, TemplateIndex, bands_needed, scan_licenses, strictest_terms
 from tests.llm.corpora import DOCUMENTS, assert_clashing_columns_kept, documents, plan_of, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
 def index() -> TemplateIndex:
-    return TemplateIndex(LICENSES, 0.8, 1e-4)
+    return TemplateIndex(LICENSES, 0.8, MISS_PROBABILITY)
 
 
 def shingles(text: str) -> set[tuple]:
@@ -28,10 +28,14 @@ def test_every_template_is_found_as_its_own_licence_inside_a_comment(index):
             assert [(match[0], match[2]) for match in index.scan(text.encode())] == [(name, 1.0)], template
 
 
+def test_the_shortest_notice_is_not_missed_where_only_one_window_covers_it(index):
+    assert all(index.scan(f"All rights reserved. {prose(seed, 12)}".encode()) for seed in range(5000))
+
+
 def test_edited_passages_match_exactly_when_their_containment_is_enough():
     chance = random.Random(1)
     invented = [License(f"L{size}", "permissive", (prose(size, size),)) for size in range(3, 200, 7)]
-    index, outcomes = TemplateIndex(invented, 0.8, 1e-4), set()
+    index, outcomes = TemplateIndex(invented, 0.8, MISS_PROBABILITY), set()
     for trial in range(600):
         name, _, (template,) = chance.choice(invented)
         words = template.split()
@@ -59,9 +63,9 @@ def test_mentions_of_rights_and_institutes_are_no_licence(index):
 
 def test_ties_go_to_the_first_name_and_short_templates_are_refused():
     twins = [License(name, "permissive", ("use it freely",)) for name in "BA"]
-    assert [match[0] for match in TemplateIndex(twins, 0.8, 1e-4).scan(b"Use it freely!")] == ["A"]
+    assert [match[0] for match in TemplateIndex(twins, 0.8, MISS_PROBABILITY).scan(b"Use it freely!")] == ["A"]
     with pytest.raises(ValueError, match="fewer than 3 words"):
-        TemplateIndex([License("X", "permissive", ("too short",))], 0.8, 1e-4)
+        TemplateIndex([License("X", "permissive", ("too short",))], 0.8, MISS_PROBABILITY)
 
 
 def test_offsets_terms_and_odd_rows(spark):
