@@ -112,9 +112,13 @@ def _passes_mod_97(value: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _SPELLED_AT = r" ?[\[(](?:at|AT)[\])] ?"
 _SPELLED_DOT = r"(?:\.| ?[\[(](?:dot|DOT)[\])] ?)"
+_CARD_DIGITS = "(?:[0-9]{15,16}+|[0-9]{4}(?:[ -][0-9]{4}){3})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _ROLE_MAILBOX = Labeler(objects=rf"(?i)\A{_any_of(lists.ROLE_MAILBOXES)}[@ \[(]")
 _MAIL_DOMAIN = Labeler(rf"(?i)\W{_any_of(lists.TOP_LEVEL_DOMAINS)}\z", rf"(?i)\W{_any_of(lists.FILE_ENDINGS)}\z")
+_CARD_ISSUER = _either_way(rf"{_any_of(lists.CARD_PREFIXES)}.*+")
+_CALLING_CODE = Labeler(rf"\A\+{_any_of(lists.CALLING_CODES)}", r"\A\+0")
+_CARD_CUE = _cue("card credit debit visa mastercard amex payment karte kreditkarte carte tarjeta")
 _MAIL_CUE = _cue("mail email mailto contact write reach courriel correo kontakt")
 _PHONE_CUE = _cue("phone telephone tel mobile cell fax call dial telefon handy téléphone portable teléfono móvil")
 
@@ -144,8 +148,8 @@ KINDS = (
         proof=_is_card_number,
         form=_either_way(r"[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4,6}(?:\1[0-9]{3,5}){1,3}"),
         checksum=_either_way(_is_card_number),
-        head=_either_way(rf"{_any_of(lists.CARD_PREFIXES)}.*+"),
-        cue=_cue("card credit debit visa mastercard amex payment karte kreditkarte carte tarjeta"),
+        head=_CARD_ISSUER,
+        cue=_CARD_CUE,
     ),
     Kind(
         "phone",
@@ -153,7 +157,22 @@ KINDS = (
         proof=_is_phone_number,
         form=_either_way(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,12}+(?:[ .-][0-9]{2,8}+){0,5}"),
         checksum=_either_way(_is_phone_number),
-        head=Labeler(rf"\A\+{_any_of(lists.CALLING_CODES)}", r"\A\+0"),
+        head=_CALLING_CODE,
+        cue=_PHONE_CUE,
+    ),
+    # A card number beside other digits, such as its expiry date, with which the greedy pattern would fail its proof.
+    Kind(
+        "payment",
+        rf"(?=[0-9])(?<![0-9])(?:(?<=[0-9] ){_CARD_DIGITS}(?![0-9])|{_CARD_DIGITS}(?= [0-9]))",
+        checksum=_either_way(_is_card_number),
+        head=Labeler(objects=_CARD_ISSUER.objects),
+        cue=_CARD_CUE,
+    ),
+    # Likewise an international phone number that runs on into another number.
+    Kind(
+        "contact",
+        r"\+[0-9]{1,3} (?:\([0-9]{3}\) |[0-9]{3}[ -])[0-9]{3}[ -][0-9]{4}(?=\.? [0-9][ .0-9]{4})",
+        head=_CALLING_CODE,
         cue=_PHONE_CUE,
     ),
     # A mail address that is spelled out to get past filters.

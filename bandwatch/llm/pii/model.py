@@ -28,7 +28,7 @@ _MAX_FALSE_OBJECTIONS = 0.05
 _RIDGE = 1.0
 
 _VALUES = 1 + max(len(patterns) for _, patterns in TRAITS.values())
-_MAX_ROUNDS = 1000
+_MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-7
 
 
@@ -82,7 +82,7 @@ def fit_kind(kind: Kind, votes: np.ndarray, traits: np.ndarray, counts: np.ndarr
     centre[0] = _EXPECTED_LOG_ODDS
     coefficients = centre
     labels = ((votes == FOR).sum(axis=1) > (votes == AGAINST).sum(axis=1)).astype(float)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         by_truth = counts[:, None] * np.column_stack([1 - labels, labels])
         rates = _shares(np.einsum("clv,ct->ltv", ballots, by_truth) + _PRIOR_WEIGHT * expected)
         rates = _shares(np.minimum(rates, ceilings))

@@ -1,3 +1,5 @@
+"""All addresses here are made up for the tests."""
+
 import random
 from itertools import combinations, product
 
