@@ -1,8 +1,8 @@
 """Exact top-k search with a KD-tree per shard.
 
-Vectors are dealt to shards and queries to blocks, both of bounded size, and one task searches one shard for one block.
-A query first meets a single shard. Its k-th best score there is passed on to all other shards, which then skip every
-box that cannot beat it and send back only what does.
+Vectors are dealt to shards and queries to blocks, both of bounded size, and a task searches one shard for one block at
+a time. A query first meets a single shard. Its k-th best score there is passed on to all other shards, which then skip
+every box that cannot beat it and send back only what does.
 
 Components are integers, so scores and ties are exact however the rows are dealt. Trees prune well up to about twenty
 dimensions; with more, the result is the same but the work nears that of a full scan.
@@ -79,12 +79,13 @@ def top_k(
 
     def best_of(visits: DataFrame, visits_per_shard: float) -> DataFrame:
         blocks = max(math.ceil(visits_per_shard / block_rows), 1)
+        tasks = min(shards * blocks, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         dealt = rows.select("*", F.lit(False).alias("is_query"), home.alias("shard"), every_block.alias("block"))
         visits = visits.withColumns({"is_query": F.lit(True), "block": F.pmod(F.hash("id"), F.lit(blocks))})
         cells = dealt.unionByName(visits, allowMissingColumns=True)
-        cells = cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
-        cells = cells.repartitionById(shards * blocks, "cell").groupBy("cell")
+        task = ((F.col("shard").cast("bigint") * blocks + F.col("block")) % tasks).cast("int")
+        cells = cells.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "shard", "block")
         return cells.applyInArrow(lambda cell: search(cell), "query_id bigint, id bigint, score bigint")
 
     def ranked(neighbours: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Windows are shuffled by hash and counted, all but the
 first of each hash are repeats, and a document's repeats merge into maximal intervals that are cut from its text.
 
-There is a window for every word of the corpus, so they travel packed, at about ten bytes each. A task settles the
-repeats within each chunk that it reads before it sends anything, so a passage that fills a third of the corpus still
-reaches its bucket only once per chunk.
+There is a window for every word of the corpus, so they travel packed: at about ten bytes each, and up to three times
+that once buckets outnumber the words that a task reads at a time. A task settles the repeats within each chunk that it
+reads before it sends anything, so a passage that fills a third of the corpus still reaches its bucket only once per
+chunk.
 
 A second, independent hash picks the bucket, and buckets are bounded. So the chance that a window is mistaken for
 another is about 1e-13, however large the corpus is.
@@ -34,6 +35,8 @@ WINDOW_WORDS = 20
 
 # A bucket gets the windows of this much text: under a million for prose, and two million at the very most.
 _BUCKET_TEXT_BYTES = 4_000_000
+# Beyond so many buckets, several share a task, unless the session asks for more shuffle partitions.
+_MAX_OWN_TASKS = 20_000
 _CHUNK_WORDS = 500_000
 _SETTLED_TOGETHER = 1024
 _HASH_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -71,10 +74,8 @@ def remove_repeated_passages(
         placed = _numbered(docs, document_key(id_col, text_col), place)
         distinct = latest_per_key(placed.select(place, text_col), [place], [place])
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil((size or 0) / _BUCKET_TEXT_BYTES), partitions)
     texts = distinct.select(F.col(place).alias("document"), utf8(F.col(text_col)).alias("text"))
-    repeats = materialize(_repeated_intervals(texts, window_words, buckets).toDF(place, intervals))
+    repeats = materialize(_repeated_intervals(texts, window_words, size or 0).toDF(place, intervals))
 
     removal = per_text(lambda: _cut, _REMOVAL, F.col(text_col), F.col(intervals))
     cut = join_lookup(placed, repeats, [place], "left").withColumn(output_col, removal)
@@ -90,11 +91,16 @@ def _numbered(docs: DataFrame, key: Column, place: str) -> DataFrame:
     return join_lookup(docs.withColumn(name, key), places, [name]).drop(name)
 
 
-def _repeated_intervals(texts: DataFrame, window_words: int, buckets: int) -> DataFrame:
+def _repeated_intervals(texts: DataFrame, window_words: int, text_bytes: int) -> DataFrame:
     """Each ``document`` that has repeats, with the maximal intervals of words that they cover."""
+    needed = 1 + text_bytes // _BUCKET_TEXT_BYTES
+    tasks = max(min(needed, _MAX_OWN_TASKS), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = tasks * math.ceil(needed / tasks)
 
     def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+        """Every task gets equally many buckets, and takes them one at a time."""
+        dealt = parcels.withColumn("task", F.col("bucket") % tasks).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "bucket")
 
     # Sorted input makes a retried task form the same chunks, and so settle the same windows.
     parcel = from_arrow_schema(_PARCEL)

@@ -24,7 +24,8 @@ def test_rolling_hashes_are_each_windows_polynomial():
 
 @pytest.mark.parametrize("chunk_words", [50, 10**6])
 def test_kept_words_are_those_of_brute_force_in_chunks_of_any_size(spark, as_if_large, monkeypatch, chunk_words):
-    monkeypatch.setattr(substring_dedup, "_CHUNK_WORDS", chunk_words)
+    for name, value in {"_CHUNK_WORDS": chunk_words, "_BUCKET_TEXT_BYTES": 1000, "_MAX_OWN_TASKS": 10}.items():
+        monkeypatch.setattr(substring_dedup, name, value)
     chance = random.Random(1)
     ids = chance.sample(range(-(2**40), 2**40), 300)
     rows = [(one, prose(one, chance.randrange(60), vocabulary=7) + f" {PASSAGE}" * (one % 3 == 0)) for one in ids]
