@@ -29,7 +29,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null, and is equal for two rows only if both their ids and their texts are."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    # Nullable, as it is once stored. Otherwise a join with a stored key casts it, and cannot reuse a shuffle.
+    digest = F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col))
+    return F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
 
 
 def utf8(text: Column) -> Column:

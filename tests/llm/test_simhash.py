@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from bandwatch.llm import simhash
 from bandwatch.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_groups, near_pairs
+from bandwatch.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
@@ -63,5 +65,10 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large, capsys):
+    drop_near_duplicates(materialize(documents(spark, ["some text"]))).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
