@@ -9,10 +9,16 @@ import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-# How byte-level tokenizers cut text into pre-tokens.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers cut text into pre-tokens, in terms of letters, numbers and white space.
+_BYTE_LEVEL_PATTERN = " ?+[{L}]++|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_LATIN_1 = bytes(range(256)).decode("latin-1")
 _BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
 
+# Their vocabularies write each visible byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE = [character for character in _LATIN_1 if character == " " or not character.isprintable()]
+_BYTE_ALPHABET = _LATIN_1.translate({ord(character): 256 + place for place, character in enumerate(_INVISIBLE)})
+
 # SentencePiece writes a space as "▁", and keeps it with the word that follows.
 _MARKED_WORD = re.compile("▁*+[^▁]+|▁+")
 
@@ -65,7 +71,9 @@ class JsonPretokenizer:
         standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         cuts_as_standard = standard.items() <= (settings["pre_tokenizer"] or {}).items()
         self._is_byte_level = cuts_as_standard and not settings["normalizer"]
-        self._pattern = regex.compile(_BYTE_LEVEL_PATTERN)
+        self._pattern = regex.compile(_BYTE_LEVEL_PATTERN.format(**_CLASSES))
+        spelled_out = {name: re.escape("".join(regex.findall(kind, _LATIN_1))) for name, kind in _CLASSES.items()}
+        self._latin_1_pattern = re.compile(_BYTE_LEVEL_PATTERN.format(**spelled_out))
         self._agreed: dict[str, bool] = {}
 
     def split(self, text: bytes) -> list[str]:
@@ -78,15 +86,18 @@ class JsonPretokenizer:
         word = pretoken.decode()
         if word in self._added:
             return 1
-        parts = [part for part, _ in self._library_split(word)] if self._is_byte_level else [word]
-        return sum(len(self._tokenizer.model.tokenize(part)) for part in parts)
+        if self._is_byte_level:
+            word = pretoken.decode("latin-1").translate(_BYTE_ALPHABET)
+        return len(self._tokenizer.model.tokenize(word))
 
     def _split_plain(self, text: str) -> list[str]:
         """The library's own cuts. The usual byte-level ones come several times faster from their regular expression."""
         if not self._is_byte_level:
             normalizer = self._tokenizer.normalizer
             return [part for part, _ in self._library_split(normalizer.normalize_str(text) if normalizer else text)]
-        if text.isascii() or all(map(self._is_agreed, set(_BEYOND_LATIN_1.findall(text)))):
+        if text.isascii() or not (others := set(_BEYOND_LATIN_1.findall(text))):
+            return self._latin_1_pattern.findall(text)
+        if all(map(self._is_agreed, others)):
             return self._pattern.findall(text, concurrent=False)
         return self._library_slices(text)
 

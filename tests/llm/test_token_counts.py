@@ -43,7 +43,8 @@ def counters(request):
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join))
 def test_pretokens_add_up_to_the_librarys_count(counters, text):
-    assert counters[0](text) == counters[1](text)
+    for variant in (text, text.encode("latin-1", errors="ignore").decode("latin-1")):
+        assert counters[0](variant) == counters[1](variant)
 
 
 def test_characters_of_all_scripts_and_unicode_versions_count_as_in_the_library(counters):
