@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.operators.skew import MAX_GROUP_ROWS, join_lookup, split_large_groups
+from bandwatch.operators.skew import MAX_GROUP_ROWS, HotKeys, join_lookup, split_large_groups
 from bandwatch.schemas import Schema, ddl
 from bandwatch.workspace import keeps_only_its_result, materialize
 
@@ -61,6 +61,7 @@ def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
     is_settled = _is_inside(F.col("low"), centre, half_width) & _is_inside(F.col("high"), centre, half_width)
 
     values = materialize(values)
+    hot = HotKeys(values, [key])
     kept, settled = values.withColumn("total", F.lit(None).cast("bigint")), []
     while True:
         fits = materialize(
@@ -78,6 +79,6 @@ def _clip_by_passes(values: DataFrame, key: str, sigmas: float) -> DataFrame:
         limits = fits.where(~is_settled).select(key, "total", "low", "high", centre, half_width)
         if limits.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        kept = join_lookup(values, limits, [key]).where(
+        kept = join_lookup(values, limits, [key], hot=hot).where(
             value.between(F.col("low"), F.col("high")) & _is_inside(value, centre, half_width)
         )

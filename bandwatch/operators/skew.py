@@ -1,6 +1,7 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,35 @@ MAX_GROUP_ROWS = 250_000
 MAX_HOT_KEYS = 4000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+class HotKeys:
+    """The keys that hold a large share of ``rows``. They are counted when a join first needs them, and only once."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = self._rows.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
+        hot = sizes.where(F.col("count") * min(2 * partitions, MAX_HOT_KEYS) > sizes.agg(F.sum("count")).scalar())
+        return [key.key_hash for key in hot.collect()]
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``lookup``, which has one row per key, or per key and day.
 
     A side whose estimated size is under the session's threshold is broadcast by Spark. Beyond that, the rows of hot
     keys stay where they are and only their few lookup rows are broadcast, while the other rows are shuffled. Unlike
     salting, this also spreads a key whose rows are all copies of each other.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Giving ``hot`` saves a pass over ``rows``: share it
+    between joins, or take it from a narrower table with keys of the same types. It affects balance, never the result.
     """
     keys = list(keys)
     is_small = _fits_broadcast(lookup) or (how == "inner" and _fits_broadcast(rows))
-    if is_small or not (hot_hashes := _hot_key_hashes(rows, keys)):
+    if is_small or not (hot_hashes := (hot or HotKeys(rows, keys)).hashes):
         return rows.join(lookup, keys, how)
     is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(hot_hashes)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
@@ -42,20 +60,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = sizes.where(F.col("count") * min(2 * partitions, MAX_HOT_KEYS) > sizes.agg(F.sum("count")).scalar())
-    return [key.key_hash for key in hot.collect()]
-
-
 def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``max_rows`` rows, and those of the larger groups if there are any."""
     large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
     if large.isEmpty():
         return rows, None
-    large = materialize(large)
-    return join_lookup(rows, large, keys, "left_anti"), join_lookup(rows, large, keys, "left_semi")
+    large, hot = materialize(large), HotKeys(rows, keys)
+    return join_lookup(rows, large, keys, "left_anti", hot), join_lookup(rows, large, keys, "left_semi", hot)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from bandwatch.operators.components import component_roots
 from bandwatch.operators.ordered import highest, medians, nearest, scan_groups, total
 from bandwatch.operators.ranking import top_per_group
 from bandwatch.operators.similarity import hashing_plan, similar_pairs
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.skew import HotKeys, join_lookup
 from bandwatch.operators.spacing import spaced_times
 from bandwatch.operators.trailing import as_of, trailing_extremes
 from tests.rows import MIDNIGHT, frame, values
@@ -88,6 +88,24 @@ def test_a_split_join_spreads_the_hot_key(spark, columns):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 2000
 
 
+def test_a_join_that_is_given_its_hot_keys_does_not_read_the_rows_to_find_them(spark):
+    keys = spark.range(100).select(F.lit(0).cast("bigint").alias("key"))
+    unreadable = keys.where(F.raise_error("the rows were read").isNull())
+    joined = join_lookup(unreadable, spark.range(3).toDF("key"), ["key"], hot=HotKeys(keys, ["key"]))
+    assert joined.columns == ["key"]
+    with pytest.raises(Exception, match="the rows were read"):
+        join_lookup(unreadable, spark.range(3).toDF("key"), ["key"])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_of_an_unlike_table_change_no_row(spark, how):
+    rows = frame(spark, NUMBERED, skewed_rows() + [(None, 1000, 0)])
+    lookup = frame(spark, {"key": "string", "label": "int"}, [("hot", 1), ("a", 3)])
+    hot = HotKeys(frame(spark, {"name": "string"}, [("a",), ("z",), (None,)]), ["name"])
+    plain = rows.join(lookup, "key", how)
+    assert values(join_lookup(rows, lookup, ["key"], how, hot), *plain.columns) == values(plain, *plain.columns)
+
+
 @pytest.mark.parametrize("max_group_rows", [1, 60, 10_000], ids=["all large", "mixed", "all small"])
 def test_spacing_matches_a_greedy_walk(spark, max_group_rows):
     random = Random(5)
