@@ -18,7 +18,7 @@ from bandwatch.plans.ingest.fetch import fetch_listing, page_requests
 from bandwatch.plans.loading.backfill import Backfill
 from bandwatch.plans.loading.daily_run import DailyRun, run_daily
 from bandwatch.plans.loading.strict_run import RunFailedError, StrictRun
-from bandwatch.plans.mail.delivery import SLICE_SIZE, deliver, delivery_log
+from bandwatch.plans.mail.delivery import deliver, delivery_log
 from bandwatch.session import build_session
 from bandwatch.sinks import stores
 from bandwatch.sinks.mail import SmtpSender
@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     mail.add_argument("--since", type=date.fromisoformat, help="skip the alerts of earlier days")
     mail.add_argument("--resend", action="store_true", help="also send what has been accepted before")
     mail.add_argument("--connections", type=int, default=8)
-    mail.add_argument("--slice-size", type=int, default=SLICE_SIZE, help="the most messages that a stop can repeat")
+    mail.add_argument("--slice-size", type=int, help="the most messages that a stop can repeat")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog.queries(), metavar="name")

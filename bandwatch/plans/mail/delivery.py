@@ -17,7 +17,8 @@ from bandwatch.sinks.stores import MESSAGE_KEY
 from bandwatch.sources.tables import read_tables
 from bandwatch.workspace import materialize_slices, new_folder, scratch_scope
 
-SLICE_SIZE = 10_000
+# Each slice is a job of its own and connects anew, so it grows with the connections: some minutes of mail for each.
+MESSAGES_PER_CONNECTION = 1250
 
 DELIVERIES: Schema = {
     "alert_key": "string",
@@ -58,16 +59,22 @@ def deliver(
     since: date | None = None,
     resend: bool = False,
     connections: int | None = None,
-    slice_size: int = SLICE_SIZE,
+    slice_size: int | None = None,
 ) -> DataFrame:
     """Send every outbox message that neither ``log`` nor ``past_attempts`` shows as accepted, or all if ``resend``.
 
     Messages go out in slices of at most ``slice_size``, and each slice's statuses are stored before the next is sent.
-    After a stop, only the slice that was in flight is sent again.
+    After a stop, only the slice that was in flight is sent again. By default there is a connection per core, and a
+    slice has ``MESSAGES_PER_CONNECTION`` for each.
 
     With ``since``, the alerts of earlier days are neither read nor sent. Returns each message with its ``status``:
     ``sent`` or ``failed`` in this run, or else ``already_sent``.
     """
+    connections = connections or outbox.spark.sparkContext.defaultParallelism
+    slice_size = connections * MESSAGES_PER_CONNECTION if slice_size is None else slice_size
+    if (connections := min(connections, slice_size)) < 1:
+        raise ValueError("a slice needs at least one message and one connection")
+
     log.create_if_absent()
     messages = outbox.read([day for day in outbox.days() if day >= since] if since else None)
     accepted = log.read().where(is_accepted()).select(*MESSAGE_KEY)
@@ -78,7 +85,7 @@ def deliver(
     now = datetime.now(UTC).replace(tzinfo=None)
     run_at = F.lit(now.isoformat()).cast("timestamp_ntz")
     with scratch_scope():
-        for some in materialize_slices(pending, slice_size):
+        for some in materialize_slices(pending, connections, slice_size // connections):
             outcomes = send_messages(some, sender, connections)
             log.append(outcomes.withColumns({"run_at": run_at, "run_date": F.lit(now.date())}))
 

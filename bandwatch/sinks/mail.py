@@ -73,8 +73,8 @@ class SmtpSender:
 def send_messages(messages: DataFrame, sender: Sender, connections: int | None = None) -> DataFrame:
     """Send each message, carrying on past failures, and give its ``status``, ``status_code`` and ``error_text``.
 
-    Messages leave when the result is computed, so write it in exactly one action. At most ``connections`` tasks
-    send at a time, by default one per core.
+    Messages leave when the result is computed, so write it in exactly one action. The tasks that read them also send
+    them, and are at most ``connections``, by default one per core.
     """
 
     def attempt(message: Message) -> tuple[int | None, str | None]:
@@ -96,7 +96,7 @@ def send_messages(messages: DataFrame, sender: Sender, connections: int | None =
     tasks = connections or messages.sparkSession.sparkContext.defaultParallelism
     outcomes = (
         messages.select(*[field.name for field in fields(Message)])
-        .repartition(tasks, *MESSAGE_KEY)
+        .coalesce(tasks)
         .mapInArrow(send_batches, "alert_key string, to_email string, status_code int, error_text string")
     )
     refusal = F.concat(F.lit("refused with status code "), F.col("status_code").cast("string"))

@@ -109,13 +109,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _materialize_in(_scope.get(), rows)
 
 
-def materialize_slices(rows: DataFrame, slice_rows: int) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, and give all of them as stored tables of at most ``slice_rows`` rows each."""
+def materialize_slices(rows: DataFrame, files: int, file_rows: int) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, and give all of them as stored tables of at most ``files`` files of ``file_rows`` rows."""
     folder = _scratch_folder(_scope.get(), rows.sparkSession)
-    rows.hint("rebalance").write.option("maxRecordsPerFile", slice_rows).parquet(folder.path)
-    for name in sorted(folder.names()):
-        if name.endswith(".parquet"):
-            yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    rows.hint("rebalance").write.option("maxRecordsPerFile", file_rows).parquet(folder.path)
+    paths = [f"{folder.path}/{name}" for name in sorted(folder.names()) if name.endswith(".parquet")]
+    for first in range(0, len(paths), files):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(*paths[first : first + files])
 
 
 def _materialize_in(scope: list[ScratchFolder] | None, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 import json
 import smtplib
+from collections import Counter
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark import TaskContext
 
 from bandwatch.operators.alerts import MissingBandError, check_quotes, snapshot_breaches
 from bandwatch.plans.alerting.history import check_history, unruled_symbols
 from bandwatch.plans.alerting.recipients import alert_recipients, queue_digests
+from bandwatch.plans.mail import delivery
 from bandwatch.plans.mail.delivery import deliver, delivery_log, queue_unmailed
 from bandwatch.plans.rules.tuning import propose_bands
 from bandwatch.schemas import BANDS, CONFIGS, FEED, MAIL_ATTEMPTS, SNAPSHOTS
@@ -220,6 +223,26 @@ def test_a_stopped_delivery_repeats_only_the_slice_in_flight(spark, outbox, tmp_
     assert sorted(logged + calls.read_text().split()[35:]) == values(outbox.read(), "alert_key")
 
 
+@pytest.mark.parametrize(
+    ("connections", "slice_size", "expected"), [(1, None, [5] * 4), (3, None, [15, 5]), (30, 12, [12, 8])]
+)
+def test_slices_grow_with_the_connections_unless_their_size_is_given(
+    spark, outbox, tmp_path, monkeypatch, connections, slice_size, expected
+):
+    monkeypatch.setattr(delivery, "MESSAGES_PER_CONNECTION", 5)
+    history = frame(spark, SNAPSHOTS, [snapshot(f"s{n}", pct=5) for n in range(20)])
+    check_history(history, frame(spark, BANDS, [(f"s{n}", -1.0, 1.0) for n in range(20)]), outbox)
+
+    def name_the_stage(message: Message) -> int:
+        raise ConnectionError(TaskContext.get().stageId())
+
+    log = delivery_log(spark, tmp_path / "log")
+    result = deliver(outbox, log, name_the_stage, connections=connections, slice_size=slice_size)
+    assert sorted(Counter(values(result, "error_text")).values(), reverse=True) == expected
+    with pytest.raises(ValueError, match="at least one message"):
+        deliver(outbox, log, name_the_stage, slice_size=0)
+
+
 def test_messages_that_were_accepted_before_never_enter_the_outbox(spark, outbox):
     history = frame(spark, SNAPSHOTS, [snapshot("aaa", day(n), 5) for n in range(3)])
     past = [(n, f"aaa_{day(n)}_above", "me", MIDNIGHT, status, None) for n, status in enumerate([202, 500])]
