@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bandwatch.llm.documents import unused_name
 from bandwatch.llm.words import written_words
 from bandwatch.operators.ordered import number_rows
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.skew import HotKeys, join_lookup
 from bandwatch.workspace import keeps_only_its_result, materialize
 
 
@@ -44,7 +44,8 @@ def plan_mix(
     depends only on id and text, so reruns agree, however the rows are partitioned, and so do repeated rows.
     """
     sizes = _sizes(docs, id_col, text_col, source_col)
-    planned = join_lookup(sizes, _source_rates(sizes, recipe), ["source"])
+    hot = HotKeys(sizes, ["source"])
+    planned = join_lookup(sizes, _source_rates(sizes, hot, recipe), ["source"], hot=hot)
     copies = _copies(F.col("ticket"), F.col("rate"), F.col("seed"))
     return planned.select("id", "size", copies.alias("copies"), "source_size", "target", "rate")
 
@@ -60,9 +61,11 @@ def mix_sources(
 ) -> DataFrame:
     """Each row as often as ``plan_mix`` says, numbered from 0 in ``output_col``. Other columns pass through."""
     source, plan = unused_name(docs, "source_key"), unused_name(docs, "source_plan")
-    rates = _source_rates(_sizes(docs, id_col, text_col, source_col), recipe)
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    hot = HotKeys(sizes, ["source"])
+    rates = _source_rates(sizes, hot, recipe)
     lookup = rates.select(F.col("source").alias(source), F.struct("rate", "seed").alias(plan))
-    planned = join_lookup(docs.withColumn(source, _source_key(source_col)), lookup, [source])
+    planned = join_lookup(docs.withColumn(source, _source_key(source_col)), lookup, [source], hot=hot)
     copies = _copies(F.xxhash64(id_col, text_col), F.col(plan)["rate"], F.col(plan)["seed"])
     numbers = F.slice(F.lit(list(range(recipe.max_repeats))), 1, copies)
     return planned.withColumn(output_col, F.explode(numbers)).drop(source, plan)
@@ -90,7 +93,7 @@ def _copies(ticket: Column, rate: Column, seed: Column) -> Column:
 
 
 @keeps_only_its_result
-def _source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def _source_rates(sizes: DataFrame, hot: HotKeys, recipe: Recipe) -> DataFrame:
     """Per source: ``source_size``, ``target``, ``rate``, and the ``seed`` of its draws."""
     sources = materialize(_weighed(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe.weights))
     target = _targets(sources, recipe)
@@ -102,7 +105,7 @@ def _source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
 
     nearest = F.array_min(F.array(*map(trial, recipe.seeds)))["seed"]
-    return join_lookup(sizes, rates, ["source"]).groupBy(*rates.columns).agg(nearest.alias("seed"))
+    return join_lookup(sizes, rates, ["source"], hot=hot).groupBy(*rates.columns).agg(nearest.alias("seed"))
 
 
 def _weighed(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

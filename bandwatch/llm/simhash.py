@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from bandwatch.llm.documents import document_key, per_text, unused_name
 from bandwatch.operators.components import component_roots
 from bandwatch.operators.ranking import top_per_group
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.skew import HotKeys, join_lookup
 from bandwatch.workspace import keeps_only_its_result, materialize
 
 SHINGLE_WORDS = 3
@@ -138,8 +138,9 @@ def _bucket_members(fingerprints: DataFrame, max_distance: int, max_bucket: int)
         )
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, members)
-        settled.append(join_lookup(members, crowded, ["bucket"], "left_anti"))
-        unsettled = materialize(join_lookup(members, crowded, ["bucket"]))
+        hot = HotKeys(members, ["bucket"])
+        settled.append(join_lookup(members, crowded, ["bucket"], "left_anti", hot))
+        unsettled = materialize(join_lookup(members, crowded, ["bucket"], hot=hot))
 
 
 def _parts(mask: Column, parts: int) -> Column:
