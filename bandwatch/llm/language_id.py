@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.binding import let
 from bandwatch.llm.documents import document_key, per_text, unused_name, utf8
 from bandwatch.llm.words import WITHOUT_PUNCTUATION, split_words
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.skew import HotKeys, join_lookup
 from bandwatch.workspace import materialize
 
 UNDETERMINED = "und"
@@ -30,6 +30,8 @@ MIN_CONFIDENCE = 0.65
 # A language's table has 2**17 four-byte entries, so the broadcast model stays under 128 MiB.
 MAX_LANGUAGES = 255
 _TABLE_BITS = 17
+# A text is looked up in stretches, which take 16 MiB at most however long it is.
+_TRIGRAMS_AT_ONCE = 2**14
 
 # The share of any language's trigrams that is expected to be foreign to it.
 _FOREIGN_SHARE = 0.05
@@ -91,9 +93,11 @@ def _text_scorer(log_ratios: Broadcast) -> Callable[[bytes], np.ndarray]:
         trigrams = _trigrams(text)
         if not len(trigrams):
             return np.append(np.zeros(len(table)), 1.0)
+        evidence = np.zeros(len(table) + 1)
+        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
+            evidence[:-1] += table.take(trigrams[start : start + _TRIGRAMS_AT_ONCE], axis=1).sum(axis=1, dtype=float)
         # Each byte is in three trigrams, and is to count once.
-        evidence = np.append(table.take(trigrams, axis=1).sum(axis=1, dtype=np.float64) / 3, 0.0)
-        scaled = np.exp(evidence - evidence.max())
+        scaled = np.exp((evidence - evidence.max()) / 3)
         return scaled / scaled.sum()
 
     return likelihoods
@@ -160,7 +164,8 @@ def keep_languages(
     key = unused_name(docs, "document")
     identified = identify_languages(docs, model, origins, id_col=id_col, text_col=text_col, **options)
     rejected = materialize(identified.where(~F.col("accepted")).select(F.col("document").alias(key)).distinct())
-    return join_lookup(docs.withColumn(key, document_key(id_col, text_col)), rejected, [key], "left_anti").drop(key)
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    return join_lookup(keyed, rejected, [key], "left_anti", HotKeys(identified, ["document"])).drop(key)
 
 
 def _with_posterior(scored: DataFrame, languages: Sequence[str]) -> DataFrame:

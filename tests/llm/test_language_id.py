@@ -1,6 +1,11 @@
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bandwatch.llm import language_id
 from bandwatch.llm.documents import read_corpus_table
 from bandwatch.llm.language_id import fit_text_model, identify_languages, keep_languages
 from bandwatch.llm.web import declared_language
@@ -56,6 +61,26 @@ def test_undetermined_tied_and_very_long_texts(spark, model):
     assert [(row.language, row.accepted) for row in found] == expected
 
 
+def test_a_long_text_counts_to_its_end_in_memory_that_does_not_grow_with_the_languages(model):
+    table = np.zeros((language_id.MAX_LANGUAGES, model.log_ratios.shape[1]), np.float32)
+    table[:2] = model.log_ratios
+    text = (f"{TEXTS['aa']} " * 10_000 + f"{TEXTS['oo']} " * 10_001).encode()
+    tracemalloc.start()
+    try:
+        likelihoods = language_id._text_scorer(SimpleNamespace(value=table))(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.languages[likelihoods.argmax()] == "oo"
+    assert peak < 100 * len(text)
+
+
+def test_filtering_without_a_broadcast_copes_with_many_copies_of_a_row(spark, model, as_if_large):
+    rows = [(1, TEXTS["aa"])] * 40 + [(2, TEXTS["oo"])] * 40 + [(3, TEXTS["aa"]), (4, TEXTS["oo"])]
+    kept = keep_languages(spark.createDataFrame(rows, DOCUMENTS), model, wanted=["aa"])
+    assert sorted(row.doc_id for row in kept.collect()) == [1] * 40 + [3]
+
+
 def test_filtering_keeps_wanted_rows_whole_despite_repeats_and_null_ids(spark, model):
     rows = [(1, TEXTS["aa"]), (1, TEXTS["aa"]), (1, TEXTS["oo"]), (None, TEXTS["aa"].upper()), (None, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
