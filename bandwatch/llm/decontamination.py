@@ -6,15 +6,16 @@ the same way and scanned once, where it lies, so the corpus is never shuffled.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import ahocorasick
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.documents import per_text, unused_name, utf8
 from bandwatch.llm.words import WITHOUT_PUNCTUATION, split_words, word_offsets
+from bandwatch.operators.skew import join_lookup
 from bandwatch.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -47,16 +48,19 @@ def mark_contamination(
     Null and empty texts have no words, on either side. An item with a null id still hits, but is not listed. Each row
     is judged alone, so repeated rows get equal results, and repeated items change nothing. Other columns pass through.
 
-    A benchmark with more than ``max_pattern_bytes`` of windows takes one scan per automaton, for the same result.
+    A benchmark with more than ``max_pattern_bytes`` of windows takes one scan per automaton, for the same result. The
+    further scans store only what they find, and that is joined to the rows once.
     """
     items = benchmark.select(F.col(item_id_col).cast("string"), utf8(F.concat_ws(" ", *item_text_cols)))
-    found = F.lit(None).cast(_FINDING)
-    for number, windows in enumerate(_window_sets(items, window_words, max_pattern_bytes)):
-        scanner = partial(_scanner, docs.sparkSession.sparkContext.broadcast(windows))
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(output_col, per_text(scanner, _FINDING, F.col(text_col), found))
-        found = F.col(output_col)
-    return docs
+    window_sets = map(docs.sparkSession.sparkContext.broadcast, _window_sets(items, window_words, max_pattern_bytes))
+    text, (windows, *further) = F.col(text_col), window_sets
+    if not further:
+        return docs.withColumn(output_col, _finding(text, windows))
+
+    digest, found = unused_name(docs, "text_digest"), unused_name(docs, "further_finding")
+    findings = _findings_by_digest(docs.select(text.alias("text")), further).toDF(digest, found)
+    joined = join_lookup(docs.withColumn(digest, F.sha2(text, 256)), findings, [digest], "left")
+    return joined.withColumn(output_col, _finding(text, windows, F.col(found))).drop(digest, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -66,6 +70,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return marked.where(F.col(finding)["n_hit"] == 0).drop(finding)
 
 
+def _finding(text: Column, windows: Broadcast, earlier: Column | None = None) -> Column:
+    """What the automaton of ``windows`` finds in a text, merged with an ``earlier`` finding."""
+    return per_text(partial(_scanner, windows), _FINDING, text, F.lit(earlier).cast(_FINDING))
+
+
+def _findings_by_digest(texts: DataFrame, window_sets: Sequence[Broadcast]) -> DataFrame:
+    """The digest of each distinct ``text`` that has a hit, with the findings of all automata strung together."""
+
+    def hits(windows: Broadcast) -> DataFrame:
+        # As a generator, the scan runs once. In a plain column the filter would run it a second time.
+        scanned = texts.select("text", F.inline(F.array(_finding(F.col("text"), windows)))).where(F.col("n_hit") > 0)
+        return materialize(scanned.withColumn("digest", F.sha2("text", 256)).drop("text").distinct())
+
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "passages")]
+    together = F.struct(F.max("n_words").alias("n_words"), F.sum("n_hit").alias("n_hit"), *lists)
+    return materialize(reduce(DataFrame.union, map(hits, window_sets)).groupBy("digest").agg(together.alias("found")))
+
+
 def _spaced(words: list[bytes]) -> str:
     """The words as the automaton reads them: a character per byte, and spaces around so that only whole words match."""
     return (b" " + b" ".join(words) + b" ").decode("latin-1")

@@ -1,8 +1,10 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from bandwatch.llm.decontamination import drop_contaminated, mark_contamination
+from bandwatch.workspace import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, assert_clashing_columns_kept, documents, plan_of, prose, with_clashing_columns
 
@@ -77,3 +79,18 @@ def test_dropping_keeps_clean_rows_whole_and_shuffles_nothing(spark):
     assert [row.doc_id for row in kept.collect()] == [1, 2]
     assert_clashing_columns_kept(kept)
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
+
+
+def test_several_automata_store_their_hits_but_no_copy_of_the_corpus(spark, as_if_large):
+    items = [(number, prose(number, 12)) for number in range(3)]
+    leak = " ".join(text for _, text in items)
+    rows = [(1, leak)] * 30 + [(None, f"see {items[2][1]}"), (2, None), (3, "")]
+    rows += [(doc_id, prose(doc_id, 30)) for doc_id in range(10, 60)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    marked = mark_contamination(docs, benchmark, max_pattern_bytes=250)
+    assert 0 < max(spark.read.parquet(str(table)).count() for table in set(shared.iterdir()) - before) <= 2
+    assert sorted(marked.collect(), key=str) == sorted(mark_contamination(docs, benchmark).collect(), key=str)
