@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the one before it kept, and the folder of side tables. It returns
 documents again, with their columns as they came, and the last adds the number of each ``copy``. An empty table stays
 empty through all of them.
+
+As a script, ``corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps every stage's result and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from bandwatch.llm.pii.detect import redact_personal_data
 from bandwatch.llm.pii.model import fit_span_model
 from bandwatch.llm.queries import RECIPE, document_origins
 from bandwatch.llm.simhash import drop_near_duplicates
+from bandwatch.llm.stages import run_stages
 from bandwatch.operators.skew import spread
+from bandwatch.session import build_session
 from bandwatch.workspace import keeps_only_its_result, materialize
 
 
@@ -56,6 +63,7 @@ STAGES = [
     ("pii_redaction", redact),
     ("source_mixing", mix),
 ]
+SIDE_TABLES = ("pages", "benchmark")
 
 
 @keeps_only_its_result
@@ -65,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix, or resume a stopped run.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, pages and benchmark")
+    parser.add_argument("output_dir", help="where each stage's documents are stored")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, path, documents, reused in run_stages(spark, STAGES, args.data_dir, args.output_dir, SIDE_TABLES):
+        print(f"{name:26}{documents:>14,} documents  {'reused' if reused else 'written':8}{path}")
+
+
+if __name__ == "__main__":
+    main()
