@@ -55,17 +55,19 @@ def scan_groups(
     order: Sequence[Column | str],
     earlier: Mapping[str, Running] | None = None,
     later: Mapping[str, Running] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over its group's ``earlier`` and ``later`` rows; the row itself is in neither.
 
-    ``order`` should tell a group's rows apart: rows that tie cannot be spread over chunks.
+    ``order`` should tell a group's rows apart: rows that tie cannot be spread over chunks. ``tasks`` is the number of
+    chunks; without it, the session's shuffle settings decide.
     """
     measures = [(name, running, 1) for name, running in (earlier or {}).items()]
     measures += [(name, running, -1) for name, running in (later or {}).items()]
 
     # Chunk borders come from sampling. Storing the chunks makes every reader and every retry see the same ones.
     chunks = materialize(
-        rows.repartitionByRange(*keys, *order)
+        (rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order))
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
@@ -95,7 +97,7 @@ def scan_groups(
         )
     )
     # Each chunk goes to the task of its own number; hashing would pile several onto one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within_chunk = chunks.repartitionById(tasks, "_chunk").select(
         *rows.columns,
         F.struct(*keys, "_chunk").alias("_piece"),

@@ -4,6 +4,8 @@ Time is cut into blocks, and each block also gets the rows of the one before tha
 is then answered by a window whose frame only grows. In an oversized one, each row is placed on the time line both as
 data and as the point from which it looks, and one ordered scan that is spread over many tasks answers all of them.
 Either way the work grows with the rows, not with the rows in reach of each. Copies of a row count once.
+
+The number of tasks follows the number of rows, so a longer series makes more tasks rather than larger ones.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.times import epoch_micros, micros
 from bandwatch.operators.ordered import Running, highest, lowest, nearest, scan_groups, total
-from bandwatch.operators.skew import MAX_GROUP_ROWS, split_large_groups
+from bandwatch.operators.skew import MAX_GROUP_ROWS, GroupSizes, tasks_for
 
 # At equal times, roles sort in this order: a row looks after all data of that time has entered or expired.
 _IS_DATA, _LOOKS = 0, 1
@@ -40,14 +42,15 @@ def as_of(
     Rows without a partner are left out.
     """
     at, reach = F.col("_at"), micros(lag + tolerance)
-    ordinary, oversized = _in_blocks(rows, key, time, _REACHES_PER_BLOCK * max(reach, 1), reach, max_block_rows)
+    ordinary, oversized, tasks = _in_blocks(rows, key, time, _REACHES_PER_BLOCK * max(reach, 1), reach, max_block_rows)
     partner = F.struct(at, F.col(tiebreak), F.struct(*columns).alias("row"))
     old_enough = Window.partitionBy(key, "_block").orderBy(at).rangeBetween(Window.unboundedPreceding, -micros(lag))
     paired = ordinary.withColumn("_partner", F.max(partner).over(old_enough))
     if oversized is not None:
         line = _time_line(oversized, data_at=at, looks_at=at - micros(lag))
         latest = {"_partner": nearest(F.when(F.col("_role") == _IS_DATA, partner))}
-        paired = paired.unionByName(_looks(scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], latest)))
+        scanned = scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], latest, tasks=tasks)
+        paired = paired.unionByName(_looks(scanned))
     in_reach = F.col("_is_own") & (F.col("_partner._at") >= at - reach)
     return paired.where(in_reach).select(*rows.columns, F.col("_partner.row").alias(name))
 
@@ -67,7 +70,7 @@ def trailing_extremes(
     before and expires later in this one.
     """
     at, is_own, length = F.col("_at"), F.col("_is_own"), micros(span)
-    ordinary, oversized = _in_blocks(rows, key, time, length, length, max_block_rows)
+    ordinary, oversized, tasks = _in_blocks(rows, key, time, length, length, max_block_rows)
 
     def measures(side: str, counts: Column) -> dict[str, Running]:
         counted = F.when(counts, F.col(value))
@@ -91,7 +94,8 @@ def trailing_extremes(
         line = _time_line(oversized, data_at=F.when(is_own, at).otherwise(at + length), looks_at=at)
         is_data = F.col("_role") == _IS_DATA
         sides = measures("new", is_data & is_own), measures("old", is_data & ~is_own)
-        seen = seen.unionByName(_looks(scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], *sides)))
+        scanned = scan_groups(line, [key, "_block"], ["_point", "_role", tiebreak], *sides, tasks=tasks)
+        seen = seen.unionByName(_looks(scanned))
     return seen.where(is_own).select(
         *rows.columns,
         (F.col("_new_rows") + F.col("_old_rows")).alias("window_records"),
@@ -102,18 +106,24 @@ def trailing_extremes(
 
 def _in_blocks(
     rows: DataFrame, key: str, time: str, length: int, reach: int, max_block_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The distinct rows of ordinary blocks, and of oversized ones if there are any. Lengths are in microseconds."""
-    at = F.col("_at")
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """The distinct rows of ordinary blocks, those of oversized ones if there are any, and the tasks to scan the latter.
+
+    Lengths are in microseconds.
+    """
+    spark, at = rows.sparkSession, F.col("_at")
     own, furthest = (point - F.pmod(point, F.lit(length)) for point in (at, at + reach))
     placed = (
         rows.withColumn("_at", epoch_micros(F.col(time)))
         .withColumn("_block", F.explode(F.sequence(own, furthest, F.lit(length))))
         .withColumn("_is_own", F.col("_block") <= at)
     )
-    ordinary, oversized = split_large_groups(placed, [key, "_block"], max_block_rows)
+    sizes = GroupSizes(placed, [key, "_block"], max_block_rows)
+    ordinary, oversized = sizes.split()
     # Dealt out by block first, ordinary rows lose their copies in the shuffle that the window needs anyway.
-    return ordinary.repartition(key, "_block").distinct(), None if oversized is None else oversized.distinct()
+    ordinary = ordinary.repartition(tasks_for(spark, sizes.small_rows), key, "_block").distinct()
+    # A row of an oversized block stands on the time line up to twice.
+    return ordinary, None if oversized is None else oversized.distinct(), tasks_for(spark, 2 * sizes.large_rows)
 
 
 def _time_line(blocks: DataFrame, data_at: Column, looks_at: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """The operators that spread one large group over many tasks, against brute force."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 from random import Random
@@ -193,6 +193,20 @@ def test_trailing_windows_are_open_at_the_start_and_hold_all_ties(spark, timed_r
     assert values(seen, "n", "window_records", "seen_high", "seen_low") == expected
 
 
+@pytest.mark.parametrize("keys", [200, 1], ids=["ordinary blocks", "oversized blocks"])
+@pytest.mark.parametrize("look_back", [as_of, trailing_extremes])
+def test_a_longer_series_looks_back_in_more_tasks_not_larger_ones(spark, monkeypatch, look_back, keys):
+    monkeypatch.setattr("bandwatch.operators.skew.TASK_ROWS", 200)
+    day, n = timedelta(days=1), F.col("id")
+    at = F.lit("2024-04-01").cast("timestamp_ntz") + F.make_dt_interval(mins=(8 * n).cast("int"))
+    rows = spark.range(7200).withColumns({"key": n % keys, "at": at})
+    asked = (timedelta(0), day, ["id"], "base") if look_back is as_of else (day, "id")
+    seen = look_back(rows, "key", "at", "id", *asked, max_block_rows=50)
+    per_task = Counter(row.task for row in seen.withColumn("task", F.spark_partition_id()).collect())
+    assert per_task.total() == 7200
+    assert max(per_task.values()) < 400
+
+
 @pytest.mark.parametrize("slice_size", [16, 1024], ids=["sliced buckets", "whole buckets"])
 def test_similar_pairs_are_true_and_nearly_all_found(spark, slice_size):
     random = np.random.default_rng(0)
