Shuffle records once in symbol_collisions

Symptom: symbol_collisions shuffled 105 MB for an 80 MB feed, to return 2,741 rows.
Evidence: Dropping copies, totalling per asset and totalling per symbol-day each shuffled on a key of its own (46, 38 and 21 MB), and the groups are too small to shrink much in between.
Fix: Partition once by symbol and day, and do all three steps over one sort. Hot symbols are spread by seq, after much repeated records have lost their copies, and only their totals per asset are merged. Nothing is broadcast.
Effect: at 1 GB of input CPU 294 -> 325 s, shuffle 1.11 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.51 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 816 -> 755 s, shuffle 7.02 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 3.08 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 369 -> 42 MB; with hot keys, at 1 GB of input CPU 322 -> 348 s, shuffle 1.14 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.51 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 36 MB.

@@ -1,14 +1,31 @@
 """Selections from the quote feed, in which a record may have been delivered more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.times import parse_quote_time
+from bandwatch.operators.skew import HotKeys
 
 
-def distinct_records(feed: DataFrame, *columns: str | Column) -> DataFrame:
-    """``seq`` and ``columns`` of each record, once. Rows with equal ``seq`` are copies of each other."""
-    return feed.select("seq", *columns).distinct()
+def distinct_records(feed: DataFrame, *columns: str | Column, by_sorting: bool = False) -> DataFrame:
+    """``seq`` and ``columns`` of each record, once. Rows with equal ``seq`` are copies of each other.
+
+    ``by_sorting`` suits a feed that is already partitioned on ``seq`` or on some of ``columns``. A task then holds its
+    rows in one sort instead of two hash tables, and grouping by the leading ``columns`` needs no further sort.
+    """
+    records = feed.select("seq", *columns)
+    if not by_sorting:
+        return records.distinct()
+    copies = Window.partitionBy(*records.columns[1:], "seq").orderBy("seq")
+    return records.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+
+
+def spread_records(feed: DataFrame, partitions: int) -> DataFrame:
+    """Deal records out evenly, each with its copies. One with enough copies to crowd a task loses them first."""
+    # Counting by bucket keeps the counts few. An even bucket has at most a quarter of the rows that would make it hot.
+    bucket = F.pmod(F.xxhash64("seq"), F.lit(8 * partitions))
+    is_crowded = F.xxhash64(bucket).isin(HotKeys(feed.select(bucket.alias("bucket")), ["bucket"]).hashes)
+    return feed.where(~is_crowded).unionByName(feed.where(is_crowded).distinct()).repartition(partitions, "seq")
 
 
 def timed_quotes(feed: DataFrame) -> DataFrame:

@@ -5,16 +5,29 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators.components import component_roots
 from bandwatch.operators.ordered import nearest, row_count, scan_groups
-from bandwatch.operators.quotes import distinct_records
-from bandwatch.operators.skew import join_lookup
+from bandwatch.operators.quotes import distinct_records, spread_records
+from bandwatch.operators.skew import HotKeys, join_lookup
 from bandwatch.sources.tables import read_table
 from bandwatch.workspace import materialize, new_folder, write_table
 
+_COLLISION_COLUMNS = ["symbol", "run_date", "asset_id", "market_cap"]
+
 
 def find_collisions(feed: DataFrame) -> DataFrame:
     """Symbol-days shared by several assets. ``displaced`` says that the last quote is not the largest asset's."""
     labelled = feed.dropna(subset=["symbol", "asset_id"])
-    records = distinct_records(labelled, "symbol", "run_date", "asset_id", "market_cap")
+    quotes = labelled.select("seq", *_COLLISION_COLUMNS)
+    is_hot = F.xxhash64("symbol").isin(HotKeys(quotes, ["symbol"]).hashes)
+    # Without a count Spark merges partitions by compressed size, which packs similar rows into a few large tasks.
+    partitions = max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), quotes.rdd.getNumPartitions())
+    # An ordinary symbol-day is settled in one task. A hot symbol is spread, and only its totals per asset are merged.
+    ordinary = quotes.where(~is_hot).repartition(partitions, "symbol", "run_date")
+    hot = spread_records(quotes.where(is_hot), partitions)
+    return _shared_days(ordinary).unionByName(_shared_days(hot))
+
+
+def _shared_days(quotes: DataFrame) -> DataFrame:
+    records = distinct_records(quotes, *_COLLISION_COLUMNS, by_sorting=True)
     assets = records.groupBy("symbol", "run_date", "asset_id").agg(
         F.count("*").alias("records"), F.max("seq").alias("last"), F.max(F.struct("market_cap", "seq")).alias("largest")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bandwatch.operators.clipping import sigma_clip
 from bandwatch.operators.components import component_roots
 from bandwatch.operators.ordered import highest, medians, nearest, scan_groups, total
+from bandwatch.operators.quotes import spread_records
 from bandwatch.operators.ranking import top_per_group
 from bandwatch.operators.similarity import hashing_plan, similar_pairs
 from bandwatch.operators.skew import HotKeys, join_lookup
@@ -230,3 +231,10 @@ def test_hashing_grows_slower_than_the_vectors():
     planes, tables = hashing_plan(10**9, 0.85, 0.99, 512)
     assert 10**9 / 2**planes <= 512
     assert tables < 300
+
+
+def test_a_much_repeated_record_crowds_no_task(spark):
+    feed = frame(spark, {"seq": "bigint"}, [(seq,) for seq in range(4000)] + [(7,)] * 2000)
+    dealt = spread_records(feed, 8).withColumn("task", F.spark_partition_id()).collect()
+    assert {row.seq for row in dealt} == set(range(4000))
+    assert max(Counter(row.task for row in dealt).values()) < 600

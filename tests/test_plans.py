@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from bandwatch import catalog
+from bandwatch import catalog, schemas
 from bandwatch.operators.similarity import candidate_pairs
-from tests.rows import frame
+from bandwatch.plans.quality.identity import find_collisions, symbol_collisions
+from tests.rows import frame, quote, write_tables
 
 
 @pytest.fixture
@@ -48,6 +49,28 @@ def test_ordinary_assets_look_back_in_one_shuffle_without_a_stored_copy(plan_of,
     assert "market_feed.parquet" in plan and "scratch" not in plan
 
 
+def test_collisions_of_ordinary_symbols_take_one_shuffle_and_one_sort(spark, tmp_path, capsys):
+    feed = [quote(seq, f"s{seq}") for seq in range(100)]
+    symbol_collisions(spark, write_tables(tmp_path, market_feed=feed)).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (\w*Exchange|Sort|HashAggregate)$", capsys.readouterr().out, re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
+def test_collisions_spread_the_records_of_a_hot_symbol_and_broadcast_nothing(spark, tmp_path, capsys):
+    feed = [quote(seq, f"s{seq}" if seq % 5 else "hot") for seq in range(100)]
+    symbol_collisions(spark, write_tables(tmp_path, market_feed=feed)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "NOT (xxhash64(symbol" in plan and re.search(r"hashpartitioning\(seq#\d+L, \d+\)", plan)
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("splits", "tasks"), [(2, 8), (20, 20)])
+def test_collisions_get_more_tasks_as_the_feed_grows(spark, capsys, splits, tasks):
+    feed = frame(spark, schemas.FEED, [quote(seq, f"s{seq}") for seq in range(100)]).repartition(splits)
+    find_collisions(feed).explain("formatted")
+    assert re.search(rf"hashpartitioning\(symbol#\d+, run_date#\d+, {tasks}\)", capsys.readouterr().out)
+
+
 def test_no_vector_is_shuffled_to_the_hash_tables(spark, capsys):
     schema = {"key": "string", "indices": "array<int>", "values": "array<double>"}
     candidate_pairs(frame(spark, schema, [("a", [1], [1.0])]), 0.85, 0.99, slice_size=8, seed=0).explain("formatted")

@@ -98,6 +98,26 @@ def test_a_small_namesake_that_is_quoted_last_displaces_the_large_asset(report):
     assert report("symbol_collisions", market_feed=feed * 2) == [("aaa", DAY, 2, 2, "tiny", "big", True)]
 
 
+@pytest.mark.parametrize("other_symbols", [0, 100, 400], ids=["all hot", "one hot", "none hot"])
+def test_collisions_among_odd_records_do_not_depend_on_which_symbols_are_hot(report, other_symbols):
+    feed = [quote(1, asset_id="x"), quote(2, asset_id="y"), quote(3, asset_id="x", market_cap=None)]
+    feed += [quote(4, asset_id=None), quote(5, asset_id="z", run_date=day(1)), quote(6, "AAA"), quote(7, "aaa ")]
+    feed += [quote(8, "", asset_id="x", market_cap=None), quote(9, "", asset_id="", market_cap=None)]
+    feed += [quote(10, None, asset_id="x"), quote(11, None, asset_id="y")]
+    # Equal in seq to an earlier record, yet not a copy of it.
+    feed += [quote(1, asset_id="x", market_cap=-5)]
+    others = [quote(100 + n, f"s{n}") for n in range(other_symbols)]
+    assert report("symbol_collisions", market_feed=feed + others + feed) == [
+        ("", DAY, 2, 2, "", "", False),
+        ("aaa", DAY, 2, 4, "x", "y", True),
+    ]
+
+
+@pytest.mark.parametrize("feed", [[], [quote(1, None), quote(2, asset_id=None)]], ids=["empty", "unlabelled"])
+def test_a_feed_without_labelled_records_has_no_collisions(report, feed):
+    assert report("symbol_collisions", market_feed=feed) == []
+
+
 def test_a_return_to_an_earlier_label_starts_a_new_version(report):
     feed = [quote(seq, symbol, asset_id="x", name="X") for seq, symbol in enumerate(["a", None, "a", "b", "a"])]
     assert report("asset_label_history", market_feed=feed * 2) == [
